@@ -6,7 +6,7 @@ Functions that take a column *name* read the raw cell and trim it themselves. Th
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters that count as white space: the ones that Python's str.strip() removes.
@@ -20,6 +20,8 @@ UNKNOWN = "(unknown)"
 # Groups: sign, whole part, fraction, exponent.
 _NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _LONGEST_KEY = 18
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+_UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
 
 
 def quoted(name: str) -> str:
@@ -32,6 +34,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
+    return [name for name, data_type in rows.dtypes if data_type == "string"]
+
+
 def trimmed(name: str) -> Column:
     """The cell without white space at either end."""
     cell = quoted(name)
@@ -62,6 +69,18 @@ def label(name: str) -> Column:
     return F.coalesce(F.lower(non_blank(name)), F.lit(UNKNOWN))
 
 
+def plain_words(name: str) -> Column:
+    """The cell's words in lower case, without accents and one space apart; null if it has none."""
+    unaccented = F.translate(F.lower(column(name)), _ACCENTED, _UNACCENTED)
+    words = F.regexp_replace(F.regexp_replace(unaccented, r"\p{M}", ""), r"[^\p{L}\p{N}]+", " ")
+    return F.nullif(F.trim(words), F.lit(""))
+
+
+def month_start(name: str) -> Column:
+    """The first day of a timestamp's month."""
+    return F.trunc(column(name).cast("date"), "month")
+
+
 def finite(value: Column) -> Column:
     """``value``, or null if it is infinite or NaN."""
     return F.when(F.abs(value) < float("inf"), value)

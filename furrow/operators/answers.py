@@ -6,9 +6,8 @@ themselves are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from furrow.functions.casts import stringify
 from furrow.functions.cells import finite, is_empty, parse_number, quoted, trimmed
 from furrow.functions.serials import DEFAULT_EPOCH, serial_to_timestamp
 from furrow.operators.dedup import current_rows
+from furrow.operators.joins import union_all
 from furrow.operators.units import Units
 from furrow.operators.validation import accumulate_errors
 from furrow.rules import SURVEY, RuleBook
@@ -35,75 +35,73 @@ KEPT = "kept"
 ANSWER_FIELDS = ("event", "raw_value", "question", "fixed_value", "raw_units", "fixed_units")
 
 
-def unpivot(
+def unpivot_answers(
     sheets: Mapping[str, DataFrame],
     questions: Sequence[Question],
-    fields: Callable[[Question], Mapping[str, Column]],
+    rules: RuleBook = NO_RULES,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per sheet row and question of that sheet, from a single scan of each sheet.
 
-    The columns are ``keep``, ``event``, ``question`` and the question's ``fields``.
+    Null and repeated answers stay. The columns are ``keep``, ``event``, ``question``, ``family``,
+    ``raw_value`` and ``raw_units``.
     """
     if not questions:
-        sheet = next(iter(sheets))
-        stand_in = Question(0, "", None, sheet, "row_key", False, ())
-        return unpivot(sheets, [stand_in], fields, keep).limit(0)
-    by_sheet: dict[tuple[str, str], list[Column]] = {}
-    for question in questions:
-        named = {"question": F.expr(f"{question.id}L"), **fields(question)}
-        answer = F.named_struct(*(x for name, value in named.items() for x in (F.lit(name), value)))
-        by_sheet.setdefault((question.sheet, question.event_column), []).append(answer)
-    parts = (
-        sheets[sheet]
-        .withColumn("event", trimmed(event_column))
-        .select(*keep, "event", F.inline(F.array(*answers)))
-        for (sheet, event_column), answers in by_sheet.items()
-    )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def unpivot_answers(
-    sheets: Mapping[str, DataFrame],
-    questions: Sequence[Question],
-    rules: RuleBook = NO_RULES,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Every answer, null and repeated ones too, with ``family``, ``raw_value``, ``raw_units``."""
-
-    def fields(question: Question) -> dict[str, Column]:
-        return {
-            "family": F.lit(question.family),
-            "raw_value": trimmed(question.column),
-            "raw_units": _units(rules, question).raw_units(),
-        }
+        stand_in = Question(0, "", None, next(iter(sheets)), "row_key", False, ())
+        return unpivot_answers(sheets, [stand_in], keep=keep).where("false")
+
+    def answer(question: Question) -> Column:
+        return F.struct(
+            F.expr(f"{question.id}L AS question"),
+            F.expr(f"'{question.family}' AS family"),
+            trimmed(question.column).alias("raw_value"),
+            _units(rules, question).raw_units().alias("raw_units"),
+        )
 
-    return unpivot(sheets, questions, fields, keep)
+    return union_all(
+        sheets[name]
+        .withColumn("event", trimmed(asked[0].event_column))
+        .select(*keep, "event", F.inline(F.array(*map(answer, asked))))
+        for name, asked in by_sheet(questions).items()
+    )
 
 
 def current_sheets(
-    sheets: Mapping[str, DataFrame], questions: Sequence[Question], rules: RuleBook = NO_RULES
+    sheets: Mapping[str, DataFrame], questions: Sequence[Question]
 ) -> Mapping[str, DataFrame]:
-    """The latest export of each sheet row, with just the columns that ``questions`` need."""
-    needed: dict[str, dict[str, None]] = {}
-    for question in questions:
-        columns = [question.event_column, question.column, _units(rules, question).column]
-        needed.setdefault(question.sheet, {}).update(
-            (quoted(name), None) for name in columns if name not in (None, "row_key")
-        )
-    return {name: current_rows(sheets[name], *needed[name]) for name in needed} or sheets
+    """The latest export of each sheet row, with just the cells of ``questions``."""
+    current = {}
+    for name, asked in by_sheet(questions).items():
+        columns = {asked[0].event_column, *(question.column for question in asked)} - {"row_key"}
+        current[name] = current_rows(sheets[name], *map(quoted, sorted(columns)))
+    return current or sheets
 
 
 def standard_values(
-    sheets: Mapping[str, DataFrame], questions: Sequence[Question], rules: RuleBook
+    sheets: Mapping[str, DataFrame],
+    questions: Sequence[Question],
+    rules: RuleBook,
+    current: bool = False,
 ) -> DataFrame:
-    """``row_key``, ``question`` and ``standard_value`` of the numeric answers that have one."""
+    """``row_key``, ``question`` and ``standard_value`` of the numeric answers that have one.
 
-    def fields(question: Question) -> dict[str, Column]:
-        return {"standard_value": _units(rules, question).standard_value(question.column)}
-
-    values = unpivot(sheets, of_family(questions, "numeric"), fields, ["row_key"])
-    return values.where("standard_value IS NOT NULL").drop("event")
+    With ``current``, only the latest export of each sheet row counts.
+    """
+    numeric = by_sheet(of_family(questions, "numeric")) or {next(iter(sheets)): []}
+    parts = []
+    for name, asked in numeric.items():
+        values = F.array(*(_units(rules, q).standard_value(q.column) for q in asked))
+        values = values.cast("array<double>").alias("standard_value")
+        rows = current_rows(sheets[name], values) if current else sheets[name].select("*", values)
+        ids = F.lit([question.id for question in asked]).cast("array<bigint>").alias("question")
+        parts.append(rows.select("row_key", F.inline(F.arrays_zip(ids, "standard_value"))))
+    return union_all(parts).where("standard_value IS NOT NULL")
+
+
+def by_sheet(questions: Sequence[Question]) -> dict[str, list[Question]]:
+    """The questions of each sheet that has any."""
+    sheets = dict.fromkeys(question.sheet for question in questions)
+    return {name: [question for question in questions if question.sheet == name] for name in sheets}
 
 
 def of_family(questions: Sequence[Question], family: str) -> list[Question]:

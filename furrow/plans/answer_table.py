@@ -7,14 +7,15 @@ is keyed by sheet row instead.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.form import Question
 from furrow.functions.cells import non_blank, trimmed
+from furrow.operators.answers import by_sheet
 from furrow.operators.dedup import current_rows
+from furrow.operators.joins import union_all
 from furrow.schema import EXPORT_ORDER
 from furrow.sources.tables import KeyedTable
 
@@ -42,12 +43,8 @@ class AnswerTable:
         """
         if not questions:
             return
-        arrived = reduce(
-            DataFrame.unionByName,
-            (
-                _latest_rows(sheets[name], [q for q in questions if q.sheet == name])
-                for name in sorted({question.sheet for question in questions})
-            ),
+        arrived = union_all(
+            _latest_rows(sheets[name], asked) for name, asked in by_sheet(questions).items()
         )
         stored = self._rows.read().select(*_KEYS, F.struct(*EXPORT_ORDER).alias("stored_at"))
         later = arrived.join(stored, _KEYS, "left").where(

@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from furrow.functions.cells import quoted
+
 VISITS = "visit_sheet"
 PLOTS = "plot_sheet"
 APPLICATIONS = "fert_sheet"
@@ -19,12 +21,24 @@ KEY_HEADINGS = {"KEY": "row_key", "PARENT_KEY": "parent_key"}
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """One expected sheet: its table name, its tab in a workbook and its columns by heading."""
+    """One expected sheet: its table name, its tab in a workbook and its columns by heading.
+
+    All columns hold text, except those named in ``timestamps``.
+    """
 
     name: str
     tab: str
     parent: str | None
     columns: Mapping[str, str]
+    timestamps: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        """The sheet's table, which also says where each row was read from."""
+        types = {"file_name": "string", "row_no": "bigint"}
+        types |= dict.fromkeys(self.columns.values(), "string")
+        types |= dict.fromkeys(self.timestamps, "timestamp_ntz")
+        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
 
 def _plain(names: str) -> dict[str, str]:
@@ -47,6 +61,7 @@ EXPORT_LAYOUT = (
             **_plain("farmer_doc farmer_name farmer_phone farmer_country farmer_state"),
             **_plain("farmer_town farmer_sex farmer_born farm_code farm_name farm_gps remarks"),
         },
+        timestamps=("submitted_at",),
     ),
     SheetLayout(
         name=PLOTS,

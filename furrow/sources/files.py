@@ -80,8 +80,7 @@ class Versions:
     @contextmanager
     def draft(self, tag: str, note: str = "") -> Iterator[Version]:
         """A new version to write into. It is published if the block ends without an error."""
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
+        check_label(tag)
         newest = next(self._folder.matching(f"{_NUMBERED}*"), None)
         number = _version(newest).number + 1 if newest else 1
         version = _version(f"{self._folder.root}/{number:0{_DIGITS}}-{tag}")
@@ -89,6 +88,12 @@ class Versions:
         self._folder.write_text(f"{version.name}/{_MARKER}", note)
 
 
+def check_label(label: str) -> None:
+    """Labels become part of folder names and SQL statements."""
+    if not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
+
+
 def _version(path: str) -> Version:
     number, _, tag = path.rpartition("/")[2].partition("-")
     return Version(path, int(number), tag)
