@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import column
-from furrow.operators.cleaning import rule_steps
+from furrow.functions.cells import quoted
+from furrow.operators.cleaning import Fields, rule_steps
 from furrow.operators.joins import union_all
 from furrow.operators.validation import fails
 from furrow.plans.entities import Entity, field_names
@@ -24,10 +24,10 @@ def rule_impact(spark: SparkSession, sheets: Mapping[str, DataFrame], rules: Rul
 
     def tests(role: Role) -> DataFrame:
         rows = Entity(role.table, sheets, rules).deduplicated(role)
-        hits = _hits(rules, role.table, {name: column(name) for name in field_names(rows)})
-        entries = (x for rule_no, hit in hits.items() for x in (F.lit(rule_no), hit))
-        by_rule = F.create_map(*entries).cast("map<bigint, boolean>")
-        return rows.select(F.explode(by_rule).alias("rule_no", "hit"))
+        hits = _hits(rules, role.table, {name: quoted(name) for name in field_names(rows)})
+        entries = ", ".join(f"{rule_no}, {hit}" for rule_no, hit in hits.items())
+        by_rule = f"CAST(map({entries}) AS map<bigint, boolean>)"
+        return rows.selectExpr(f"explode({by_rule}) AS (rule_no, hit)")
 
     reported = [
         (rule.rule_no, rule.table_name, rule.rule_type, None)
@@ -46,11 +46,11 @@ def rule_impact(spark: SparkSession, sheets: Mapping[str, DataFrame], rules: Rul
     return listed.drop("hit").join(counts, "rule_no")
 
 
-def _hits(rules: RuleBook, table: str, fields: dict[str, Column]) -> dict[int, Column]:
+def _hits(rules: RuleBook, table: str, fields: Fields) -> dict[int, str]:
     """For each rule that runs on a role with these fields: whether it changes or fails a row."""
     hits = {}
     for rule, after in rule_steps(fields, rules.transformations(table)):
-        hits[rule.rule_no] = ~after[rule.field_name].eqNullSafe(fields.get(rule.field_name))
+        hits[rule.rule_no] = f"NOT {after[rule.field_name]} <=> {fields.get(rule.field_name, 'NULL')}"
         fields = after
     for rule in rules.validations(table):
         if rule.field_name in fields:

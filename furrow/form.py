@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.schema import APPLICATIONS, FAMILY_OF_TYPE, PLOTS
 from furrow.session import collect_metadata
+from furrow.sources.database import Database
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,20 @@ def form_catalog(blocks: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
+def database_catalog(database: Database) -> DataFrame:
+    """The catalogue of a database's form tables.
+
+    A relational database has no list column. It links blocks to ``frm_forms`` through
+    ``frm_blocks_forms``, and calls two of the columns ``repeat`` and ``type``.
+    """
+    blocks, questions = database.read("frm_blocks"), database.read("frm_questions")
+    if "forms" not in blocks.columns:
+        forms = database.read("frm_forms").selectExpr("id AS form", "array((id, name)) AS forms")
+        uses = database.read("frm_blocks_forms").selectExpr("block AS id", "form").join(forms, "form")
+        blocks = blocks.selectExpr("id", "name", "int(`repeat`) AS is_repeat").join(uses, "id")
+    return form_catalog(blocks, questions.withColumnRenamed("type", "answer_type"))
+
+
 def survey_questions(
     catalog: DataFrame,
     sheet_columns: Mapping[str, Sequence[str]],

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.functions.cells import column, number
+from furrow.functions.cells import literal, number, quoted
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_BOOLEAN = r"^[01]\z"
+_SHAPES = {
+    T.IntegralType: _INTEGER,
+    T.TimestampNTZType: _TIMESTAMP,
+    T.TimestampType: _TIMESTAMP,
+    T.BooleanType: r"^[01]\z",
+}
 
 
 def fitted(name: str, target: T.DataType) -> Column:
@@ -21,30 +27,36 @@ def fitted(name: str, target: T.DataType) -> Column:
     Spark's own casts are too lenient for a load: they read ``yes`` as true and ``2024`` as a
     timestamp.
     """
-    text = column(name)
     if isinstance(target, (T.DoubleType, T.FloatType)):
         return number(name).cast(target)
-    if isinstance(target, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(target))
-    if isinstance(target, (T.TimestampNTZType, T.TimestampType)):
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast(target))
-    if isinstance(target, T.BooleanType):
-        return F.when(text.rlike(_BOOLEAN), text.try_cast(target))
-    return text.try_cast(target)
-
-
-def stringify(value: Column, source: T.DataType) -> Column:
-    """A typed value as the text that staging holds. Whole doubles get no ``.0`` or exponent."""
-    if isinstance(source, T.StringType):
-        return value
+    text = quoted(name)
+    for kind, shape in _SHAPES.items():
+        if isinstance(target, kind):
+            text = f"if({text} RLIKE {literal(shape)}, {text}, NULL)"
+    return F.expr(f"try_cast({text} AS {target.simpleString()})")
+
+
+def stringify(name: str, source: T.DataType) -> Column:
+    """A typed column as the text that staging holds. Whole doubles get no ``.0`` or exponent."""
+    value = quoted(name)
     if isinstance(source, T.BooleanType):
-        return value.cast("int").cast("string")
+        return F.expr(f"string(int({value}))")
     if isinstance(source, T.FractionalType):
-        whole = F.when(value % 1 == 0, value.try_cast("decimal(38,0)"))
-        return F.coalesce(whole.cast("string"), value.cast("string"))
-    return value.cast("string")
+        whole = f"if({value} % 1 = 0, try_cast({value} AS decimal(38, 0)), NULL)"
+        return F.expr(f"coalesce(string({whole}), string({value}))")
+    return F.expr(f"string({value})")
+
+
+def as_text(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """``rows`` with the columns ``names``, or all of them, as text."""
+    typed = {
+        field.name: stringify(field.name, field.dataType)
+        for field in rows.schema
+        if (names is None or field.name in names) and field.dataType != T.StringType()
+    }
+    return rows.withColumns(typed) if typed else rows
 
 
-def wall_clock(moment: datetime) -> Column:
-    """``moment`` as a timestamp literal that no session time zone shifts."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ')}'")
+def wall_clock(moment: datetime) -> str:
+    """``moment`` as a SQL constant that no session time zone shifts."""
+    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ')}'"

@@ -1,11 +1,13 @@
 """What a spreadsheet cell means once it has been scanned as text.
 
-Functions that take a column *name* read the raw cell and trim it themselves. Those named
-``parse_*`` take text that is already trimmed.
+Functions that take a column *name* read the raw cell and trim it themselves. Spark copies an
+expression into every place that mentions it, so each is written to mention its input once.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL constant, whatever the session does with escapes and ``${variables}``."""
+    is_plain = re.fullmatch(r"[\w ,.:+-]*", text)
+    return f"'{text}'" if is_plain else f"string(X'{text.encode().hex()}')"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.expr(quoted(name))
@@ -39,29 +47,24 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, data_type in rows.dtypes if data_type == "string"]
 
 
+def trimmed_sql(name: str) -> str:
+    """:func:`trimmed` as SQL, for expressions that are generated per rule or question."""
+    return f"btrim({quoted(name)}, {literal(WHITESPACE)})"
+
+
 def trimmed(name: str) -> Column:
     """The cell without white space at either end."""
-    cell = quoted(name)
-    # Trimming by a character set is slow, and most cells start and end in visible ASCII.
-    return F.expr(
-        f"if(ascii({cell}) BETWEEN 33 AND 126 AND ascii(substr({cell}, -1)) BETWEEN 33 AND 126,"
-        f" {cell}, btrim({cell}, '{WHITESPACE}'))"
-    )
+    return F.expr(trimmed_sql(name))
 
 
 def non_blank(name: str) -> Column:
     """The trimmed cell, or null if nothing is left of it."""
-    return F.nullif(trimmed(name), F.lit(""))
-
-
-def is_empty(text: Column) -> Column:
-    """Whether ``text`` is null or ``''``. Never null."""
-    return F.coalesce(text, F.lit("")) == ""
+    return F.expr(f"nullif({trimmed_sql(name)}, '')")
 
 
 def is_blank(name: str) -> Column:
     """Whether the cell is null or only white space. Never null."""
-    return is_empty(trimmed(name))
+    return F.expr(f"coalesce({trimmed_sql(name)}, '') = ''")
 
 
 def label(name: str) -> Column:
@@ -82,8 +85,8 @@ def month_start(name: str) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null if it is infinite or NaN."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """``value``, or null if it is infinite or NaN. Only those are NaN modulo infinity."""
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def positive(value: Column) -> Column:
@@ -91,9 +94,9 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
-def parse_number(text: Column) -> Column:
-    """Plain or scientific decimal notation as a finite double. ``1,5`` and ``NaN`` give null."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+def parse_number(text: Column | str) -> Column:
+    """Trimmed text in decimal or scientific notation as a finite double; ``1,5`` gives null."""
+    return finite(F.regexp_replace(text, f"(?s)^(?!{_NUMBER}).*", "NaN").cast("double"))
 
 
 def number(name: str) -> Column:

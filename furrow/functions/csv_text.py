@@ -11,36 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from furrow.functions.cells import literal, quoted
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # A quote opens a field only at its start; anywhere else it is a flaw of that one record.
-_CLOSED_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-
-
-def raw_fields(record: Column) -> Column:
-    """The record's fields, still in their quotes, or null if its quoting is broken."""
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1),
-    )
-
-
-def unquoted(field: Column, keep_empty_text: bool = False) -> Column:
-    """The value of a raw field. An empty field is null, unless ``""`` is to be kept as ``''``."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    missing = field == "" if keep_empty_text else field.isin("", '""')
-    return F.when(missing, None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def field_names(header: Column) -> Column:
-    """The names in a header record."""
-    return F.when(~header.contains('"'), F.split(header, ",")).otherwise(
-        F.transform(raw_fields(header), lambda field: unquoted(field))
+_OPEN_AT_END = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+
+
+def record_fields(name: str, keep_empty_text: bool = False) -> Column:
+    """The values of the record in column ``name``, or null if its quoting is broken.
+
+    An empty field is null. With ``keep_empty_text``, one that is written ``""`` is ``''``.
+    """
+    record = quoted(name)
+    return F.expr(
+        f"""
+        transform(
+            CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                 WHEN {record} RLIKE {literal(_RECORD)}
+                 THEN regexp_extract_all(',' || {record}, {literal(f",({_FIELD})")}) END,
+            field -> CASE
+                WHEN field = '' OR field = '""' AND NOT {keep_empty_text} THEN NULL
+                WHEN startswith(field, '"')
+                THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+                ELSE field END)
+        """
     )
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    still_open = text.rlike(rf'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
-    return F.when(line.contains('"'), still_open).otherwise(starts_inside)
+def ends_inside_quotes(name: str, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of the physical line in column ``name``."""
+    line = quoted(name)
+    text = f"""('"' || {line})""" if starts_inside else line
+    return F.expr(f"""if(contains({line}, '"'), {text} RLIKE {literal(_OPEN_AT_END)}, {starts_inside})""")

@@ -14,20 +14,21 @@ SPREADSHEET_EPOCH = date(1899, 12, 30)
 
 _FIRST_DAY = date(1000, 1, 1)
 _LAST_DAY = date(9999, 12, 31)
-_DAY = 86_400.0
+_MICROSECONDS_PER_DAY = 86_400e6
+
+
+def is_serial(days: Column, epoch: date = DEFAULT_EPOCH) -> Column:
+    """Whether ``days`` after ``epoch`` falls in the years 1000 to 9999. Never null."""
+    first, end = (_FIRST_DAY - epoch).days, (_LAST_DAY - epoch).days + 1
+    # Unlike two comparisons, this mentions ``days`` once.
+    return F.width_bucket(days, F.lit(first), F.lit(end), 1).eqNullSafe(1)
 
 
 def serial_to_timestamp(days: Column, epoch: date = DEFAULT_EPOCH) -> Column:
-    """The wall-clock time ``days`` after ``epoch``, or null outside the years 1000 to 9999.
+    """The wall-clock time ``days`` after ``epoch``, or null if that is no serial.
 
     The time is rounded to the microsecond and then cut to the second. No time zone is involved.
     """
-    whole_days = F.floor(days)
-    microseconds = F.rint((days - whole_days) * (_DAY * 1e6))
-    seconds = whole_days * _DAY + F.floor(microseconds / 1e6)
-    first = (_FIRST_DAY - epoch).days * _DAY
-    last = ((_LAST_DAY - epoch).days + 1) * _DAY - 1
+    seconds = F.floor(F.rint(days * _MICROSECONDS_PER_DAY) / 1e6)
     start = F.expr(f"TIMESTAMP_NTZ '{epoch.isoformat()} 00:00:00'")
-    return F.when(
-        seconds.between(first, last), F.timestamp_add("SECOND", seconds.cast("bigint"), start)
-    )
+    return F.when(is_serial(days, epoch), F.timestamp_add("SECOND", seconds, start))

@@ -9,19 +9,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from furrow.form import Question
 from furrow.functions.casts import stringify
-from furrow.functions.cells import finite, is_empty, parse_number, quoted, trimmed
-from furrow.functions.serials import DEFAULT_EPOCH, serial_to_timestamp
+from furrow.functions.cells import finite, parse_number, quoted, trimmed, trimmed_sql
+from furrow.functions.serials import DEFAULT_EPOCH, is_serial, serial_to_timestamp
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import union_all
 from furrow.operators.units import Units
 from furrow.operators.validation import accumulate_errors
 from furrow.rules import SURVEY, RuleBook
+from furrow.schema import EXPORT_ORDER
+from furrow.session import no_rows
 
 NO_RULES = RuleBook([])
 
@@ -32,38 +34,41 @@ INVALID = "invalid"
 BAD_DATE = "bad date"
 KEPT = "kept"
 
+ANSWER_SCHEMA = (
+    "file_name string, row_no bigint, event string, question bigint, family string,"
+    " raw_value string, raw_units string"
+)
+# The fields that a survey validation can test.
 ANSWER_FIELDS = ("event", "raw_value", "question", "fixed_value", "raw_units", "fixed_units")
 
 
 def unpivot_answers(
-    sheets: Mapping[str, DataFrame],
-    questions: Sequence[Question],
-    rules: RuleBook = NO_RULES,
-    keep: Sequence[str] = (),
+    sheets: Mapping[str, DataFrame], questions: Sequence[Question], rules: RuleBook = NO_RULES
 ) -> DataFrame:
     """One row per sheet row and question of that sheet, from a single scan of each sheet.
 
-    Null and repeated answers stay. The columns are ``keep``, ``event``, ``question``, ``family``,
-    ``raw_value`` and ``raw_units``.
+    Null and repeated answers stay. The columns are those of :data:`ANSWER_SCHEMA`.
     """
     if not questions:
-        stand_in = Question(0, "", None, next(iter(sheets)), "row_key", False, ())
-        return unpivot_answers(sheets, [stand_in], keep=keep).where("false")
-
-    def answer(question: Question) -> Column:
-        return F.struct(
-            F.expr(f"{question.id}L AS question"),
-            F.expr(f"'{question.family}' AS family"),
-            trimmed(question.column).alias("raw_value"),
-            _units(rules, question).raw_units().alias("raw_units"),
+        return _nothing(sheets, ANSWER_SCHEMA)
+
+    def answer(question: Question) -> str:
+        unit_column = _units(rules, question).column
+        raw_units = trimmed_sql(unit_column) if unit_column else "''"
+        return (
+            f"({question.id}L AS question, '{question.family}' AS family,"
+            f" {trimmed_sql(question.column)} AS raw_value, {raw_units} AS raw_units)"
         )
 
-    return union_all(
+    answers = union_all(
         sheets[name]
         .withColumn("event", trimmed(asked[0].event_column))
-        .select(*keep, "event", F.inline(F.array(*map(answer, asked))))
+        .selectExpr(*EXPORT_ORDER, "event", f"inline(array({', '.join(map(answer, asked))}))")
         for name, asked in by_sheet(questions).items()
     )
+    families = {question.family for question in questions}
+    # A constant lets Spark drop the steps that only concern other families.
+    return answers.withColumn("family", F.lit(*families)) if len(families) == 1 else answers
 
 
 def current_sheets(
@@ -87,11 +92,13 @@ def standard_values(
 
     With ``current``, only the latest export of each sheet row counts.
     """
-    numeric = by_sheet(of_family(questions, "numeric")) or {next(iter(sheets)): []}
+    numeric = by_sheet(of_family(questions, "numeric"))
+    if not numeric:
+        return _nothing(sheets, "row_key string, question bigint, standard_value double")
     parts = []
     for name, asked in numeric.items():
         values = F.array(*(_units(rules, q).standard_value(q.column) for q in asked))
-        values = values.cast("array<double>").alias("standard_value")
+        values = values.alias("standard_value")
         rows = current_rows(sheets[name], values) if current else sheets[name].select("*", values)
         ids = F.lit([question.id for question in asked]).cast("array<bigint>").alias("question")
         parts.append(rows.select("row_key", F.inline(F.arrays_zip(ids, "standard_value"))))
@@ -114,20 +121,17 @@ def convert_units(answers: DataFrame, questions: Sequence[Question], rules: Rule
 
     Without a factor for its unit a value stays unconverted and ``fixed_units`` is ``''``.
     """
-    factor, fixed_units = F.lit(None).cast("double"), F.lit(None).cast("string")
-    for question in questions:
-        units = _units(rules, question)
-        if units.conversions:
-            asked = F.expr(f"question = {question.id}")
-            factor = F.when(asked, units.factor(F.col("raw_units"))).otherwise(factor)
-            fixed_units = F.when(asked, units.fixed_units(F.col("raw_units"))).otherwise(
-                fixed_units
-            )
+    cases = " ".join(
+        f"WHEN question = {question.id} THEN {units.factors_sql()}"
+        for question in questions
+        if (units := _units(rules, question)).conversions
+    )
+    factors = f"CASE {cases} END" if cases else Units().factors_sql()
     return answers.withColumns(
         {
-            "raw_number": parse_number(F.col("raw_value")),
-            "factor": factor,
-            "fixed_units": F.coalesce(fixed_units, F.lit("")),
+            "raw_number": parse_number("raw_value"),
+            "factor": F.expr(f"({factors})[raw_units].factor"),
+            "fixed_units": F.expr(f"coalesce(({factors})[raw_units].units, '')"),
         }
     ).withColumn("fixed_number", finite(F.expr("raw_number * coalesce(factor, 1D)")))
 
@@ -147,13 +151,12 @@ def lookup_options(answers: DataFrame, options: DataFrame) -> DataFrame:
 
     ``first_match`` marks exactly one row per answer, the one with the lowest id.
     """
-    same_name = Window.partitionBy("question", "name")
-    named = options.select(
+    named = options.selectExpr(
         "question",
-        F.col("name").alias("raw_value"),
-        F.lit("options").alias("family"),
-        F.col("id").alias("option_id"),
-        (F.col("id") == F.min("id").over(same_name)).alias("first_match"),
+        "name AS raw_value",
+        "'options' AS family",
+        "id AS option_id",
+        "id = min(id) OVER (PARTITION BY question, name) AS first_match",
     )
     matched = answers.join(named, ["family", "question", "raw_value"], "left")
     return matched.withColumn("first_match", F.expr("first_match IS NOT FALSE"))
@@ -162,7 +165,7 @@ def lookup_options(answers: DataFrame, options: DataFrame) -> DataFrame:
 def flag_validated(answers: DataFrame, rules: RuleBook) -> DataFrame:
     """Add ``fixed_value`` as text, the survey validations' ``error_text``, and ``validated``."""
     fixed_value = F.when(F.isnull("factor"), F.col("raw_value")).otherwise(
-        stringify(F.col("fixed_number"), DoubleType())
+        stringify("fixed_number", DoubleType())
     )
     if "option_id" in answers.columns:
         fixed_value = F.coalesce(F.expr("string(option_id)"), fixed_value)
@@ -174,17 +177,18 @@ def flag_validated(answers: DataFrame, rules: RuleBook) -> DataFrame:
 
 def with_outcome(answers: DataFrame, epoch: date = DEFAULT_EPOCH) -> DataFrame:
     """Add ``fixed_time`` for date answers, and the ``outcome`` of every answer."""
-    family, blank = F.col("family"), is_empty(F.col("raw_value"))
-    fixed_time = F.when(family == "date", serial_to_timestamp(F.col("raw_number"), epoch))
-    unmatched = (family == "options") & F.isnull("option_id")
-    outcome = (
-        F.when(unmatched & blank, BLANK_CHOICE)
-        .when(unmatched, UNMATCHED_CHOICE)
-        .when(F.col("error_text") != "", INVALID)
-        .when((family == "date") & ~blank & F.isnull("fixed_time"), BAD_DATE)
-        .otherwise(KEPT)
+    fixed_time = F.when(F.expr("family = 'date'"), serial_to_timestamp(F.col("raw_number"), epoch))
+    outcome = f"""
+        CASE WHEN family = 'options' AND option_id IS NULL
+             THEN if(raw_value != '', '{UNMATCHED_CHOICE}', '{BLANK_CHOICE}')
+             WHEN error_text != '' THEN '{INVALID}'
+             WHEN family = 'date' AND raw_value != '' AND NOT is_serial THEN '{BAD_DATE}'
+             ELSE '{KEPT}' END
+    """
+    dated = answers.withColumns(
+        {"fixed_time": fixed_time, "is_serial": is_serial(F.col("raw_number"), epoch)}
     )
-    return answers.withColumn("fixed_time", fixed_time).withColumn("outcome", outcome)
+    return dated.withColumn("outcome", F.expr(outcome))
 
 
 def shape_responses(answers: DataFrame, family: str) -> DataFrame:
@@ -211,5 +215,10 @@ def shape_responses(answers: DataFrame, family: str) -> DataFrame:
     return answers.selectExpr("event", *layouts.get(family, unparsed))
 
 
+def _nothing(sheets: Mapping[str, DataFrame], schema: str) -> DataFrame:
+    deepest = list(sheets)[-1]
+    return no_rows(sheets[deepest].sparkSession, schema)
+
+
 def _units(rules: RuleBook, question: Question) -> Units:
     return Units.from_rules(rules, question.name, question.block_columns)

@@ -15,18 +15,17 @@ from furrow.functions.cells import quoted
 from furrow.schema import EXPORT_ORDER
 
 
-def dedup_keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
-    """The last whole row per key. Null keys are equal, and null sorts first in ``order``."""
-    return _pick(rows, keys, order, F.max_by)
+def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last whole row per key, by the SQL expressions ``order``.
 
+    Null keys are equal, and null sorts first.
+    """
+    return _pick("max_by", rows, keys, order, rows.columns)
 
-def dedup_keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
+
+def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first whole row per key."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick("min_by", rows, keys, order, rows.columns)
 
 
 def current_rows(sheet: DataFrame, *columns: str | Column) -> DataFrame:
@@ -36,17 +35,20 @@ def current_rows(sheet: DataFrame, *columns: str | Column) -> DataFrame:
     the cells that they come from.
     """
     rows = sheet.select("row_key", *columns, F.struct(*EXPORT_ORDER).alias("_exported"))
-    return _pick(rows, ["row_key"], ["_exported"], F.max_by, without="_exported")
+    return _pick("max_by", rows, ["row_key"], ["_exported"], rows.columns[:-1])
 
 
-def _pick(rows: DataFrame, keys, order, aggregate, without: str | None = None) -> DataFrame:
-    kept = [quoted(name) for name in rows.columns if name != without]
-    keys = [quoted(name) for name in keys]
-    others = [name for name in kept if name not in keys]
-    if not others:
-        return rows.select(*kept).distinct()
+def _pick(
+    aggregate: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+) -> DataFrame:
+    columns, keys = list(map(quoted, columns)), list(map(quoted, keys))
+    others = ", ".join(name for name in columns if name not in keys)
     # This aggregate sorts by its keys. Row keys share long prefixes, and their hashes don't.
-    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(
-        aggregate(F.struct(*others), F.struct(*order)).alias("_row")
+    picked = rows.groupBy(F.expr(f"xxhash64({', '.join(keys)})"), *keys).agg(
+        F.expr(f"{aggregate}(struct({others}), struct({', '.join(order)})) AS _row")
     )
-    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in kept))
+    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))

@@ -22,40 +22,49 @@ CHUNK = "_chunk"
 _INDEX_BITS = 33
 
 
-def sort_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending by ``keys``, nulls last."""
-    return rows.orderBy(*(F.asc_nulls_last(quoted(key)) for key in keys))
+def nulls_last(keys: Sequence[str]) -> list[Column]:
+    """The order of natural keys: ascending, with nulls at the end."""
+    return [F.asc_nulls_last(quoted(key)) for key in keys]
+
+
+def sorted_checkpoint(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``rows`` in ``order``, in partitions that are the same for every reader.
+
+    Spark samples its input to find the range bounds of a sort. Checkpointing first spares
+    computing ``rows`` twice, and shows when they are so few that no shuffle is needed.
+    """
+    rows = checkpoint(rows.sortWithinPartitions(*order))
+    return checkpoint(rows.orderBy(*order)) if rows.rdd.getNumPartitions() > 1 else rows
 
 
 def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[str | Column] = (),
-    after: int = 0,
-    where: Column | None = None,
+    rows: DataFrame, name: str, order: Sequence[str] = (), after: int = 0, where: str = "true"
 ) -> DataFrame:
     """Add column ``name`` with the numbers ``after + 1``, ``after + 2``, ... without gaps.
 
-    Numbers follow ``order``; without one nothing is shuffled. Rows that fail ``where`` get
-    null. The result is checkpointed, so every reader sees the same numbers.
+    Numbers follow ``order``; without one nothing is shuffled. Rows that fail the condition
+    ``where`` get null. They are counted off from a checkpoint, so every reader and every repeated
+    task sees the same numbers.
     """
-    flagged = rows.withColumn("_skipped", F.lit(False) if where is None else ~where)
+    skipped = F.expr(f"({where}) IS NOT TRUE")
     if order:
-        flagged = flagged.repartitionByRange(*order)
-    placed = checkpoint(
-        flagged.sortWithinPartitions("_skipped", *order).withColumn(
-            "_place", F.monotonically_increasing_id()
-        )
-    )
-    partition = F.shiftright("_place", _INDEX_BITS).cast("int")
+        placed = sorted_checkpoint(rows, [skipped, *order])
+    else:
+        placed = checkpoint(rows.sortWithinPartitions(skipped))
     n_partitions = placed.rdd.getNumPartitions()
+    placed = placed.selectExpr(
+        "*",
+        "spark_partition_id() AS _partition",
+        f"monotonically_increasing_id() % {1 << _INDEX_BITS} AS _index",
+    )
     sizes = {}
     if n_partitions > 1:
-        sizes = dict(placed.where("NOT _skipped").groupBy(partition).count().collect())
+        sizes = dict(placed.where(where).groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(n_partitions - 1)), initial=after + 1)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
-    number = start + F.col("_place") % (1 << _INDEX_BITS)
-    return placed.withColumn(name, F.when(~F.col("_skipped"), number)).drop("_skipped", "_place")
+    start = f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[_partition]"
+    return placed.selectExpr(
+        "* EXCEPT (_partition, _index)", f"if({where}, {start} + _index, NULL) AS {quoted(name)}"
+    )
 
 
 def in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from furrow.functions.casts import stringify
-from furrow.functions.cells import column
+from furrow.functions.casts import as_text
+from furrow.functions.cells import quoted
 from furrow.operators.joins import lookup
 from furrow.rules import Rule
 from furrow.sources.database import Database
@@ -24,8 +24,8 @@ def check_dependency(database: Database, rule: Rule) -> None:
 def parent_keys(database: Database, rule: Rule) -> DataFrame:
     """``id`` and ``natural_key`` (as text) of every row that a dependency can refer to."""
     parents = database.read(rule.ref_table)
-    key = stringify(column(rule.ref_field), parents.schema[rule.ref_field].dataType)
-    return parents.select("id", key.alias("natural_key"))
+    keys = parents.selectExpr("id", f"{quoted(rule.ref_field)} AS natural_key")
+    return as_text(keys, ["natural_key"])
 
 
 def parent_id_column(rule: Rule) -> str:
@@ -39,6 +39,5 @@ def resolve_foreign_keys(
     """Add the parent's id for each dependency: null without a match, one row for each match."""
     for rule in dependencies:
         parents = parent_keys(database, rule).toDF(parent_id_column(rule), rule.field_name)
-        reference = stringify(column(rule.field_name), records.schema[rule.field_name].dataType)
-        records = lookup(records.withColumn(rule.field_name, reference), parents, [rule.field_name])
+        records = lookup(as_text(records, [rule.field_name]), parents, [rule.field_name])
     return records

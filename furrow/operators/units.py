@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import finite, number, trimmed
+from furrow.functions.cells import finite, literal, number, trimmed_sql
 from furrow.rules import SURVEY, RuleBook
 
 
@@ -35,29 +35,20 @@ class Units:
                 raise rule.error(f"none of the columns {list(block_columns)} holds the unit")
         return cls(unit_column, conversions)
 
-    def raw_units(self) -> Column:
-        """The trimmed unit cell, or ``''`` for a question without a unit rule."""
-        return trimmed(self.column) if self.column else F.lit("")
-
-    def factor(self, raw_units: Column) -> Column:
-        """The factor for ``raw_units``, or null."""
-        return self._choose(raw_units, 0).cast("double")
-
-    def fixed_units(self, raw_units: Column) -> Column:
-        """The standard unit that ``raw_units`` converts to, or null."""
-        return self._choose(raw_units, 1).cast("string")
+    def factors_sql(self) -> str:
+        """A constant SQL map from each unit to its ``factor`` and standard ``units``."""
+        entries = ", ".join(
+            f"{literal(unit)}, (double('{factor}'), {literal(units)})"
+            for unit, (factor, units) in self.conversions.items()
+        )
+        return f"CAST(map({entries}) AS map<string, struct<factor: double, units: string>>)"
 
     def standard_value(self, cell: str) -> Column:
         """The cell in standard units; null if it is no number or its unit has no factor."""
         if self.column is None:
             return number(cell)
-        return finite(number(cell) * self.factor(self.raw_units()))
-
-    def _choose(self, raw_units: Column, part: int) -> Column:
-        if not self.conversions:
-            return F.lit(None)
-        pairs = (F.lit(x) for unit, to in self.conversions.items() for x in (unit, to[part]))
-        return F.try_element_at(F.create_map(*pairs), raw_units)
+        factor = F.expr(f"{self.factors_sql()}[{trimmed_sql(self.column)}].factor")
+        return finite(number(cell) * factor)
 
 
 def standard_value(rules: RuleBook, sheet: DataFrame, block: str, question: str) -> Column:

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from furrow.functions.cells import column, is_empty
+from furrow.functions.cells import literal, quoted
 from furrow.rules import Rule
 
 
-def fails(rule: Rule, value: Column) -> Column:
-    """Whether ``value`` fails a ``required`` or ``reg_exp`` rule. Null fails both."""
+def validate_required(value: str) -> str:
+    """Rule ``required``: the SQL condition under which the text ``value`` is missing."""
+    return f"coalesce({value}, '') = ''"
+
+
+def validate_regex(value: str, pattern: str) -> str:
+    """Rule ``reg_exp``: the SQL condition under which ``value`` is null or holds no match."""
+    return f"({value} RLIKE {literal(pattern)}) IS NOT TRUE"
+
+
+def fails(rule: Rule, value: str) -> str:
+    """The SQL condition under which ``value`` fails a validation. It is never null."""
     if rule.rule_type == "required":
-        return is_empty(value)
-    return ~F.coalesce(value.rlike(rule.pattern), F.lit(False))
+        return validate_required(value)
+    return validate_regex(value, rule.pattern)
 
 
 def accumulate_errors(rows: DataFrame, rules: Iterable[Rule], names: Sequence[str]) -> DataFrame:
@@ -23,12 +32,12 @@ def accumulate_errors(rows: DataFrame, rules: Iterable[Rule], names: Sequence[st
 
     Rules on other fields than ``names`` are skipped.
     """
-    messages = [
-        F.when(fails(rule, column(rule.field_name).cast("string")), f"{rule.message}, ")
+    messages = (
+        f"if({fails(rule, f'string({quoted(rule.field_name)})')}, {literal(rule.message + ', ')}, '')"
         for rule in rules
         if rule.field_name in names
-    ]
-    return rows.withColumn("error_text", F.concat_ws("", *messages))
+    )
+    return rows.selectExpr("*", f"concat({', '.join(messages)}) AS error_text")
 
 
 def quarantine_invalid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from furrow.dataset import Dataset
 from furrow.functions.cells import column
-from furrow.operators.ordering import number_rows, sort_by_keys
+from furrow.operators.ordering import nulls_last, number_rows
 from furrow.session import scratch_folder
 from furrow.sources.csv_files import parse_records, read_records, write_csv
 from furrow.sources.files import Versions
@@ -21,7 +21,7 @@ def export_csv(rows: DataFrame, keys: Sequence[str], output: str) -> str:
     Reading the files in name order gives the rows by ``keys``, nulls last.
     """
     with Versions(rows.sparkSession, output).draft("export") as version:
-        write_csv(sort_by_keys(rows, keys), version.path)
+        write_csv(rows.orderBy(*nulls_last(keys)), version.path)
     return version.path
 
 

@@ -47,7 +47,7 @@ def responses_date_spreadsheet_epoch(spark: SparkSession, folder: str) -> DataFr
     """Each date answer as it is loaded, next to the time that the spreadsheet showed."""
     data = Dataset(spark, folder)
     dates = steps.of_family(data.questions(), "date")
-    answers = steps.unpivot_answers(data.sheets, dates, keep=EXPORT_ORDER).where("raw_value != ''")
+    answers = steps.unpivot_answers(data.sheets, dates).where("raw_value != ''")
     days_late = (DEFAULT_EPOCH - SPREADSHEET_EPOCH).days
     return (
         answers.withColumn("days", parse_number(F.col("raw_value")))
@@ -61,7 +61,7 @@ def answers_keep_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """Write all answers as one long table in which invalid ones are flagged, not dropped."""
     data = Dataset(spark, folder)
     questions = data.questions()
-    answers = steps.unpivot_answers(data.sheets, questions, data.rules, EXPORT_ORDER)
+    answers = steps.unpivot_answers(data.sheets, questions, data.rules)
     flagged = steps.flag_validated(steps.convert_units(answers, questions, data.rules), data.rules)
     columns = [*EXPORT_ORDER, "question", "event", "family", "raw_value", "validated", "error_text"]
     return saved(flagged.select(columns), scratch_folder(spark, "answers"))
@@ -78,7 +78,7 @@ def split_multiple_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Match each choice of a multi-select answer on its own; unknown choices get no option."""
     data = Dataset(spark, folder)
     multiple = [question for question in data.questions() if question.answer_type == "multiple"]
-    answers = steps.unpivot_answers(data.sheets, multiple, keep=EXPORT_ORDER)
+    answers = steps.unpivot_answers(data.sheets, multiple)
     choices = steps.split_choices(answers.where("raw_value != ''"), multiple)
     return (
         steps.lookup_options(choices, data.table("frm_options"))

@@ -48,7 +48,7 @@ def upsert_staged(
     )
     latest = checkpoint(dedup_keep_last(keyed, [key], STAGED_ORDER).drop(*STAGED_ORDER))
     stored = database.read(table)
-    now = wall_clock(run_time)
+    now = F.expr(wall_clock(run_time))
 
     merged = {name: F.coalesce(F.col("_staged")[name], column(name)) for name in fields}
     same = F.array(*merged.values()) == F.array(*map(column, fields))

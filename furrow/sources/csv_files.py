@@ -9,18 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.casts import stringify
-from furrow.functions.cells import column
-from furrow.functions.csv_text import ends_inside_quotes, field_names, raw_fields, unquoted
+from furrow.functions.casts import as_text
+from furrow.functions.cells import literal, quoted
+from furrow.functions.csv_text import ends_inside_quotes, record_fields
 from furrow.session import checkpoint
 
-
-def as_text(rows: DataFrame) -> DataFrame:
-    """``rows`` with every column as the text that a CSV file holds."""
-    return rows.withColumns({f.name: stringify(column(f.name), f.dataType) for f in rows.schema})
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,31 +44,26 @@ def parse_records(
     ``records`` has ``header_line`` and ``record_line``. A field that the header lacks is null,
     and so are all fields of a malformed record. See :func:`split_records` for the other columns.
     """
-    split = split_records(records)
-    picked = split.withColumns(
-        {name: F.get("raw_fields", F.array_position("header", name) - 1) for name in fields}
+    values = (
+        f"get(field_values, array_position(header, {literal(name)}) - 1) AS {quoted(name)}"
+        for name in fields
     )
-    values = {name: unquoted(column(name), keep_empty_text) for name in fields}
-    return picked.withColumns(values).drop("raw_fields")
+    return split_records(records, keep_empty_text).selectExpr("* EXCEPT (field_values)", *values)
 
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Add ``header`` (the field names), ``raw_fields`` and ``malformed``.
+def split_records(records: DataFrame, keep_empty_text: bool = False) -> DataFrame:
+    """Replace ``header_line`` by ``header`` (its names), ``field_values`` and ``malformed``.
 
     A record is malformed if its quoting is broken or it has another number of fields than its
-    header. Its ``raw_fields`` are then null.
+    header. Its ``field_values`` are then null.
     """
     # Spark doesn't push filters through a generator, so none of them repeats the parsing.
-    parsed = F.struct(
-        field_names(F.col("header_line")).alias("header"),
-        raw_fields(F.col("record_line")).alias("raw_fields"),
-    )
-    complete = "array_size(raw_fields) = array_size(header)"
-    return records.select("*", F.inline(F.array(parsed))).withColumns(
-        {
-            "raw_fields": F.expr(f"if({complete}, raw_fields, NULL)"),
-            "malformed": F.expr(f"({complete}) IS NOT TRUE"),
-        }
+    parsed = F.struct(record_fields("header_line"), record_fields("record_line", keep_empty_text))
+    complete = "array_size(parsed) = array_size(header)"
+    return records.select("*", F.inline(F.array(parsed)).alias("header", "parsed")).selectExpr(
+        "* EXCEPT (header_line, parsed)",
+        f"if({complete}, parsed, NULL) AS field_values",
+        f"({complete}) IS NOT TRUE AS malformed",
     )
 
 
@@ -82,115 +74,100 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     with it; the line that opens it stands for that record, and is malformed.
     """
     lines = checkpoint(_lines(spark, paths))
-    starts_inside = F.col("block_starts_inside")
-    inside = F.when(starts_inside, F.col("inside_if_inside")).otherwise(F.col("inside_if_outside"))
-    ended = F.when(starts_inside, F.col("ended_if_inside")).otherwise(F.col("ended_if_outside"))
-    continues = F.when(starts_inside, F.col("continues_if_inside")).otherwise(
-        F.col("continues_if_outside")
+    states = (
+        f"if(starts_inside, {state}_if_inside, {state}_if_outside) AS {state}"
+        for state in ("inside", "continues", "ended")
     )
-    ends_in_crlf = F.col("header_line").endswith("\r") & ~inside
-    placed = lines.join(_blocks(lines), ["path", "block"]).select(
-        "path",
-        (F.col("ended_earlier") + ended + inside.cast("int")).alias("line_no"),
-        F.rtrim("header_line", F.lit("\r")).alias("header_line"),
-        F.when(ends_in_crlf, F.regexp_replace("line", r"\r\z", ""))
-        .otherwise(F.col("line"))
-        .alias("record_line"),
-        F.struct("block", "place").alias("position"),
-        inside.alias("inside"),
-        (inside | continues).alias("is_piece"),
+    placed = (
+        lines.join(checkpoint(_blocks(lines)), ["path", "block"])
+        .selectExpr("*", *states)
+        .selectExpr(
+            "decoded_path AS path",
+            "ended_earlier + ended + int(inside) AS line_no",
+            "trim(TRAILING chr(13) FROM header) AS header_line",
+            "if(endswith(header, chr(13)) AND endswith(line, chr(13)) AND NOT inside,"
+            " left(line, length(line) - 1), line) AS line",
+            "block",
+            "place",
+            "continues",
+            "inside AND ended_earlier + ended < ended_in_file AS is_continued",
+            "inside",
+        )
+        .where("line_no > 1")
     )
     record = ["path", "line_no", "header_line"]
-    whole = placed.where("NOT is_piece").select(*record, "record_line")
-    return (
-        whole.unionByName(_joined_pieces(placed.where("is_piece"), record))
-        .where("line_no > 1")
-        .withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    single_lines = placed.where("NOT continues AND NOT is_continued").select(*record, "line")
+    several_lines = (
+        placed.where("is_continued OR continues AND NOT inside")
+        .groupBy(*record)
+        .agg(F.expr("array_join(array_sort(collect_list((block, place, line))).line, chr(10))"))
     )
+    return single_lines.union(several_lines).withColumnRenamed("line", "record_line")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each line with its state within its block, which is one task's part of a file.
 
-    A block can't tell whether it starts inside a quoted field, so it works out both cases.
+    The state is whether the line ends ``inside`` quotes, whether it ``continues`` a record, and
+    how many records have ``ended`` so far. A block can't tell whether it starts inside quotes,
+    so it works out both cases.
     """
     lines = spark.read.text(list(paths), lineSep="\n", pathGlobFilter="*.csv").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
-        ends_inside_quotes(F.col("value"), starts_inside=False).alias("inside_if_outside"),
-        ends_inside_quotes(F.col("value"), starts_inside=True).alias("inside_if_inside"),
+        ends_inside_quotes("value", starts_inside=False).alias("inside_if_outside"),
+        ends_inside_quotes("value", starts_inside=True).alias("inside_if_inside"),
+    )
+    in_block = "PARTITION BY path, block ORDER BY place"
+    return _chain_states(lines, in_block).selectExpr(
+        "*",
+        f"lag(inside_if_outside, 1, false) OVER ({in_block}) AS continues_if_outside",
+        f"lag(inside_if_inside, 1, true) OVER ({in_block}) AS continues_if_inside",
+        f"count_if(NOT inside_if_outside) OVER ({in_block} {_SO_FAR}) AS ended_if_outside",
+        f"count_if(NOT inside_if_inside) OVER ({in_block} {_SO_FAR}) AS ended_if_inside",
     )
-    in_block = Window.partitionBy("path", "block").orderBy("place")
-    counts = {}
-    for start in ("outside", "inside"):
-        inside = F.col(f"inside_if_{start}")
-        counts[f"ended_if_{start}"] = F.count_if(~inside).over(_so_far(in_block))
-        counts[f"continues_if_{start}"] = F.lag(inside, 1, start == "inside").over(in_block)
-    return _chain_states(lines, in_block).withColumns(counts)
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block: its file's header, whether it starts inside quotes, and the records before it."""
     at_end = ["inside_if_outside", "inside_if_inside", "ended_if_outside", "ended_if_inside"]
     blocks = lines.groupBy("path", "block").agg(
-        F.min_by("line", "place").alias("first_line"),
-        *(F.max_by(name, "place").alias(name) for name in at_end),
+        F.expr("min_by(line, place) AS first_line"),
+        *(F.expr(f"max_by({name}, place) AS {name}") for name in at_end),
     )
-    in_file = Window.partitionBy("path").orderBy("block")
-    ended = F.expr("if(block_starts_inside, ended_if_inside, ended_if_outside)")
+    in_file = "PARTITION BY path ORDER BY block"
+    ended = "if(starts_inside, ended_if_inside, ended_if_outside)"
     return (
         _chain_states(blocks, in_file)
-        .withColumn("block_starts_inside", F.lag("inside_if_outside", 1, False).over(in_file))
-        .select(
+        .selectExpr("*", f"lag(inside_if_outside, 1, false) OVER ({in_file}) AS starts_inside")
+        .selectExpr(
             "path",
             "block",
-            "block_starts_inside",
-            F.first("first_line").over(_so_far(in_file)).alias("header_line"),
-            (F.sum(ended).over(_so_far(in_file)) - ended).alias("ended_earlier"),
+            "starts_inside",
+            "url_decode(replace(path, '+', '%2B')) AS decoded_path",
+            f"first(first_line) OVER ({in_file} {_SO_FAR}) AS header",
+            f"sum({ended}) OVER ({in_file} {_SO_FAR}) - {ended} AS ended_earlier",
+            f"sum({ended}) OVER (PARTITION BY path) AS ended_in_file",
         )
     )
 
 
-def _chain_states(steps: DataFrame, window: WindowSpec) -> DataFrame:
+def _chain_states(steps: DataFrame, window: str) -> DataFrame:
     """Make ``inside_if_*`` depend on how the window starts instead of how each step does.
 
     A step keeps the state, flips it or sets it. So the state after a step is that of the last
     step that set it, or else the starting state, flipped once for every flip since.
     """
-    if_outside, if_inside = F.col("inside_if_outside"), F.col("inside_if_inside")
-    flipped = F.col("_flipped")
-    last_set = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True)
+    flips = "inside_if_outside AND NOT inside_if_inside"
+    sets_to = "if(inside_if_outside = inside_if_inside, inside_if_outside != flipped, NULL)"
     return (
-        steps.withColumn(
-            "_flipped", F.count_if(if_outside & ~if_inside).over(_so_far(window)) % 2 == 1
+        steps.selectExpr("*", f"count_if({flips}) OVER ({window} {_SO_FAR}) % 2 = 1 AS flipped")
+        .selectExpr("*", f"last({sets_to}, true) OVER ({window} {_SO_FAR}) AS last_set")
+        .selectExpr(
+            "* EXCEPT (inside_if_outside, inside_if_inside, flipped, last_set)",
+            "coalesce(last_set, false) != flipped AS inside_if_outside",
+            "coalesce(last_set, true) != flipped AS inside_if_inside",
         )
-        .withColumn("_set", last_set.over(_so_far(window)))
-        .withColumns(
-            {
-                "inside_if_outside": F.coalesce("_set", F.lit(False)) != flipped,
-                "inside_if_inside": F.coalesce("_set", F.lit(True)) != flipped,
-            }
-        )
-        .drop("_flipped", "_set")
-    )
-
-
-def _joined_pieces(pieces: DataFrame, record: list[str]) -> DataFrame:
-    """The records that span several lines. The lines of an unclosed one are never gathered."""
-    spans = pieces.groupBy(*record).agg(
-        F.every("inside").alias("unclosed"),
-        F.min_by("record_line", "position").alias("record_line"),
     )
-    in_order = F.array_sort(F.collect_list(F.struct("position", "record_line")))["record_line"]
-    closed = (
-        pieces.join(pieces.where("NOT inside").select(*record), record, "left_semi")
-        .groupBy(*record)
-        .agg(F.array_join(in_order, "\n").alias("record_line"))
-    )
-    return closed.unionByName(spans.where("unclosed").drop("unclosed"))
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,7 @@ from furrow.sources.tables import Table
 
 
 class Database(ABC):
-    """What the jobs need of a database. Every table has a numeric ``id`` and a single writer."""
+    """What the jobs need of a database. A loaded table has a numeric ``id`` and a single writer."""
 
     spark: SparkSession
 
@@ -77,6 +77,9 @@ class ParquetDatabase(Database):
     def truncate(self, table: str) -> None:
         self._table(table).truncate()
 
+    def highest_id(self, table: str) -> int:
+        return 0 if self._table(table, self._origin(table)).is_empty else super().highest_id(table)
+
     def appended(self, table: str, label: str) -> DataFrame:
         """The rows that one load added to the table."""
         return self._table(table).appended(label)

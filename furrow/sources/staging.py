@@ -12,11 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from furrow.functions.cells import column, quoted
-from furrow.functions.csv_text import field_names, unquoted
-from furrow.session import collect_metadata, no_rows
+from furrow.functions.cells import literal, quoted
+from furrow.functions.csv_text import record_fields
+from furrow.session import collect_metadata, no_rows, scratch_folder
 from furrow.sources.csv_files import parse_records, read_records, split_records, write_csv
 from furrow.sources.files import Folder, Versions
 
@@ -32,8 +32,8 @@ class Staging(ABC):
     """Staged records, as the loader and the audits read them."""
 
     @abstractmethod
-    def fields(self, folder: str) -> dict[str, list[str]]:
-        """The tables staged in ``folder``, each with all the fields that its files name."""
+    def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
+        """Those of ``tables`` that are staged in ``folder``, with all fields of their files."""
 
     @abstractmethod
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
@@ -55,27 +55,24 @@ class StagedLines(Staging):
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
-    def fields(self, folder: str) -> dict[str, list[str]]:
-        headers = self.lines.where(F.col("folder") == folder).select("table_name", "header_line")
-        named = headers.distinct().select("table_name", field_names(F.col("header_line")))
+    def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
+        wanted = (F.col("folder") == folder) & F.col("table_name").isin(*tables)
+        headers = self.lines.where(wanted).select("table_name", "header_line")
+        named = headers.distinct().select("table_name", record_fields("header_line"))
         fields = {}
         for table, names in sorted(collect_metadata(named, "distinct headers"), key=str):
             fields.setdefault(table, {}).update(dict.fromkeys(names or ()))
         return {table: list(names) for table, names in fields.items()}
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
-        lines = self.lines.where((F.col("folder") == folder) & (F.col("table_name") == table))
-        return parse_records(lines.drop("folder", "table_name"), fields).drop("header_line")
+        lines = self.lines.where(f"folder = {literal(folder)} AND table_name = {literal(table)}")
+        return parse_records(lines.drop("folder", "table_name"), fields)
 
     def cells(self) -> DataFrame:
         """One row per field of every record, and one row of nulls for a malformed record."""
-        fields = split_records(self.lines).select(
-            "file_name", F.inline_outer(F.arrays_zip("header", "raw_fields"))
-        )
-        return fields.select(
+        return split_records(self.lines).selectExpr(
             "file_name",
-            F.col("header").alias("field_name"),
-            unquoted(F.col("raw_fields")).alias("field_value"),
+            "inline_outer(arrays_zip(header, field_values)) AS (field_name, field_value)",
         )
 
 
@@ -104,31 +101,34 @@ class ParquetRun(StagingRun):
     def read(self, folder: str, table: str) -> DataFrame:
         """The table exactly as it was written."""
         name = f"{folder}/{table}"
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(f"{self.path}/{name}").schema
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(self._schema(name)).parquet(f"{self.path}/{name}")
 
-    def fields(self, folder: str) -> dict[str, list[str]]:
-        tables = sorted(path.rpartition("/")[2] for path in self._folder.matching(f"{folder}/*"))
-        return {table: self.read(folder, table).columns for table in tables}
+    def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
+        staged = {path.rpartition("/")[2] for path in self._folder.matching(f"{folder}/*")}
+        return {table: self._schema(f"{folder}/{table}").names for table in tables if table in staged}
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
         if not any(self._folder.matching(f"{folder}/{table}")):
             return StagedLines(no_rows(self.spark, LINES_SCHEMA)).records(folder, table, fields)
         rows = self.read(folder, table)
-        values = dict.fromkeys(fields, F.lit(None).cast("string"))
-        for name in set(fields).intersection(rows.columns):
-            is_text = isinstance(rows.schema[name].dataType, StringType)
-            values[name] = F.nullif(column(name), F.lit("")) if is_text else column(name)
-        return rows.select(
-            F.concat(F.lit(f"{folder}/{table}/"), "_metadata.file_name").alias("file_name"),
-            F.expr("_metadata.row_index + 2 AS line_no"),
-            F.lit(rows.columns).alias("header"),
-            F.expr("false AS malformed"),
-            F.expr("string(NULL) AS record_line"),
-            *(value.alias(name) for name, value in values.items()),
+        values = {
+            name: f"nullif({quoted(name)}, '')" if data_type == "string" else quoted(name)
+            for name, data_type in rows.dtypes
+        }
+        return rows.selectExpr(
+            f"{literal(f'{folder}/{table}/')} || _metadata.file_name AS file_name",
+            "_metadata.row_index + 2 AS line_no",
+            f"array({', '.join(map(literal, rows.columns))}) AS header",
+            "false AS malformed",
+            "string(NULL) AS record_line",
+            *(f"{values.get(name, 'string(NULL)')} AS {quoted(name)}" for name in fields),
         )
 
+    def _schema(self, name: str) -> StructType:
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(f"{self.path}/{name}").schema
+        return self._schemas[name]
+
 
 class CsvRun(StagingRun):
     """Also reads staging made by hand, as ``new/<table>/*.csv`` or as ``new/<table>.csv``."""
@@ -149,22 +149,17 @@ class CsvRun(StagingRun):
             return StagedLines(no_rows(self.spark, LINES_SCHEMA))
         return StagedLines(self._located(read_records(self.spark, paths), folders))
 
-    def fields(self, folder: str) -> dict[str, list[str]]:
-        paths = self._paths([folder], ["*"])
-        tables = sorted({path.rpartition("/")[2].removesuffix(".csv") for path in paths})
-        return {
-            table: names
-            for staged in tables
-            for table, names in self._scanned(folder, staged).fields(folder).items()
-        }
+    def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
+        """Also sets the records aside by table, so that the files are read only this once."""
+        by_table = scratch_folder(self.spark, "staged-records")
+        self.scan([folder], tables).lines.write.partitionBy("table_name").parquet(by_table)
+        lines = StagedLines(self.spark.read.schema(LINES_SCHEMA).parquet(by_table))
+        self._scans.update({(folder, table): lines for table in tables})
+        return lines.fields(folder, tables)
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
-        return self._scanned(folder, table).records(folder, table, fields)
-
-    def _scanned(self, folder: str, table: str) -> StagedLines:
-        if (folder, table) not in self._scans:
-            self._scans[folder, table] = self.scan([folder], [table])
-        return self._scans[folder, table]
+        lines = self._scans.get((folder, table)) or self.scan([folder], [table])
+        return lines.records(folder, table, fields)
 
     def _paths(self, folders: Sequence[str], tables: Sequence[str]) -> list[str]:
         names = ",".join(f"{table},{table}.csv" for table in tables)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.operators.dedup import dedup_keep_last
-from furrow.operators.joins import lookup
+from furrow.operators.joins import lookup, union_all
 from furrow.session import no_rows
 from furrow.sources.files import Version, Versions
 
@@ -40,20 +41,25 @@ class Table:
     def schema(self) -> StructType | None:
         """None for a table that was neither declared nor written."""
         ddl = self._ddl(next(self._versions.published(), None))
-        return ddl and StructType.fromDDL(ddl)
+        return ddl and _parsed(ddl)
+
+    @property
+    def is_empty(self) -> bool:
+        """True if there is not even a file to read."""
+        live = self.parts()
+        return not _with_rows(live) and not self._has_origin(live)
 
     def read(self) -> DataFrame:
+        """The rows as of now. Later writes don't change the result."""
         live = self.parts()
         ddl = self._ddl(live[0] if live else None)
         if ddl is None:
             raise FileNotFoundError(f"no table at {self._path}")
-        paths = [version.path for version in live if version.tag != _EMPTY]
+        paths = _with_rows(live)
         parts = [self._spark.read.schema(ddl).parquet(*paths)] if paths else []
-        if self._origin is not None and all(v.tag.startswith(_APPEND) for v in live):
+        if self._has_origin(live):
             parts.append(self._origin)
-        if not parts:
-            return no_rows(self._spark, ddl)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return union_all(parts) if parts else no_rows(self._spark, _parsed(ddl))
 
     def has(self, label: str) -> bool:
         """Whether an append with this label has completed since the table was last emptied."""
@@ -84,6 +90,9 @@ class Table:
         with self._versions.draft(tag, rows.schema.toNullable().toDDL()) as version:
             rows.write.parquet(version.path)
 
+    def _has_origin(self, live: Sequence[Version]) -> bool:
+        return self._origin is not None and all(v.tag.startswith(_APPEND) for v in live)
+
     def _labelled(self, label: str) -> Version | None:
         newest = next(self._versions.published(f"{{{_EMPTY},{_APPEND}-{label}}}"), None)
         return newest if newest and newest.tag != _EMPTY else None
@@ -101,6 +110,15 @@ class Table:
         return live
 
 
+def _with_rows(versions: Sequence[Version]) -> list[str]:
+    return [version.path for version in versions if version.tag != _EMPTY]
+
+
+@lru_cache(maxsize=256)
+def _parsed(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, and read it back."""
     table = Table(rows.sparkSession, path)
