@@ -46,7 +46,7 @@ def unit_usage(
         .agg(F.count("*").alias("n_answers"), F.count_distinct("event").alias("n_events"))
     )
     totals = usage.groupBy("question").agg(F.sum("n_answers").alias("total"))
-    return lookup(usage, totals, ["question"]).selectExpr(
+    return usage.join(steps.per_question(totals), "question").selectExpr(
         "question",
         "raw_units",
         "factor",

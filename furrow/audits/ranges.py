@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import lookup
+from furrow.operators.answers import per_question
 from furrow.operators.ordering import in_chunks, with_running_total
 from furrow.session import checkpoint, collect_metadata, local_rows
 
@@ -42,7 +42,7 @@ def exact_quantiles(values: DataFrame, fractions: Mapping[str, float]) -> DataFr
         return low + (high - low) * (position - F.floor(position))
 
     return (
-        lookup(ranked, sizes, ["question"])
+        ranked.join(per_question(sizes), "question")
         .groupBy("question", "n")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
         .drop("n")
@@ -59,9 +59,9 @@ def outliers(values: DataFrame, reach: float = 3.0) -> DataFrame:
         (F.col("lower") - margin).alias("low_fence"),
         (F.col("upper") + margin).alias("high_fence"),
     )
-    return lookup(values, fences, ["question"]).where(
-        "standard_value NOT BETWEEN low_fence AND high_fence"
-    )
+    fenced = values.join(per_question(fences), "question")
+    outside = fenced.where("standard_value NOT BETWEEN low_fence AND high_fence")
+    return outside.select(*values.columns, "low_fence", "high_fence")
 
 
 def estimated_quantiles(

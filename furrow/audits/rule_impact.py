@@ -25,25 +25,27 @@ def rule_impact(spark: SparkSession, sheets: Mapping[str, DataFrame], rules: Rul
     def tests(role: Role) -> DataFrame:
         rows = Entity(role.table, sheets, rules).deduplicated(role)
         hits = _hits(rules, role.table, {name: quoted(name) for name in field_names(rows)})
-        entries = ", ".join(f"{rule_no}, {hit}" for rule_no, hit in hits.items())
-        by_rule = f"CAST(map({entries}) AS map<bigint, boolean>)"
-        return rows.selectExpr(f"explode({by_rule}) AS (rule_no, hit)")
+        counts = ", ".join(f"{rule_no}, count_if({hit})" for rule_no, hit in hits.items())
+        totals = rows.selectExpr(
+            "count(*) AS n_tested", f"CAST(map({counts}) AS map<bigint, bigint>) AS hits"
+        )
+        return totals.selectExpr("n_tested", "explode(hits) AS (rule_no, n_hit)")
 
     reported = [
-        (rule.rule_no, rule.table_name, rule.rule_type, None)
+        (rule.rule_no, rule.table_name, rule.rule_type, 0, 0)
         for rule in [*rules.select("transformations"), *rules.select("validations")]
         if rule.table_name != SURVEY
     ]
-    listed = local_rows(
-        spark, reported, "rule_no bigint, table_name string, rule_type string, hit boolean"
-    )
+    schema = "rule_no bigint, table_name string, rule_type string, n_tested bigint, n_hit bigint"
     roles = [role for table in rules.entity_tables for role in rules.roles(table)]
-    counts = (
-        union_all([listed.select("rule_no", "hit"), *concurrently(spark, tests, roles)])
+    return (
+        union_all([local_rows(spark, reported, schema), *concurrently(spark, tests, roles)])
         .groupBy("rule_no")
-        .agg(F.count("hit").alias("n_tested"), F.count_if("hit").alias("n_hit"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("table_name", "rule_type")),
+            *(F.sum(name).alias(name) for name in ("n_tested", "n_hit")),
+        )
     )
-    return listed.drop("hit").join(counts, "rule_no")
 
 
 def _hits(rules: RuleBook, table: str, fields: Fields) -> dict[int, str]:

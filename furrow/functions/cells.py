@@ -1,12 +1,13 @@
 """What a spreadsheet cell means once it has been scanned as text.
 
 Functions that take a column *name* read the raw cell and trim it themselves. Spark copies an
-expression into every place that mentions it, so each is written to mention its input once.
+expression into every place that mentions it, so each mentions its input sparingly.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ WHITESPACE = (
 UNKNOWN = "(unknown)"
 
 # Groups: sign, whole part, fraction, exponent.
-_NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+_DECIMAL = r"([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?"
+_NUMBER = rf"^{_DECIMAL}\z"
 _LONGEST_KEY = 18
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
@@ -52,6 +54,18 @@ def trimmed_sql(name: str) -> str:
     return f"btrim({quoted(name)}, {literal(WHITESPACE)})"
 
 
+def quickly_trimmed_sql(name: str) -> str:
+    """The same, but sparing the cells that start and end in visible ASCII, as most do.
+
+    It is several times as fast and as long. Use it after an unpivot: many copies of it side by
+    side would make a generated method too long for the JVM to compile.
+    """
+    cell = quoted(name)
+    last_byte = f"substr(binary({cell}), -1)"
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({is_bare}, {cell}, {trimmed_sql(name)})"
+
+
 def trimmed(name: str) -> Column:
     """The cell without white space at either end."""
     return F.expr(trimmed_sql(name))
@@ -62,6 +76,13 @@ def non_blank(name: str) -> Column:
     return F.expr(f"nullif({trimmed_sql(name)}, '')")
 
 
+def each_non_blank(names: Sequence[str]) -> Column:
+    """An array of :func:`non_blank` of any number of cells."""
+    cells = f"CAST(array({', '.join(map(quoted, names))}) AS array<string>)"
+    texts = f"transform({cells}, cell -> {quickly_trimmed_sql('cell')})"
+    return F.expr(f"transform({texts}, text -> if(text = '', NULL, text))")
+
+
 def is_blank(name: str) -> Column:
     """Whether the cell is null or only white space. Never null."""
     return F.expr(f"coalesce({trimmed_sql(name)}, '') = ''")
@@ -94,14 +115,15 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """Trimmed text in decimal or scientific notation as a finite double; ``1,5`` gives null."""
-    return finite(F.regexp_replace(text, f"(?s)^(?!{_NUMBER}).*", "NaN").cast("double"))
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def number(name: str) -> Column:
     """The cell as a double, or null if it is no number."""
-    return parse_number(trimmed(name))
+    padded_number = rf"^[{WHITESPACE}]*+{_DECIMAL}[{WHITESPACE}]*+\z"
+    return finite(F.when(column(name).rlike(padded_number), trimmed(name)).try_cast("double"))
 
 
 def clean_document(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import label, number
-from furrow.models.features import feature_vector, held_out, traits
+from furrow.models.features import held_out, traits, with_features
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
 
@@ -46,10 +46,10 @@ def predict_area_units(plots: DataFrame) -> DataFrame:
     if rows.where(trains).isEmpty():
         return rows.selectExpr(*reported, "string(NULL) AS inferred_unit")
 
-    features = feature_vector(rows.where(trains), ["general_area", "sowing_rate", "harvest_rate"])
+    rows = with_features(rows, trains, ["general_area", "sowing_rate", "harvest_rate"])
     unit_no = F.array_position(F.lit(UNITS), F.col("stated_unit")) - 1
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(UNITS)}}
-    rows = rows.select(*reported, features, unit_no.cast("double").alias("label", metadata=classes))
+    rows = rows.select("*", unit_no.cast("double").alias("label", metadata=classes))
     tree = DecisionTreeClassifier(maxDepth=5, maxBins=64, minInstancesPerNode=5, seed=1)
     inferred = F.lit(UNITS)[F.col("prediction").cast("int")].alias("inferred_unit")
     return tree.fit(rows.where(trains)).transform(rows).select(*reported, inferred)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import label, non_blank, number
+from furrow.session import checkpoint
 
 MAX_TRAITS = 120
 _MIN_TRAIT_ROWS = 5
@@ -36,12 +37,15 @@ def soil_acidity() -> Column:
     return F.when(ph.between(2, 11), ph).alias("ph")
 
 
-def feature_vector(training: DataFrame, measures: Sequence[str]) -> Column:
-    """The column ``features``, scaled by what ``training`` shows. It is finite for any row.
+def with_features(rows: DataFrame, trains: str, measures: Sequence[str]) -> DataFrame:
+    """Replace ``traits`` and ``measures`` by the vector ``features``, which is finite in any row.
 
-    Each of the most frequent ``traits`` gives a flag. Each measure gives a flag for being absent,
-    and its value clipped to the 2nd and 98th percentile, because cells have slipped digits.
+    Only the rows that meet the condition ``trains`` decide its layout and scale. Each of their
+    most frequent traits gives a flag. Each measure gives a flag for being absent, and its value
+    clipped to the 2nd and 98th percentile, because cells have slipped digits. The result is
+    checkpointed, since training reads it many times.
     """
+    training = rows.where(trains)
     frequent = (
         training.select(F.explode("traits").alias("trait"))
         .groupBy("trait")
@@ -50,11 +54,16 @@ def feature_vector(training: DataFrame, measures: Sequence[str]) -> Column:
         .orderBy(F.desc("count"), "trait")
         .take(MAX_TRAITS)
     )
-    features = [F.array_contains("traits", row.trait).cast("double") for row in frequent]
+    flags = CountVectorizerModel.from_vocabulary(
+        [row.trait for row in frequent] or [""], inputCol="traits", outputCol="flags"
+    )
+    scaled = []
     percentiles = (F.percentile_approx(name, [0.02, 0.5, 0.98], 1000) for name in measures)
     for name, bounds in zip(measures, training.agg(*percentiles).first()):
         low, median, high = bounds or (0.0, 0.0, 0.0)
         clipped = f"least(greatest(coalesce({name}, {median}D), {low}D), {high}D)"
-        features.append(F.expr(f"({clipped} - {median}D) / {high - low or 1.0}D"))
-        features.append(F.expr(f"double({name} IS NULL)"))
-    return array_to_vector(F.array(*features)).alias("features")
+        scaled += [f"({clipped} - {median}D) / {high - low or 1.0}D", f"double({name} IS NULL)"]
+    names = [f"scaled_{position}" for position in range(len(scaled))]
+    parts = flags.transform(rows.withColumns(dict(zip(names, map(F.expr, scaled)))))
+    assembled = VectorAssembler(inputCols=["flags", *names], outputCol="features").transform(parts)
+    return checkpoint(assembled.drop("traits", "flags", *measures, *names))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import trimmed
-from furrow.models.features import feature_vector, held_out, soil_acidity, traits
+from furrow.models.features import held_out, soil_acidity, traits, with_features
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
 
@@ -36,7 +36,7 @@ def predict_losses(plots: DataFrame) -> DataFrame:
     if share in (None, 0.0, 1.0):
         return rows.select(*reported, F.lit(share).cast("double").alias("loss_risk"))
 
-    rows = rows.select(*reported, feature_vector(rows.where(trains), ["ph", "ph_squared"]))
+    rows = with_features(rows, trains, ["ph", "ph_squared"])
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="reported_loss",

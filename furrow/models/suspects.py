@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import clean_document, non_blank, number, trimmed
+from furrow.functions.cells import clean_document, each_non_blank, number, trimmed
 from furrow.functions.geo import degrees_of_cell, metres_between, position
 from furrow.functions.serials import SPREADSHEET_EPOCH, serial_to_timestamp
 from furrow.operators.dedup import current_rows
@@ -105,7 +105,7 @@ def _plot_measures(plots: DataFrame, applications: DataFrame) -> DataFrame:
         current_rows(
             plots.withColumns(degrees_of_cell("general_location")),
             "parent_key",
-            F.array(*map(non_blank, _PLOT_ANSWERS)).alias("answers"),
+            each_non_blank(_PLOT_ANSWERS).alias("answers"),
             F.array(*map(number, _PLOT_NUMBERS)).alias("numbers"),
             number("sowing_date").alias("sown"),
             number("harvest_date").alias("harvested"),

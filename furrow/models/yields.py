@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import finite
-from furrow.models.features import feature_vector, held_out, soil_acidity, traits
+from furrow.models.features import held_out, soil_acidity, traits, with_features
 from furrow.operators.dedup import current_rows
 from furrow.reports.production import area_m2, fertilizer_totals, harvest_kg, per_hectare, sown_kg
 from furrow.rules import RuleBook
@@ -56,7 +56,7 @@ def predict_yields(plots: DataFrame, applications: DataFrame, rules: RuleBook) -
     if rows.where(trains).isEmpty():
         return rows.selectExpr(*reported, "double(NULL) AS predicted_kg_ha")
 
-    rows = rows.select(*reported, "label", feature_vector(rows.where(trains), _MEASURES))
+    rows = with_features(rows, trains, _MEASURES)
     training = rows.where(trains)
     regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
     model = regression.fit(training.withColumn("weight", F.lit(1.0)))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from furrow.form import Question
 from furrow.functions.casts import stringify
-from furrow.functions.cells import finite, parse_number, quoted, trimmed, trimmed_sql
+from furrow.functions.cells import finite, literal, parse_number, quickly_trimmed_sql, quoted
 from furrow.functions.serials import DEFAULT_EPOCH, is_serial, serial_to_timestamp
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import union_all
@@ -23,7 +23,7 @@ from furrow.operators.units import Units
 from furrow.operators.validation import accumulate_errors
 from furrow.rules import SURVEY, RuleBook
 from furrow.schema import EXPORT_ORDER
-from furrow.session import no_rows
+from furrow.session import collect_metadata, local_rows, no_rows
 
 NO_RULES = RuleBook([])
 
@@ -51,24 +51,36 @@ def unpivot_answers(
     """
     if not questions:
         return _nothing(sheets, ANSWER_SCHEMA)
+    return union_all(
+        _unpivot_sheet(sheets[name], asked, rules) for name, asked in by_sheet(questions).items()
+    )
 
-    def answer(question: Question) -> str:
-        unit_column = _units(rules, question).column
-        raw_units = trimmed_sql(unit_column) if unit_column else "''"
-        return (
-            f"({question.id}L AS question, '{question.family}' AS family,"
-            f" {trimmed_sql(question.column)} AS raw_value, {raw_units} AS raw_units)"
-        )
 
-    answers = union_all(
-        sheets[name]
-        .withColumn("event", trimmed(asked[0].event_column))
-        .selectExpr(*EXPORT_ORDER, "event", f"inline(array({', '.join(map(answer, asked))}))")
-        for name, asked in by_sheet(questions).items()
+def _unpivot_sheet(sheet: DataFrame, questions: Sequence[Question], rules: RuleBook) -> DataFrame:
+    def constant(values: list[str]) -> str:
+        # If all are equal, Spark can drop the steps that concern only other families.
+        return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[_index]"
+
+    unit_cells = "".join(
+        f" WHEN _index = {index} THEN {quoted(unit_column)}"
+        for index, question in enumerate(questions)
+        if (unit_column := _units(rules, question).column)
+    )
+    cells = ", ".join(f"string({quoted(question.column)})" for question in questions)
+    # Trimming in a second generator keeps Spark from copying it into every later filter.
+    trim = f"inline(array(({quickly_trimmed_sql('_cell')}, {quickly_trimmed_sql('_unit')})))"
+    return (
+        sheet.withColumn("event", F.expr(quickly_trimmed_sql(questions[0].event_column)))
+        .selectExpr("*", f"posexplode(array({cells})) AS (_index, _cell)")
+        .withColumn("_unit", F.expr(f"CASE{unit_cells} ELSE '' END" if unit_cells else "''"))
+        .selectExpr(
+            *EXPORT_ORDER,
+            "event",
+            f"{constant([f'{question.id}L' for question in questions])} AS question",
+            f"{constant([literal(question.family) for question in questions])} AS family",
+            f"{trim} AS (raw_value, raw_units)",
+        )
     )
-    families = {question.family for question in questions}
-    # A constant lets Spark drop the steps that only concern other families.
-    return answers.withColumn("family", F.lit(*families)) if len(families) == 1 else answers
 
 
 def current_sheets(
@@ -78,7 +90,7 @@ def current_sheets(
     current = {}
     for name, asked in by_sheet(questions).items():
         columns = {asked[0].event_column, *(question.column for question in asked)} - {"row_key"}
-        current[name] = current_rows(sheets[name], *map(quoted, sorted(columns)))
+        current[name] = current_rows(sheets[name], *EXPORT_ORDER, *map(quoted, sorted(columns)))
     return current or sheets
 
 
@@ -105,6 +117,15 @@ def standard_values(
     return union_all(parts).where("standard_value IS NOT NULL")
 
 
+def per_question(figures: DataFrame) -> DataFrame:
+    """A few numbers per question, checked to be few and marked for broadcast.
+
+    Joining answers to them by a shuffle would send all answers of a question to one task.
+    """
+    rows = collect_metadata(figures, "questions")
+    return F.broadcast(local_rows(figures.sparkSession, rows, figures.schema.toNullable().toDDL()))
+
+
 def by_sheet(questions: Sequence[Question]) -> dict[str, list[Question]]:
     """The questions of each sheet that has any."""
     sheets = dict.fromkeys(question.sheet for question in questions)
@@ -129,7 +150,7 @@ def convert_units(answers: DataFrame, questions: Sequence[Question], rules: Rule
     factors = f"CASE {cases} END" if cases else Units().factors_sql()
     return answers.withColumns(
         {
-            "raw_number": parse_number("raw_value"),
+            "raw_number": parse_number(F.col("raw_value")),
             "factor": F.expr(f"({factors})[raw_units].factor"),
             "fixed_units": F.expr(f"coalesce(({factors})[raw_units].units, '')"),
         }

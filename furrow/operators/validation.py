@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.functions.cells import literal, quoted
 from furrow.rules import Rule
@@ -42,4 +43,6 @@ def accumulate_errors(rows: DataFrame, rules: Iterable[Rule], names: Sequence[st
 
 def quarantine_invalid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows that have an ``error_text`` into the valid ones and the rejects."""
+    # Behind a generator, the filters can't pull the cleaning rules in and run them all again.
+    rows = rows.withColumn("error_text", F.explode(F.array("error_text")))
     return rows.where("error_text = ''").drop("error_text"), rows.where("error_text != ''")

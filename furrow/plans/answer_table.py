@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.form import Question
-from furrow.functions.cells import non_blank, trimmed
+from furrow.functions.cells import each_non_blank, trimmed
 from furrow.operators.answers import by_sheet
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import union_all
@@ -46,9 +46,10 @@ class AnswerTable:
         arrived = union_all(
             _latest_rows(sheets[name], asked) for name, asked in by_sheet(questions).items()
         )
-        stored = self._rows.read().select(*_KEYS, F.struct(*EXPORT_ORDER).alias("stored_at"))
+        exported_at = F.struct(*EXPORT_ORDER)
+        stored = self._rows.read(*EXPORT_ORDER).select(*_KEYS, exported_at.alias("stored_at"))
         later = arrived.join(stored, _KEYS, "left").where(
-            F.isnull("stored_at") | (F.struct(*EXPORT_ORDER) > F.col("stored_at"))
+            F.isnull("stored_at") | (exported_at > F.col("stored_at"))
         )
         self._rows.merge(later.drop("stored_at"), delivery)
 
@@ -61,10 +62,11 @@ class AnswerTable:
 
 
 def _latest_rows(sheet: DataFrame, questions: Sequence[Question]) -> DataFrame:
-    cells = (x for q in questions for x in (F.lit(q.id).cast("bigint"), non_blank(q.column)))
+    ids = F.lit([question.id for question in questions]).cast("array<bigint>")
+    cells = each_non_blank([question.column for question in questions])
     return current_rows(
         sheet,
         *EXPORT_ORDER,
         trimmed(questions[0].event_column).alias("event"),
-        F.create_map(*cells).alias("answers"),
+        F.map_from_arrays(ids, cells).alias("answers"),
     ).withColumn("sheet", F.lit(questions[0].sheet))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.form import Question
-from furrow.functions.cells import clean_document, is_blank, month_start, trimmed
+from furrow.functions.cells import clean_document, each_non_blank, month_start, trimmed
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
 
@@ -18,7 +18,8 @@ _STRETCH_DIGITS = 3
 
 def scorecard(visits: DataFrame, plots: DataFrame, questions: Sequence[Question]) -> DataFrame:
     """Per technician and month: visits, farmers, plots, and the plot ``questions`` left blank."""
-    blanks = sum((is_blank(question.column).cast("int") for question in questions), F.lit(0))
+    answers = each_non_blank([question.column for question in questions])
+    blanks = len(questions) - F.size(F.array_compact(answers))
     per_visit = (
         current_rows(plots, "parent_key", blanks.alias("blanks"))
         .groupBy(F.col("parent_key").alias("row_key"))

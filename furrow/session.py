@@ -34,9 +34,12 @@ MAX_METADATA_ROWS = 100_000
 _checkpoint_setup = threading.Lock()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("furrow").config(map=RECOMMENDED_SETTINGS | settings)
+    settings = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("furrow").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -66,6 +69,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a table whose size Spark knows.
+
+    If it turns out small, Spark broadcasts it without first shuffling the other side of a join.
+    """
+    path = scratch_folder(rows.sparkSession, "measured")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rules, form definitions or the like, refusing anything too large to be that."""
     fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()

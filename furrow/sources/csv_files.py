@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.casts import as_text
 from furrow.functions.cells import literal, quoted
 from furrow.functions.csv_text import ends_inside_quotes, record_fields
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
@@ -79,7 +79,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         for state in ("inside", "continues", "ended")
     )
     placed = (
-        lines.join(checkpoint(_blocks(lines)), ["path", "block"])
+        lines.join(measured(_blocks(lines)), ["path", "block"])
         .selectExpr("*", *states)
         .selectExpr(
             "decoded_path AS path",

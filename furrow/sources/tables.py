@@ -145,13 +145,17 @@ class KeyedTable:
         self._keys = list(keys)
         self._fold_after = fold_after
 
-    def has(self, label: str) -> bool:
-        """Whether a merge with this label has completed."""
-        return self._changes.has(label)
+    def read(self, *columns: str, matching: DataFrame | None = None) -> DataFrame:
+        """The keys and ``columns``, or whole rows.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of ``matching``, which holds key columns."""
-        return self._resolved(matching).drop("_deleted", "_merge")
+        ``matching`` holds some of the key columns, and limits the result to its values.
+        """
+        rows = self._changes.read()
+        if columns:
+            rows = rows.select(*self._keys, *columns, "_deleted", "_merge")
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", nulls_equal=True)
+        return self._resolved(rows).drop("_deleted", "_merge")
 
     def merge(self, rows: DataFrame, label: str, deleted: DataFrame | None = None) -> None:
         """Upsert ``rows`` and delete the keys in ``deleted``; no key may occur twice in all."""
@@ -163,12 +167,9 @@ class KeyedTable:
         number = F.lit(earlier[0].number if earlier else 0).cast("bigint")
         self._changes.append(changes.withColumn("_merge", number), label)
         if len(earlier) >= self._fold_after:
-            self._changes.replace(self._resolved(None))
+            self._changes.replace(self._resolved(self._changes.read()))
 
-    def _resolved(self, matching: DataFrame | None) -> DataFrame:
-        rows = self._changes.read()
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", True)
+    def _resolved(self, rows: DataFrame) -> DataFrame:
         if len(self._changes.parts()) > 1:
             rows = dedup_keep_last(rows, self._keys, ["_merge"])
         return rows.where("NOT _deleted")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,9 +35,9 @@ class SurveyResponses(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         survey = self._of(checkpoint(batch))
-        writes = {table: survey.responses(family) for family, table in self.responses.items()}
-        writes[self.rejects] = survey.rejects()
-        concurrently(self.spark, lambda table: table.append(writes[table], label), writes)
+        outputs = {table: partial(survey.responses, f) for f, table in self.responses.items()}
+        outputs[self.rejects] = survey.rejects
+        concurrently(self.spark, lambda table: table.append(outputs[table](), label), outputs)
 
     def read(self) -> DataFrame:
         """The response tables as one."""
