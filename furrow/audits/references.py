@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import column
+from furrow.functions.cells import column, literal
 from furrow.operators.dedup import dedup_keep_first
 from furrow.operators.joins import lookup, union_all
 from furrow.operators.references import check_dependency, parent_keys
 from furrow.plans.load import Load, missing_parent
 from furrow.rules import Rule, RuleBook
 from furrow.session import checkpoint, concurrently
+from furrow.sources.csv_files import split_records
 from furrow.sources.database import Database
-from furrow.sources.staging import NEW, STAGED_ORDER, Staging
+from furrow.sources.staging import NEW, STAGED_ORDER, StagedLines
 
 
-def repeated_parent_keys(staging: Staging, rules: RuleBook, database: Database) -> DataFrame:
+def repeated_parent_keys(staging: StagedLines, rules: RuleBook, database: Database) -> DataFrame:
     """Per dependency, the keys that several stored or staged parents hold, and their children.
 
-    A load gives a child one row for each parent that it matches.
+    A load gives a child one row for each parent that it matches. The staged records are read
+    once for all dependencies, and parents meet children in an aggregate rather than a join.
     """
 
-    def staged(table: str, field: str, kind: str) -> DataFrame:
-        records = staging.records(NEW, table, [field])
-        return records.select(column(field).alias("key_value"), F.lit(kind).alias("kind"))
+    def use(rule: Rule, kind: str, field: str) -> str:
+        texts = map(literal, [rule.table_name, rule.ref_table, kind, field])
+        return f"({rule.rule_no}L, {', '.join(texts)})"
 
-    def mentions(rule: Rule) -> DataFrame:
+    def stored(rule: Rule) -> DataFrame:
         check_dependency(database, rule)
-        parts = [
-            parent_keys(database, rule).selectExpr("natural_key AS key_value", "'stored' AS kind"),
-            staged(rule.ref_table, rule.ref_field, "staged"),
-            staged(rule.table_name, rule.field_name, "children"),
-        ]
-        return union_all(parts).withColumns(
-            {
-                "rule_no": F.lit(rule.rule_no).cast("bigint"),
-                "child_table": F.lit(rule.table_name),
-                "parent_table": F.lit(rule.ref_table),
-            }
+        return parent_keys(database, rule).selectExpr(
+            f"inline(array({use(rule, 'stored', rule.ref_field)})) AS {columns}",
+            "natural_key AS key_value",
         )
 
+    columns = "(rule_no, child_table, parent_table, kind, field)"
+    uses = defaultdict(list)
+    for rule in rules.dependencies():
+        uses[rule.ref_table].append(use(rule, "staged", rule.ref_field))
+        uses[rule.table_name].append(use(rule, "children", rule.field_name))
+    by_table = ", ".join(f"{literal(table)}, array({', '.join(uses[table])})" for table in uses)
+    staged = (
+        split_records(staging.lines.where(F.col("folder") == NEW))
+        .selectExpr("header", "field_values", f"inline(map({by_table})[table_name]) AS {columns}")
+        .withColumn("key_value", F.expr("get(field_values, array_position(header, field) - 1)"))
+        .drop("header", "field_values")
+    )
     kinds = ("stored", "staged", "children")
     return (
-        union_all(concurrently(database.spark, mentions, rules.dependencies()))
+        union_all([staged, *concurrently(database.spark, stored, rules.dependencies())])
         .groupBy("rule_no", "key_value", "child_table", "parent_table")
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds))
         .where("key_value IS NOT NULL AND n_stored + n_staged > 1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +92,12 @@ class _Sheets(Mapping):
     def __init__(self, dataset: Dataset):
         self._dataset = dataset
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in SHEET_PARENTS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in SHEET_PARENTS:
-            raise KeyError(name)
-        if name not in self._opened:
-            self._opened[name] = self._dataset.table(name)
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._dataset.table(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

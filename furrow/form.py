@@ -38,19 +38,16 @@ class Question:
 
 def form_catalog(blocks: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per form and question. Questions of unknown or retired blocks give none."""
-    uses = blocks.select(
-        F.col("id").alias("block"),
-        F.col("name").alias("block_name"),
-        "is_repeat",
-        F.explode(F.array_compact("forms")).alias("form"),
+    uses = blocks.selectExpr(
+        "id AS block", "name AS block_name", "is_repeat", "explode(array_compact(forms)) AS form"
     )
-    return questions.join(uses, "block").select(
-        F.col("form.id").alias("form_id"),
-        F.col("form.name").alias("form_name"),
+    return questions.join(uses, "block").selectExpr(
+        "form.id AS form_id",
+        "form.name AS form_name",
         "block_name",
         "is_repeat",
-        F.col("id").alias("question"),
-        F.col("name").alias("question_name"),
+        "id AS question",
+        "name AS question_name",
         "answer_type",
     )
 

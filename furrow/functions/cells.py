@@ -88,7 +88,7 @@ def is_blank(name: str) -> Column:
     return F.expr(f"coalesce({trimmed_sql(name)}, '') = ''")
 
 
-def label(name: str) -> Column:
+def group_label(name: str) -> Column:
     """The cell as a grouping label: trimmed, lower-cased, and ``(unknown)`` if blank."""
     return F.coalesce(F.lower(non_blank(name)), F.lit(UNKNOWN))
 

@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import label, number
+from furrow.functions.cells import group_label, number
 from furrow.models.features import held_out, traits, with_features
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
@@ -27,7 +27,7 @@ def predict_area_units(plots: DataFrame) -> DataFrame:
     current = current_rows(
         plots,
         *map(log, ["general_area", "sowing_quantity", "harvest_amount"]),
-        label("general_area_unit").alias("unit"),
+        group_label("general_area_unit").alias("unit"),
         traits("general_crop", "sowing_quantity_unit", "harvest_amount_unit"),
     )
     rows = checkpoint(

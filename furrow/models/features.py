@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import label, non_blank, number
+from furrow.functions.cells import group_label, non_blank, number
 from furrow.session import checkpoint
 
 MAX_TRAITS = 120
@@ -22,7 +22,7 @@ def held_out() -> Column:
 
 def traits(*cells: str, multiple: Sequence[str] = ()) -> Column:
     """A row's categorical answers as ``column=value``. ``multiple`` cells give one per choice."""
-    single = F.array(*(F.concat(F.lit(f"{cell}="), label(cell)) for cell in cells))
+    single = F.array(*(F.concat(F.lit(f"{cell}="), group_label(cell)) for cell in cells))
     several = (
         F.split(F.regexp_replace(F.lower(non_blank(cell)), "(^| +)", f"$1{cell}="), " +")
         for cell in multiple

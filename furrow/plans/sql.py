@@ -38,6 +38,18 @@ SELECT event, question, raw_value, raw_number * coalesce(factor, 1) AS fixed_val
 FROM judged WHERE family = 'numeric' AND error_text = ''
 """
 
+# Engines spell a double differently, so a converted value is stated as a number beside the text.
+COMBINED_ANSWERS = f"""
+WITH {judged_answers()}
+SELECT event, raw_value, a.question,
+       if(factor IS NULL, coalesce(o.id::VARCHAR, raw_value), NULL) AS fixed_value,
+       raw_units, coalesce(units, '') AS fixed_units, 1 AS validated,
+       raw_number * factor AS converted
+FROM judged a LEFT JOIN frm_options o
+  ON o.question = if(family = 'options', a.question, NULL) AND o.name = raw_value
+WHERE outcome = 'kept'
+"""
+
 DATES_BY_BOTH_EPOCHS = f"""
 WITH {answers()}
 SELECT file_name, row_no, question, event, raw_value, {serial("raw_number")} AS default_time,

@@ -12,7 +12,7 @@ from furrow.functions.serials import DEFAULT_EPOCH, SPREADSHEET_EPOCH, serial_to
 from furrow.operators import answers as steps
 from furrow.plans.survey import Survey, combine_responses
 from furrow.plans.translate import translate_sheets
-from furrow.schema import EXPORT_ORDER, RESPONSE_TABLES
+from furrow.schema import ANSWERS_TABLE, EXPORT_ORDER, RESPONSE_TABLES
 from furrow.session import scratch_folder
 from furrow.sources.staging import NEW
 from furrow.sources.tables import saved
@@ -43,6 +43,13 @@ def responses_numeric(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def combined_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid answers of all families as one text table: units converted, choices as ids."""
+    data = Dataset(spark, folder)
+    survey = Survey(data.sheets, data.questions(), data.rules, data.table("frm_options"))
+    return survey.staged(ANSWERS_TABLE)
+
+
 def responses_date_spreadsheet_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """Each date answer as it is loaded, next to the time that the spreadsheet showed."""
     data = Dataset(spark, folder)

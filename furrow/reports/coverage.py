@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import clean_document, label, month_start, trimmed
+from furrow.functions.cells import clean_document, group_label, month_start, trimmed
 from furrow.operators.joins import lookup
 from furrow.sources.database import Database
 
@@ -53,7 +53,7 @@ def farms_reached(visits: DataFrame, database: Database) -> DataFrame:
 def farmer_summaries(visits: DataFrame) -> DataFrame:
     """Per country and month: the visit rows and a small mergeable sketch of their farmers."""
     dated = visits.select(
-        label("farmer_country").alias("country_name"),
+        group_label("farmer_country").alias("country_name"),
         month_start("submitted_at").alias("month_start"),
         clean_document("farmer_doc").alias("document"),
     ).where("month_start IS NOT NULL AND document IS NOT NULL")

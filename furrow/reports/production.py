@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import UNKNOWN, clean_document, label, positive, trimmed
+from furrow.functions.cells import UNKNOWN, clean_document, group_label, positive, trimmed
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import lookup
 from furrow.operators.units import standard_value
@@ -79,12 +79,12 @@ def event_table(
 
 def regional_yields(visits: DataFrame, plots: DataFrame, rules: RuleBook) -> DataFrame:
     """Area, production and yield per crop by state, by country and overall."""
-    crop = label("general_crop").alias("crop")
+    crop = group_label("general_crop").alias("crop")
     events = current_rows(plots, "parent_key", crop, area_m2(plots, rules), harvest_kg(plots, rules))
     places = current_rows(
         visits,
-        label("farmer_country").alias("country_name"),
-        label("farmer_state").alias("state_name"),
+        group_label("farmer_country").alias("country_name"),
+        group_label("farmer_state").alias("state_name"),
     )
     harvests = _with_visit(events.dropna(subset=["area_m2", "harvest_kg"]), places)
     levels = ["crop", "country_name", "state_name"]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -49,13 +51,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if named and urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+        elif in_use is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="furrow-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="furrow-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from furrow.operators.dedup import dedup_keep_last
 from furrow.operators.joins import lookup, union_all
 from furrow.session import no_rows
-from furrow.sources.files import Version, Versions
+from furrow.sources.files import Version, Versions, check_label
 
 _APPEND, _REPLACE, _EMPTY = "append", "replace", "empty"
 
@@ -94,6 +94,7 @@ class Table:
         return self._origin is not None and all(v.tag.startswith(_APPEND) for v in live)
 
     def _labelled(self, label: str) -> Version | None:
+        check_label(label)
         newest = next(self._versions.published(f"{{{_EMPTY},{_APPEND}-{label}}}"), None)
         return newest if newest and newest.tag != _EMPTY else None
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.functions.cells import clean_document, column, is_blank, label, trimmed
+from furrow.functions.cells import clean_document, column, group_label, is_blank, trimmed
 from furrow.schema import EXPORT_ORDER
 from furrow.session import checkpoint
 from furrow.sources.tables import KeyedTable, Table
@@ -111,7 +111,7 @@ class DailyIntake(StreamingJob):
         day = F.col("submitted_at").cast("date")
         counts = (
             visits.where("submitted_at IS NOT NULL")
-            .groupBy(day.alias("visit_day"), label("farmer_country").alias("country_name"))
+            .groupBy(day.alias("visit_day"), group_label("farmer_country").alias("country_name"))
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(clean_document("farmer_doc").isNull()).alias("n_bad_document"),

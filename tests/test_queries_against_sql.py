@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.audits import queries as audits
 from furrow.audits import sql as audits_sql
@@ -51,3 +52,13 @@ STATED = {
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables.folder), tables, STATED[query])
+
+
+def test_combined_answers_match_their_sql(spark, tables):
+    answers = survey_queries.combined_answers(spark, tables.folder).withColumns(
+        {
+            "fixed_value": F.expr("if(fixed_units = '', fixed_value, NULL)"),
+            "converted": F.expr("double(if(fixed_units = '', NULL, fixed_value))"),
+        }
+    )
+    assert_matches_sql(answers, tables, plans_sql.COMBINED_ANSWERS)
