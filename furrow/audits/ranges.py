@@ -101,7 +101,8 @@ def clipped_ranges(values: DataFrame, deviations: float = 3.0) -> DataFrame:
                 row = (question, n_values[question], n, low, high, math.exp(mean), n_passes)
                 finished.append(row)
             else:
-                intervals[question] = [max(low_log, mean - reach), min(high_log, mean + reach), mean]
+                limits = max(low_log, mean - reach), min(high_log, mean + reach)
+                intervals[question] = [*limits, mean]
         if not intervals:
             return local_rows(values.sparkSession, finished, _RANGES_SCHEMA)
         n_passes += 1

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import column, literal
+from furrow.operators.conforming import missing_parent
 from furrow.operators.dedup import dedup_keep_first
 from furrow.operators.joins import lookup, union_all
 from furrow.operators.references import check_dependency, parent_keys
-from furrow.plans.load import Load, missing_parent
+from furrow.plans.load import Load
 from furrow.rules import Rule, RuleBook
 from furrow.session import checkpoint, concurrently
 from furrow.sources.csv_files import split_records

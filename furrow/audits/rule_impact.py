@@ -52,7 +52,8 @@ def _hits(rules: RuleBook, table: str, fields: Fields) -> dict[int, str]:
     """For each rule that runs on a role with these fields: whether it changes or fails a row."""
     hits = {}
     for rule, after in rule_steps(fields, rules.transformations(table)):
-        hits[rule.rule_no] = f"NOT {after[rule.field_name]} <=> {fields.get(rule.field_name, 'NULL')}"
+        before = fields.get(rule.field_name, "NULL")
+        hits[rule.rule_no] = f"NOT {after[rule.field_name]} <=> {before}"
         fields = after
     for rule in rules.validations(table):
         if rule.field_name in fields:

@@ -65,7 +65,8 @@ WITH seasons AS (
           FROM {current("plot_sheet")})),
 applications AS (
     SELECT parent_key AS event, ({serial("applied")})::DATE AS day
-    FROM (SELECT parent_key, {number("fertilizer_applied")} AS applied FROM {current("fert_sheet")}))
+    FROM (SELECT parent_key, {number("fertilizer_applied")} AS applied
+          FROM {current("fert_sheet")}))
 SELECT event, sown, harvested, (harvested - sown)::INT AS season_days, count(day) AS n_dated,
        count(*) FILTER (day < sown) AS n_before_sowing,
        count(*) FILTER (day > harvested) AS n_after_harvest

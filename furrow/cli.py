@@ -210,5 +210,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=dataset_queries(), metavar="name")
     query.add_argument("--dataset", required=True)
-    query.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    query.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
     return parser

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from furrow.schema import APPLICATIONS, FAMILY_OF_TYPE, PLOTS
 from furrow.session import collect_metadata
@@ -61,8 +60,9 @@ def database_catalog(database: Database) -> DataFrame:
     blocks, questions = database.read("frm_blocks"), database.read("frm_questions")
     if "forms" not in blocks.columns:
         forms = database.read("frm_forms").selectExpr("id AS form", "array((id, name)) AS forms")
-        uses = database.read("frm_blocks_forms").selectExpr("block AS id", "form").join(forms, "form")
-        blocks = blocks.selectExpr("id", "name", "int(`repeat`) AS is_repeat").join(uses, "id")
+        uses = database.read("frm_blocks_forms").selectExpr("block AS id", "form")
+        blocks = blocks.selectExpr("id", "name", "int(`repeat`) AS is_repeat")
+        blocks = blocks.join(uses, "id").join(forms, "form")
     return form_catalog(blocks, questions.withColumnRenamed("type", "answer_type"))
 
 

@@ -45,4 +45,5 @@ def ends_inside_quotes(name: str, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of the physical line in column ``name``."""
     line = quoted(name)
     text = f"""('"' || {line})""" if starts_inside else line
-    return F.expr(f"""if(contains({line}, '"'), {text} RLIKE {literal(_OPEN_AT_END)}, {starts_inside})""")
+    still_open = f"{text} RLIKE {literal(_OPEN_AT_END)}"
+    return F.expr(f"""if(contains({line}, '"'), {still_open}, {starts_inside})""")

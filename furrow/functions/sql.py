@@ -42,8 +42,8 @@ def clean_document(cell: str) -> str:
 
 
 def current(sheet: str) -> str:
-    return f"""(SELECT * FROM {sheet}
-        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY file_name DESC, row_no DESC) = 1)"""
+    return f"""(SELECT * FROM {sheet} QUALIFY row_number() OVER (
+        PARTITION BY row_key ORDER BY file_name DESC, row_no DESC) = 1)"""
 
 
 def positive_standard_value(cell: str, question: str) -> str:

@@ -79,7 +79,8 @@ def comparable_farmers(visits: DataFrame) -> DataFrame:
 
 def comparable_people(people: DataFrame, towns: DataFrame) -> DataFrame:
     """The stored people likewise. One who was loaded several times counts once."""
-    located = lookup(people, towns.selectExpr("id AS municipality", "name AS town"), ["municipality"])
+    towns = towns.selectExpr("id AS municipality", "name AS town")
+    located = lookup(people, towns, ["municipality"])
     named = located.withColumn("full_name", F.concat_ws(" ", "name", "last_name"))
     fields = _comparable("full_name", "phone", "town", F.col("birth_year"))
     rows = named.select("id", clean_document("document").alias("document"), *fields)

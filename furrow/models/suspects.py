@@ -88,11 +88,11 @@ def _visit_measures(visits: DataFrame) -> DataFrame:
     )
     technician, in_time = ["tech_doc"], ["submitted_at", "row_key"]
     known = F.when(F.col("tech_doc").isNotNull(), F.struct("submitted_at", "farm", "at"))
-    rows = with_previous(in_chunks(current, technician, in_time), "last", known, technician, in_time)
-    return rows.withColumns(
+    rows = in_chunks(current, technician, in_time)
+    seconds = F.timestamp_diff("SECOND", "last.submitted_at", "submitted_at")
+    return with_previous(rows, "last", known, technician, in_time).withColumns(
         {
-            "minutes_since_previous": F.timestamp_diff("SECOND", "last.submitted_at", "submitted_at")
-            / 60,
+            "minutes_since_previous": seconds / 60,
             "km_from_previous": metres_between(F.col("at"), F.col("last.at")) / 1000,
             "other_farm": F.col("farm") != F.col("last.farm"),
         }
@@ -127,7 +127,11 @@ def _plot_measures(plots: DataFrame, applications: DataFrame) -> DataFrame:
     amounts = (
         current_rows(applications, "parent_key", number("fertilizer_amount").alias("amount"))
         .groupBy(F.col("parent_key").alias("row_key"))
-        .agg(F.count("amount").alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"))
+        .agg(
+            F.count("amount").alias("n"),
+            F.min("amount").alias("low"),
+            F.max("amount").alias("high"),
+        )
     )
     return (
         lookup(current, copied, ["pattern"])

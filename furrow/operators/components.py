@@ -48,6 +48,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has a single link, to a root that has none of its own."""
-    ends = links.selectExpr("inline(array((node AS end, 1 AS is_node), (root AS end, 0 AS is_node)))")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_node").alias("is_node"))
-    return degrees.where("is_node = 1 AND links > 1").isEmpty()
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (end, is_node)")
+    misplaced = F.bool_or("is_node") & (F.count("*") > 1)
+    return ends.groupBy("end").agg(misplaced.alias("misplaced")).where("misplaced").isEmpty()

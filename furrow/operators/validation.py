@@ -33,10 +33,11 @@ def accumulate_errors(rows: DataFrame, rules: Iterable[Rule], names: Sequence[st
 
     Rules on other fields than ``names`` are skipped.
     """
+    texts = {name: f"string({quoted(name)})" for name in names}
     messages = (
-        f"if({fails(rule, f'string({quoted(rule.field_name)})')}, {literal(rule.message + ', ')}, '')"
+        f"if({fails(rule, texts[rule.field_name])}, {literal(rule.message + ', ')}, '')"
         for rule in rules
-        if rule.field_name in names
+        if rule.field_name in texts
     )
     return rows.selectExpr("*", f"concat({', '.join(messages)}) AS error_text")
 

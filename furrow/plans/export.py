@@ -30,7 +30,8 @@ def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFra
     latest = next(Versions(spark, output).published())
     records = parse_records(read_records(spark, [latest.path]), schema.names, keep_empty_text=True)
     typed = [column(field.name).cast(field.dataType).alias(field.name) for field in schema]
-    numbered = number_rows(records.select("path", "line_no", *typed), "record_no", ["path", "line_no"])
+    place = ["path", "line_no"]
+    numbered = number_rows(records.select(*place, *typed), "record_no", place)
     return numbered.select("record_no", *map(column, schema.names))
 
 

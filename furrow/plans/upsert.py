@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from furrow.functions.casts import wall_clock
 from furrow.functions.cells import column
+from furrow.operators.conforming import MALFORMED
 from furrow.operators.dedup import dedup_keep_last
 from furrow.operators.joins import lookup
 from furrow.operators.ordering import number_rows
-from furrow.plans.load import MALFORMED
 from furrow.session import checkpoint
 from furrow.sources.database import ParquetDatabase
 from furrow.sources.staging import NEW, STAGED_ORDER, UPDATES, Staging

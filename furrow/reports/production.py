@@ -52,8 +52,7 @@ def event_table(
     visits: DataFrame, plots: DataFrame, applications: DataFrame, rules: RuleBook
 ) -> DataFrame:
     """One row per production event, with its farmer, crop, area, harvest and fertilizer."""
-    crop = trimmed("general_crop").alias("crop")
-    events = current_rows(plots, "parent_key", crop, area_m2(plots, rules), harvest_kg(plots, rules))
+    events = _harvests(plots, rules, crop=trimmed("general_crop"))
     farmers = current_rows(
         visits,
         clean_document("farmer_doc").alias("farmer_doc"),
@@ -79,8 +78,7 @@ def event_table(
 
 def regional_yields(visits: DataFrame, plots: DataFrame, rules: RuleBook) -> DataFrame:
     """Area, production and yield per crop by state, by country and overall."""
-    crop = group_label("general_crop").alias("crop")
-    events = current_rows(plots, "parent_key", crop, area_m2(plots, rules), harvest_kg(plots, rules))
+    events = _harvests(plots, rules, crop=group_label("general_crop"))
     places = current_rows(
         visits,
         group_label("farmer_country").alias("country_name"),
@@ -89,7 +87,8 @@ def regional_yields(visits: DataFrame, plots: DataFrame, rules: RuleBook) -> Dat
     harvests = _with_visit(events.dropna(subset=["area_m2", "harvest_kg"]), places)
     levels = ["crop", "country_name", "state_name"]
     hectares, tonnes = F.sum("area_m2") / HECTARE_M2, F.sum("harvest_kg") / TONNE_KG
-    grain = F.lit(["state", "country", "all"])[F.grouping("country_name") + F.grouping("state_name")]
+    rolled_up = F.grouping("country_name") + F.grouping("state_name")
+    grain = F.lit(["state", "country", "all"])[rolled_up]
     return (
         harvests.fillna(UNKNOWN, levels)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -103,5 +102,10 @@ def regional_yields(visits: DataFrame, plots: DataFrame, rules: RuleBook) -> Dat
     )
 
 
+def _harvests(plots: DataFrame, rules: RuleBook, crop: Column) -> DataFrame:
+    measures = area_m2(plots, rules), harvest_kg(plots, rules)
+    return current_rows(plots, "parent_key", crop.alias("crop"), *measures)
+
+
 def _with_visit(plots: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup(plots, visits.withColumnRenamed("row_key", "parent_key"), ["parent_key"])

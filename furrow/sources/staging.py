@@ -22,6 +22,7 @@ from furrow.sources.files import Folder, Versions
 
 NEW, UPDATES, LOGS = "new", "updates", "logs"
 STAGED_ORDER = ("file_name", "line_no")
+RECORD_COLUMNS = (*STAGED_ORDER, "header", "malformed", "record_line")
 LINES_SCHEMA = (
     "file_name string, line_no bigint, folder string, table_name string,"
     " header_line string, record_line string"
@@ -105,7 +106,8 @@ class ParquetRun(StagingRun):
 
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
         staged = {path.rpartition("/")[2] for path in self._folder.matching(f"{folder}/*")}
-        return {table: self._schema(f"{folder}/{table}").names for table in tables if table in staged}
+        found = (table for table in tables if table in staged)
+        return {table: self._schema(f"{folder}/{table}").names for table in found}
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
         if not any(self._folder.matching(f"{folder}/{table}")):

@@ -155,7 +155,7 @@ class KeyedTable:
         if columns:
             rows = rows.select(*self._keys, *columns, "_deleted", "_merge")
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", nulls_equal=True)
+            rows = lookup(rows, matching.distinct(), matching.columns, "semi", nulls_equal=True)
         return self._resolved(rows).drop("_deleted", "_merge")
 
     def merge(self, rows: DataFrame, label: str, deleted: DataFrame | None = None) -> None:

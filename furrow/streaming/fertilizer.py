@@ -12,7 +12,7 @@ from furrow.operators.dedup import dedup_keep_last
 from furrow.reports.production import applied_kg
 from furrow.rules import RuleBook
 from furrow.schema import EXPORT_ORDER
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 from furrow.sources.tables import KeyedTable
 from furrow.streaming.job import StreamingJob
 
@@ -48,24 +48,11 @@ class FertilizerTotals(StreamingJob):
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = checkpoint(dedup_keep_last(batch, ["row_key"], EXPORT_ORDER))
         stored = self._applications.read(matching=arrived.select("row_key"))
-        changes = checkpoint(
-            arrived.join(stored.selectExpr("row_key", "struct(*) AS old"), "row_key", "left").where(
-                "old IS NULL OR (file_name, row_no) > (old.file_name, old.row_no)"
-            )
-        )
-        added = changes.selectExpr("event", "applied_kg", "1L AS sign")
-        withdrawn = changes.selectExpr("old.event", "old.applied_kg", "-1L AS sign")
-        steps = (
-            added.union(withdrawn)
-            .where("event IS NOT NULL")
-            .withColumn("magnitude", F.expr("coalesce(12 * floor((log10(applied_kg) + 5) / 12), 0)"))
-            .selectExpr(
-                *_TOTAL_KEYS,
-                "sign AS n_applications",
-                "if(applied_kg IS NULL, 0, sign) AS n_weighed",
-                "CAST(try_divide(sign * applied_kg, pow(10, magnitude)) AS decimal(38, 20)) AS weight",
-            )
+        versions = arrived.join(stored.selectExpr("row_key", "struct(*) AS old"), "row_key", "left")
+        changes = measured(
+            versions.where("old IS NULL OR (file_name, row_no) > (old.file_name, old.row_no)")
         )
+        steps = _contributions(changes, 1).union(_contributions(changes.select("old.*"), -1))
         totals = (
             steps.unionByName(self._totals.read(matching=steps.select("event")))
             .groupBy(*_TOTAL_KEYS)
@@ -77,6 +64,7 @@ class FertilizerTotals(StreamingJob):
 
     def read(self) -> DataFrame:
         """One row per event that a current row names."""
+        kilograms = F.expr("if(n_weighed > 0, weight * pow(10, magnitude), NULL)")
         return (
             self._totals.read()
             .where("n_applications > 0")
@@ -84,6 +72,22 @@ class FertilizerTotals(StreamingJob):
             .agg(
                 F.sum("n_applications").alias("n_applications"),
                 F.sum("n_weighed").alias("n_weighed"),
-                F.expr("sum(if(n_weighed > 0, weight * pow(10, magnitude), NULL)) AS fertilizer_kg"),
+                F.sum(kilograms).alias("fertilizer_kg"),
             )
         )
+
+
+def _contributions(applications: DataFrame, sign: int) -> DataFrame:
+    """What each application adds to its event's totals, or takes from them."""
+    magnitude = F.expr("coalesce(12 * floor((log10(applied_kg) + 5) / 12), 0)")
+    weight = f"try_divide({sign} * applied_kg, pow(10, magnitude))"
+    return (
+        applications.where("event IS NOT NULL")
+        .withColumn("magnitude", magnitude)
+        .selectExpr(
+            *_TOTAL_KEYS,
+            f"{sign}L AS n_applications",
+            f"if(applied_kg IS NULL, 0, {sign}L) AS n_weighed",
+            f"CAST({weight} AS decimal(38, 20)) AS weight",
+        )
+    )

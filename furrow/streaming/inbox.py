@@ -51,9 +51,9 @@ class WorkbookInbox(StreamingJob):
         logged = self.files.read().selectExpr("file_name AS path")
         empty = empty_files(self.spark.read.format("binaryFile").load(self._inbox))
         workbooks = Workbooks(batch.unionByName(empty.join(logged, "path", "left_anti")))
-        files = workbooks.file_names().join(workbooks.quarantined(self._layout), "file_name", "left")
+        quarantined = workbooks.quarantined(self._layout)
         writes = {self.sheets[name]: rows for name, rows in workbooks.sheets(self._layout).items()}
-        writes[self.files] = files
+        writes[self.files] = workbooks.file_names().join(quarantined, "file_name", "left")
         concurrently(self.spark, lambda table: table.append(writes[table], label), writes)
 
     def read(self) -> DataFrame:

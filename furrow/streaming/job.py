@@ -1,17 +1,20 @@
 """What the streaming jobs have in common.
 
 Exports arrive months late and none may be dropped, so no job uses a watermark. What has to be
-remembered for ever is kept in tables, where it can outgrow the executors' memory. Every write is
+remembered for ever is kept on disk, where it can outgrow the executors' memory. Every write is
 labelled with its batch, so a batch that Spark replays after a failure takes effect only once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from furrow.session import session_settings
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress under ``folder``.
@@ -33,11 +36,18 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result so far, from the written tables."""
 
-    def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
-        return (
+    def _start(
+        self,
+        stream: DataFrame,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """``settings`` apply to this query only, which copies the session's as it starts."""
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**self._trigger)
             .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
-            .start()
         )
+        with session_settings(stream.sparkSession, settings or {}):
+            return writer.start()

@@ -77,4 +77,4 @@ def _plots(rows: DataFrame) -> DataFrame:
 
 
 def _visits(rows: DataFrame) -> DataFrame:
-    return rows.where("visit_row IS NOT NULL").select(*_LINK, "visit_row", "farmer_doc", "farm_code")
+    return rows.where("visit_row IS NOT NULL").drop("plot_row", "event")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions.cells import clean_document
 from furrow.operators.joins import lookup
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 from furrow.sources.tables import KeyedTable, Table
 from furrow.streaming.job import StreamingJob
 
@@ -34,7 +34,7 @@ class FieldTrips(StreamingJob):
 
     @cached_property
     def _trips(self) -> KeyedTable:
-        schema = "tech_doc string, started_at timestamp_ntz, ended_at timestamp_ntz, n_visits bigint"
+        schema = "tech_doc string, started_at timestamp_ntz, ended_at timestamp_ntz, n_visits long"
         return KeyedTable(self.spark, f"{self.folder}/trips", schema, _TRIP)
 
     def start(self, visits: DataFrame) -> StreamingQuery:
@@ -46,7 +46,7 @@ class FieldTrips(StreamingJob):
         arrived = checkpoint(batch)
         reach = F.explode(F.sequence(_slot("started_at") - 1, _slot("ended_at") + 1))
         stored = self._trips.read(matching=arrived.select("tech_doc")).withColumn("slot", reach)
-        touched = checkpoint(
+        touched = measured(
             lookup(stored, arrived.select(*_SLOT).distinct(), _SLOT, "left_semi")
             .drop("slot")
             .distinct()
@@ -67,7 +67,8 @@ class FieldTrips(StreamingJob):
 def group_trips(visits: DataFrame) -> DataFrame:
     """The trips of slotted visits. Only slots are sorted, and a technician has eight a day."""
     in_time = Window.partitionBy("tech_doc").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_time) + F.expr(f"INTERVAL {GAP_HOURS} HOURS")
+    gap = F.expr(f"INTERVAL {GAP_HOURS} HOURS")
+    continues = F.col("first") <= F.lag("last").over(in_time) + gap
     slots = (
         visits.groupBy(*_SLOT)
         .agg(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last"))

@@ -14,6 +14,16 @@ from furrow.session import checkpoint
 from furrow.sources.tables import KeyedTable, Table
 from furrow.streaming.job import StreamingJob
 
+# State that grows with the rows belongs on the executors' disks rather than in their memory.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A row per day and country needs few state partitions, and each one is saved after every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 class FarmerContacts(StreamingJob):
     """Keeps each farmer's latest name, phone and town, in whatever order the visits arrive."""
@@ -35,7 +45,8 @@ class FarmerContacts(StreamingJob):
         return self._start(visits)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        reason = F.when(F.isnull("document"), "no document").when(is_blank("farmer_name"), "no name")
+        reason = F.when(F.isnull("document"), "no document")
+        reason = reason.when(is_blank("farmer_name"), "no name")
         rows = batch.withColumn("document", clean_document("farmer_doc"))
         rows = checkpoint(rows.withColumn("reason", reason))
         self.quarantine.append(rows.where("reason IS NOT NULL"), label)
@@ -84,7 +95,7 @@ class DistinctSubmissions(StreamingJob):
             }
         )
         versions = marked.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"])
-        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER))
+        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER), settings=_LARGE_STATE)
 
     def process(self, batch: DataFrame, label: str) -> None:
         # The state store only moves on if the batch is computed, even where the write is skipped.
@@ -104,7 +115,8 @@ class DailyIntake(StreamingJob):
             "visit_day date, country_name string,"
             " n_rows bigint, n_bad_document bigint, n_no_name bigint"
         )
-        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["visit_day", "country_name"])
+        keys = ["visit_day", "country_name"]
+        return KeyedTable(self.spark, f"{self.folder}/counts", schema, keys)
 
     def start(self, visits: DataFrame) -> StreamingQuery:
         """The counts live in Spark's state store, which passes on those that a batch changes."""
@@ -118,7 +130,7 @@ class DailyIntake(StreamingJob):
                 F.count_if(is_blank("farmer_name")).alias("n_no_name"),
             )
         )
-        return self._start(counts, output_mode="update")
+        return self._start(counts, output_mode="update", settings=_SMALL_STATE)
 
     def process(self, batch: DataFrame, label: str) -> None:
         # The state store only moves on if the batch is computed, even where the write is skipped.

@@ -5,11 +5,10 @@
 """
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
-from furrow.session import build_session
+from furrow.session import build_session, session_settings
 from tests.support.awkward import write_awkward_dataset
 from tests.support.tables import Tables
 
@@ -57,31 +56,12 @@ def tables(request, data_root):
     return Tables(f"{data_root}/{request.param}")
 
 
-@pytest.fixture(scope="session")
-def configured(spark):
-    """Changes session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return change
-
-
 @pytest.fixture
-def many_partitions(configured):
+def many_partitions(spark):
     """Makes a few rows behave like many: no broadcasts, and no merging of small partitions."""
-    with configured(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    ):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
         yield

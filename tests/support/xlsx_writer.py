@@ -43,8 +43,9 @@ def workbook(sheets):
             archive.writestr(part, f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
             tabs += f'<sheet name={quoteattr(tab)} sheetId="{i + 1}" r:id="r{i}"/>'
             links += f'<Relationship Id="r{i}" Type="{LINKS}/worksheet" Target="/{part}"/>'
+        book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
         parts = {
-            "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>',
             "xl/strings.xml": f'<sst xmlns="{MAIN}">{"".join(shared)}</sst>',
         }

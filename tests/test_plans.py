@@ -12,7 +12,7 @@ from furrow.operators.joins import lookup
 from furrow.plans.entities import Entity
 from furrow.plans.survey import Survey
 from furrow.schema import FAMILIES
-from furrow.session import MAX_METADATA_ROWS, collect_metadata, shared_folder
+from furrow.session import MAX_METADATA_ROWS, collect_metadata, session_settings, shared_folder
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,10 +58,10 @@ def test_copies_of_a_row_are_reduced_before_the_shuffle(data, plan):
     assert text.index("partial_max_by") < text.index("hashpartitioning")
 
 
-def test_a_hot_key_is_split_even_against_an_aggregate(spark, configured, plan):
+def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan):
     rows = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    with configured(SKEW_AT_TEST_SIZE):
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
         plain, split = rows.join(sizes, "key", "left"), lookup(rows, sizes, ["key"])
         assert len(plain.collect()) == len(split.collect()) == 60_000
     assert "skew=true" not in plan(plain)

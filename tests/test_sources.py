@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from furrow.plans.export import export_csv, read_export
-from furrow.session import local_rows
+from furrow.session import local_rows, session_settings
 from furrow.sources.csv_files import read_records
 from furrow.sources.staging import NEW, UPDATES, CsvRun, StagingArea
 from furrow.sources.tables import KeyedTable, Table
@@ -55,12 +55,12 @@ def test_keyed_table_follows_upserts_and_deletes_through_folding(spark, tmp_path
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_is_split_across_tasks_even_inside_quotes(spark, tmp_path, configured, line_end):
+def test_a_file_is_split_across_tasks_even_inside_quotes(spark, tmp_path, line_end):
     rng = random.Random(5)
     fields = ["x", "", '"a\nb"', '"\n\n,""\n"', '"' + "long\r\n" * 60 + '"', 'stray"quote', '"\n"']
     records = [",".join(rng.choices(fields, k=rng.choice([1, 2, 2]))) for _ in range(120)]
     (tmp_path / "a b+%.csv").write_bytes(line_end.join(["p,q", *records, ""]).encode())
-    with configured({"spark.sql.files.maxPartitionBytes": "200"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
         read = read_records(spark, [str(tmp_path)])
     expected = [("a b+%.csv", n, "p,q", record) for n, record in enumerate(records, start=2)]
