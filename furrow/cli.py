@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -43,6 +44,8 @@ _QUERY_MODULES = (
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("furrow").setLevel(logging.INFO)
     try:
         options.run(options)
     except (RuleError, StagingError) as error:
@@ -105,6 +108,7 @@ def _load(options: argparse.Namespace) -> None:
         run_time=options.run_time,
         order=options.tables,
         ids_in_staged_order=not options.any_id_order,
+        strict=options.strict,
     ).run()
     print(f"written: {', '.join(report.written) or 'nothing'}")
     if report.already_loaded:
@@ -189,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--load-id", required=True, help="repeat it to resume an interrupted load")
     load.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     load.add_argument("--any-id-order", action="store_true", help="save a sort per table")
+    load.add_argument("--strict", action="store_true", help="stop at an ambiguous reference")
 
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -41,3 +41,10 @@ def resolve_foreign_keys(
         parents = parent_keys(database, rule).toDF(parent_id_column(rule), rule.field_name)
         records = lookup(as_text(records, [rule.field_name]), parents, [rule.field_name])
     return records
+
+
+def ambiguous_references(records: DataFrame, rule: Rule, database: Database) -> DataFrame:
+    """The ``natural_key`` values that ``records`` refer to and that several parents hold."""
+    repeated = parent_keys(database, rule).groupBy("natural_key").count().where("count > 1")
+    named = as_text(records.selectExpr(f"{quoted(rule.field_name)} AS natural_key")).distinct()
+    return named.join(repeated, "natural_key", "left_semi")

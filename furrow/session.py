@@ -92,7 +92,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a table whose size Spark knows.
+    """Like :func:`checkpoint`, but as a Parquet table, whose size Spark knows.
 
     If it turns out small, Spark broadcasts it without first shuffling the other side of a join.
     """

@@ -51,9 +51,17 @@ def awkward(data_root, tmp_path_factory):
 @pytest.fixture(scope="session", params=DATASETS)
 def tables(request, data_root):
     """Each dataset in turn."""
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward")
-    return Tables(f"{data_root}/{request.param}")
+    return _named(request, data_root, request.param)
+
+
+@pytest.fixture(scope="session")
+def last_tables(request, data_root):
+    """Only the last dataset, for variants of a long job that another test runs on all of them."""
+    return _named(request, data_root, DATASETS[-1])
+
+
+def _named(request, data_root, name):
+    return request.getfixturevalue(name) if name == "awkward" else Tables(f"{data_root}/{name}")
 
 
 @pytest.fixture

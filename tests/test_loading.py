@@ -97,6 +97,12 @@ def test_a_load_that_failed_midway_is_finished_by_running_it_again(load, monkeyp
     assert load.rejects().count() == 4
 
 
+def test_a_strict_load_stops_at_an_ambiguous_reference(load):
+    with pytest.raises(StagingError, match="'Ann', which owners repeats"):
+        replace(load, strict=True).run()
+    assert load.database.read("pets").isEmpty()
+
+
 def test_ids_restart_after_a_reset(load):
     load.run()
     reset_tables(load.database, load.order)
