@@ -57,8 +57,8 @@ def trimmed_sql(name: str) -> str:
 def quickly_trimmed_sql(name: str) -> str:
     """The same, but sparing the cells that start and end in visible ASCII, as most do.
 
-    It is several times as fast and as long. Use it after an unpivot: many copies of it side by
-    side would make a generated method too long for the JVM to compile.
+    It runs several times faster but compiles to more code. Use it after an unpivot: many copies
+    side by side would make a generated method too long for the JVM to compile.
     """
     cell = quoted(name)
     last_byte = f"substr(binary({cell}), -1)"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.cells import literal, quoted
 from furrow.functions.csv_text import record_fields
+from furrow.operators.joins import union_all
 from furrow.session import collect_metadata, no_rows, scratch_folder
 from furrow.sources.csv_files import parse_records, read_records, split_records, write_csv
 from furrow.sources.files import Folder, Versions
@@ -89,8 +91,16 @@ class StagingRun(Staging):
     def write(self, folder: str, table: str, rows: DataFrame) -> None:
         """Write a table once. Reading its files in name order gives the order of ``rows``."""
 
+    def log_malformed(self, merged: Staging, table: str) -> None:
+        """Keep a table's records that could not be read while ``merged`` went into this run."""
+        records = union_all(merged.records(folder, table, []) for folder in (NEW, UPDATES))
+        malformed = records.where("malformed").select(*STAGED_ORDER, "record_line")
+        self.write(LOGS, f"{table}_malformed", malformed)
+
 
 class ParquetRun(StagingRun):
+    """Keeps column types, so loading it needs no parsing."""
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._schemas: dict[str, StructType] = {}
@@ -149,7 +159,20 @@ class CsvRun(StagingRun):
         paths = self._paths(folders, tables)
         if not paths:
             return StagedLines(no_rows(self.spark, LINES_SCHEMA))
-        return StagedLines(self._located(read_records(self.spark, paths), folders))
+        depth = urlparse(paths[0]).path.count("/") - 2
+        run_folder = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
+        return StagedLines(
+            read_records(self.spark, paths)
+            .withColumn("file_name", F.regexp_replace("path", run_folder, ""))
+            .select(
+                "file_name",
+                "line_no",
+                F.substring_index("file_name", "/", 1).alias("folder"),
+                F.regexp_extract("file_name", r"/(.+?)(/|\.csv\z)", 1).alias("table_name"),
+                "header_line",
+                "record_line",
+            )
+        )
 
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
         """Also sets the records aside by table, so that the files are read only this once."""
@@ -160,25 +183,14 @@ class CsvRun(StagingRun):
         return lines.fields(folder, tables)
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
-        lines = self._scans.get((folder, table)) or self.scan([folder], [table])
-        return lines.records(folder, table, fields)
+        if (folder, table) not in self._scans:
+            self._scans[folder, table] = self.scan([folder], [table])
+        return self._scans[folder, table].records(folder, table, fields)
 
     def _paths(self, folders: Sequence[str], tables: Sequence[str]) -> list[str]:
         names = ",".join(f"{table},{table}.csv" for table in tables)
         return list(self._folder.matching(f"{{{','.join(folders)}}}/{{{names}}}"))
 
-    @staticmethod
-    def _located(records: DataFrame, folders: Sequence[str]) -> DataFrame:
-        place = rf"/(({'|'.join(folders)})/([^/]+?)(?:/[^/]+)?\.csv)\z"
-        return records.select(
-            F.regexp_extract("path", place, 1).alias("file_name"),
-            "line_no",
-            F.regexp_extract("path", place, 2).alias("folder"),
-            F.regexp_extract("path", place, 3).alias("table_name"),
-            "header_line",
-            "record_line",
-        )
-
 
 _RUN_TYPES = {"parquet": ParquetRun, "csv": CsvRun}
 

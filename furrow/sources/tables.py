@@ -61,6 +61,15 @@ class Table:
             parts.append(self._origin)
         return union_all(parts) if parts else no_rows(self._spark, _parsed(ddl))
 
+    def parts(self) -> list[Version]:
+        """The versions that make up the table, newest first."""
+        live = []
+        for version in self._versions.published():
+            live.append(version)
+            if not version.tag.startswith(_APPEND):
+                break
+        return live
+
     def has(self, label: str) -> bool:
         """Whether an append with this label has completed since the table was last emptied."""
         return self._labelled(label) is not None
@@ -83,7 +92,7 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        with self._versions.draft(_EMPTY, self.schema.toDDL()):
+        with self._versions.draft(_EMPTY, self.read().schema.toDDL()):
             pass
 
     def _write(self, rows: DataFrame, tag: str) -> None:
@@ -101,15 +110,6 @@ class Table:
     def _ddl(self, newest: Version | None) -> str | None:
         return self._versions.note(newest) if newest else self._schema
 
-    def parts(self) -> list[Version]:
-        """The versions that make up the table, newest first."""
-        live = []
-        for version in self._versions.published():
-            live.append(version)
-            if not version.tag.startswith(_APPEND):
-                break
-        return live
-
 
 def _with_rows(versions: Sequence[Version]) -> list[str]:
     return [version.path for version in versions if version.tag != _EMPTY]

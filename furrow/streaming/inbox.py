@@ -50,10 +50,10 @@ class WorkbookInbox(StreamingJob):
     def process(self, batch: DataFrame, label: str) -> None:
         logged = self.files.read().selectExpr("file_name AS path")
         empty = empty_files(self.spark.read.format("binaryFile").load(self._inbox))
-        workbooks = Workbooks(batch.unionByName(empty.join(logged, "path", "left_anti")))
-        quarantined = workbooks.quarantined(self._layout)
-        writes = {self.sheets[name]: rows for name, rows in workbooks.sheets(self._layout).items()}
-        writes[self.files] = workbooks.file_names().join(quarantined, "file_name", "left")
+        arrived = batch.unionByName(empty.join(logged, "path", "left_anti"))
+        workbooks = Workbooks(arrived, self._layout)
+        writes = {self.sheets[name]: rows for name, rows in workbooks.sheets().items()}
+        writes[self.files] = workbooks.file_names().join(workbooks.quarantined, "file_name", "left")
         concurrently(self.spark, lambda table: table.append(writes[table], label), writes)
 
     def read(self) -> DataFrame:

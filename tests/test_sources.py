@@ -68,10 +68,11 @@ def test_a_file_is_split_across_tasks_even_inside_quotes(spark, tmp_path, line_e
 
 
 def test_hand_made_staging_with_an_unclosed_quote(spark, tmp_path):
-    (tmp_path / "new" / "pets").mkdir(parents=True)
-    (tmp_path / "new" / "pets.csv").write_text('name,age\nRex,007\n"Tom,3\nMia,4\n')
-    (tmp_path / "new" / "pets" / "more.csv").write_text('\N{ZERO WIDTH NO-BREAK SPACE}"age"\n\nNA')
-    staging = StagingArea(spark, str(tmp_path)).current()
+    area = tmp_path / "new"
+    (area / "new" / "pets").mkdir(parents=True)
+    (area / "new" / "pets.csv").write_text('name,age\nRex,007\n"Tom,3\nMia,4\n')
+    (area / "new" / "pets" / "more.csv").write_text('\N{ZERO WIDTH NO-BREAK SPACE}"age"\n\nNA')
+    staging = StagingArea(spark, str(area)).current()
     assert staging.fields(NEW, ["pets", "vets"]) == {"pets": ["age", "name"]}
     records = staging.records(NEW, "pets", ["name", "age"])
     assert_same_rows(
