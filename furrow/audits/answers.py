@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.form import Question
@@ -74,15 +74,14 @@ def suggest_options(
     misses = lookup(values, choices, ["question"]).where(
         "array_contains(all.name, raw_value) IS NOT TRUE"
     )
-    measured = F.transform(
-        "all",
-        lambda option: F.struct(
-            F.levenshtein(F.lower("raw_value"), F.lower(option.getField("name"))).alias("distance"),
-            option["id"].alias("option_id"),
-            option["name"].alias("option_name"),
-        ),
-    )
-    nearest = F.array_min(F.filter(measured, lambda option: option["distance"] <= max_edits))
+
+    def compared(option: Column) -> Column:
+        name = option["name"].alias("option_name")
+        distance = F.levenshtein(F.lower("raw_value"), F.lower(name), threshold=max_edits)
+        return F.struct(distance.alias("distance"), option["id"].alias("option_id"), name)
+
+    # Beyond the threshold the distance is -1.
+    nearest = F.array_min(F.filter(F.transform("all", compared), lambda o: o["distance"] >= 0))
     return misses.withColumn("nearest", nearest).select(
         "question",
         "raw_value",

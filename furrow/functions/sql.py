@@ -74,7 +74,7 @@ def answers(plots: str | None = "plot_sheet", applications: str | None = "fert_s
                     WHEN answer_type IN ('unique', 'multiple') THEN 'options'
                     WHEN answer_type = 'bool' THEN 'bool' ELSE 'text' END AS family,
                b.name || '_' || u.argument AS unit_heading
-        FROM frm_questions q JOIN frm_blocks b ON q.block = b.id AND len(b.forms) > 0
+        FROM frm_questions q JOIN frm_blocks b ON q.block = b.id AND list_count(b.forms) > 0
         LEFT JOIN rule_sheets u
           ON u.table_name = 'survey' AND u.rule_type = 'unit' AND u.field_name = q.name),
     factors AS (

@@ -44,6 +44,9 @@ def join_repeat_sheets(chain: Mapping[str, DataFrame]) -> DataFrame:
 
     A row pairs with every row of the same file whose ``row_key`` it names, and stays with nulls
     above it if there is none. Columns are addressed as ``<sheet>.<column>``.
+
+    The upper sheets are joined first, so the deepest and largest is shuffled at most once. A
+    parent with very many children is split across tasks as in :func:`lookup`.
     """
     flat, parent = None, None
     for name, sheet in chain.items():

@@ -14,6 +14,7 @@ from furrow.session import checkpoint
 from furrow.sources.tables import KeyedTable, Table
 from furrow.streaming.job import StreamingJob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that grows with the rows belongs on the executors' disks rather than in their memory.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,7 +23,7 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # A row per day and country needs few state partitions, and each one is saved after every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+_SMALL_STATE = {_PARTITIONS: "8"}
 
 
 class FarmerContacts(StreamingJob):
@@ -81,11 +82,12 @@ class DistinctSubmissions(StreamingJob):
     def _versions(self) -> Table:
         return Table(self.spark, f"{self.folder}/versions")
 
-    def start(self, sheet: DataFrame) -> StreamingQuery:
+    def start(self, sheet: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
         """Spark's state store remembers a digest of each version instead of the row itself.
 
         Streaming deduplication sends all copies of a key to one task. So copies are first thinned
-        out in ``SPREAD`` separate places, which leaves at most that many to meet.
+        out in ``SPREAD`` separate places, which leaves at most that many to meet. The first start
+        fixes ``state_partitions`` for good; it defaults to the session's shuffle partitions.
         """
         cells = (column(name).cast("string") for name in sheet.columns if name not in EXPORT_ORDER)
         marked = sheet.withColumns(
@@ -95,7 +97,8 @@ class DistinctSubmissions(StreamingJob):
             }
         )
         versions = marked.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"])
-        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER), settings=_LARGE_STATE)
+        settings = _LARGE_STATE | ({_PARTITIONS: str(state_partitions)} if state_partitions else {})
+        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER), settings=settings)
 
     def process(self, batch: DataFrame, label: str) -> None:
         # The state store only moves on if the batch is computed, even where the write is skipped.

@@ -1,7 +1,6 @@
 """A small dataset full of hard cases. Every name, document and phone in it is made up."""
 
 import random
-import shutil
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -68,6 +67,27 @@ CELLS = {
     **dict.fromkeys(["sowing_date", "harvest_date", "harvest_start", "fertilizer_applied"], SERIALS),
 }
 
+_FORM = {"id": 1, "name": None}
+# Added to the form: a repeated block, unusable blocks, and questions that share a column.
+FORM_EXTRAS = {
+    "rule_sheets": [],
+    "frm_blocks": [
+        (901, "soil", 0, [_FORM, None, _FORM]),
+        (902, "soil", 0, [None]),
+        (903, "soil", None, [_FORM]),
+        (904, None, 1, [_FORM]),
+        (905, "soil", 1, [_FORM]),
+    ],
+    "frm_questions": [
+        *((block + 50, block, "ph", "int") for block in range(901, 906)),
+        (960, 901, "texture", "multiple"),
+        (961, 901, "texture", "unique"),
+        (962, 901, None, "double"),
+        (963, None, "ph", "double"),
+    ],
+    "frm_options": [(990, 960, "loam"), (991, 960, "?"), (992, 960, "?"), (993, 960, None)],
+}
+
 EVENTS = [f"e{n}" for n in range(10)]
 STAGED_FIELDS = {
     "con_countries": {"name": ["Isle", "Far", None]},
@@ -109,16 +129,17 @@ STAGED_FIELDS = {
 
 
 def write_awkward_dataset(folder, forms_from, seed=7):
-    """Write all tables of a dataset. Only the rules and the form are taken from ``forms_from``."""
+    """Write all tables of a dataset. Its rules and most of its form come from ``forms_from``."""
     rng = random.Random(seed)
-    for name in ("rule_sheets", "frm_blocks", "frm_questions", "frm_options"):
-        shutil.copyfile(f"{forms_from}/{name}.parquet", folder / f"{name}.parquet")
     made = {
         **_sheets(rng),
         **_database(rng),
         "staged_lines": list(_staged_lines(rng)),
         "workbooks": _workbooks(rng),
     }
+    for name, extras in FORM_EXTRAS.items():
+        table = pq.read_table(f"{forms_from}/{name}.parquet")
+        made[name] = table.to_pylist() + [dict(zip(table.column_names, row)) for row in extras]
     for name, rows in made.items():
         rng.shuffle(rows)
         schema = pq.read_schema(f"{forms_from}/{name}.parquet")

@@ -159,11 +159,13 @@ def winners(rows, latest=False):
 
 def responses(tables, sheets):
     """``(family, fields)`` of every response, as text."""
-    blocks = {block["id"]: block for block in tables["frm_blocks"] if block["forms"]}
+    blocks = {block["id"]: block for block in tables["frm_blocks"] if any(block["forms"] or ())}
+    rows_of_block = {0: sheets["plot_sheet"], 1: sheets["fert_sheet"]}
     for question in tables["frm_questions"]:
         if block := blocks.get(question["block"]):
-            for row in sheets["fert_sheet" if block["is_repeat"] else "plot_sheet"]:
-                yield from _responses_to(tables, block, question, row)
+            for row in rows_of_block.get(block["is_repeat"], ()):
+                if f"{block['name']}_{question['name']}" in row:
+                    yield from _responses_to(tables, block, question, row)
 
 
 def _responses_to(tables, block, question, row):

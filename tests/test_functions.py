@@ -1,4 +1,7 @@
-"""Column expressions, on hand-worked cases and against Python's own behaviour."""
+"""Column expressions, on hand-worked cases and against Python's own behaviour.
+
+The documents and the broken records here are made up.
+"""
 
 import csv
 import io

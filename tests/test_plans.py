@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.dataset import Dataset
 from furrow.operators.dedup import current_rows
-from furrow.operators.joins import lookup
+from furrow.operators.joins import join_repeat_sheets, lookup
 from furrow.plans.entities import Entity
 from furrow.plans.survey import Survey
 from furrow.schema import FAMILIES
@@ -68,6 +68,16 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan):
     assert "skew=true" in plan(split)
 
 
+def test_a_parent_with_a_third_of_all_children_is_split(spark, plan):
+    rows = spark.range(60_000, numPartitions=12).selectExpr(
+        "'f' AS file_name", "string(id) AS row_key", "string(if(id % 3 = 0, 0, id)) AS parent_key"
+    )
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
+        flat = join_repeat_sheets({"top": rows, "middle": rows, "bottom": rows})
+        assert len(flat.collect()) == 60_000
+    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan(flat))) == 2
+
+
 def test_only_small_tables_are_fetched(spark):
     with pytest.raises(ValueError, match="at most"):
         collect_metadata(spark.range(MAX_METADATA_ROWS + 1), "rules")

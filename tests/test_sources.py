@@ -1,4 +1,4 @@
-"""Tables, CSV files and workbooks."""
+"""Tables, CSV files and workbooks. The damaged files here are made up for the tests."""
 
 import random
 
