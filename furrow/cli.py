@@ -29,6 +29,7 @@ from furrow.sources.database import Database, ParquetDatabase, reset_tables
 from furrow.sources.jdbc import JdbcDatabase
 from furrow.sources.rule_workbooks import Configuration, read_rule_workbooks
 from furrow.sources.staging import StagingArea
+from furrow.streaming.inbox import WorkbookInbox
 
 _QUERY_MODULES = (
     entity_queries,
@@ -98,12 +99,12 @@ def _translate(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Append the staging area's new records to the database."""
-    database = _database(options)
+    database, logs = _database(options), f"{options.staging.rstrip('/')}/load_logs"
     report = Load(
         StagingArea(database.spark, options.staging).current(),
         _configuration(options).rules,
         database,
-        logs=f"{options.staging}/load_logs",
+        logs,
         load_id=options.load_id,
         run_time=options.run_time,
         order=options.tables,
@@ -113,7 +114,7 @@ def _load(options: argparse.Namespace) -> None:
     print(f"written: {', '.join(report.written) or 'nothing'}")
     if report.already_loaded:
         print(f"already loaded as {options.load_id}: {', '.join(report.already_loaded)}")
-    print(f"rejects are in {options.staging}/load_logs/{options.load_id}")
+    print(f"rejects are in {logs}/{options.load_id}")
 
 
 def _import(options: argparse.Namespace) -> None:
@@ -133,6 +134,13 @@ def _catalog(options: argparse.Namespace) -> None:
     print(f"written to {export.export_csv(catalog, ['form_id', 'question'], options.output)}")
 
 
+def _watch(options: argparse.Namespace) -> None:
+    """Append the sheets of each workbook that arrives in a folder to raw tables, once."""
+    job = WorkbookInbox(build_session(), options.output, options.inputs, interval=options.every)
+    job.start().awaitTermination()
+    job.read().groupBy("status").count().show()
+
+
 def _queries(options: argparse.Namespace) -> None:
     """List the audits, reports, models and trial runs."""
     for name, function in sorted(dataset_queries().items()):
@@ -211,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, translate, rules, database, tables, load)
     command(_reset, database, tables)
     command(_catalog, database).add_argument("--output", required=True)
+    watch = command(_watch)
+    watch.add_argument("--inputs", required=True, help="the folder that workbooks arrive in")
+    watch.add_argument("--output", required=True, help="the folder of the raw tables")
+    watch.add_argument("--every", help="such as '5 minutes'; else it ends when it has caught up")
     command(_queries)
     query = command(_query)
     query.add_argument("name", choices=dataset_queries(), metavar="name")

@@ -53,7 +53,11 @@ class Staging(ABC):
 
 
 class StagedLines(Staging):
-    """CSV records that are held in a DataFrame with the columns of :data:`LINES_SCHEMA`."""
+    """CSV records that are held in a DataFrame with the columns of :data:`LINES_SCHEMA`.
+
+    A table's records are picked by a filter that reaches the scan. Store the lines partitioned or
+    sorted by table, and each table reads only its own.
+    """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines

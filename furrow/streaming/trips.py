@@ -54,10 +54,13 @@ class FieldTrips(StreamingJob):
         their_slots = touched.select(
             "tech_doc", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))).alias("slot")
         )
-        their_visits = lookup(self._visits.read(), their_slots, _SLOT, "left_semi")
+        # Visits are stored by slot, so the scan skips the history outside these bounds.
+        bounds = their_slots.agg(F.min("slot"), F.max("slot")).first()
+        period = self._visits.read().where(F.col("slot").between(*bounds))
+        their_visits = lookup(period, their_slots, _SLOT, "left_semi")
         trips = checkpoint(group_trips(arrived.unionByName(their_visits)))
         self._trips.merge(trips, label, deleted=touched.join(trips, _TRIP, "left_anti"))
-        self._visits.append(arrived, label)
+        self._visits.append(arrived.sortWithinPartitions("slot"), label)
 
     def read(self) -> DataFrame:
         """Every trip, with its number of distinct visits."""

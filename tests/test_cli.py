@@ -124,6 +124,11 @@ def test_workbooks_through_csv_into_a_database_made_from_a_dataset(spark, tmp_pa
     assert list((tmp_path / "catalog").glob("*/*.csv"))
 
 
+def test_watching_ends_once_it_has_caught_up(tmp_path, arguments, capsys):
+    assert main(["watch", "--inputs", f"{tmp_path}/inputs", "--output", f"{tmp_path}/raw"]) == 0
+    assert "quarantined" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, awkward, capsys):
     assert main(["queries"]) == 0
     assert "nearby_farm_pairs" in capsys.readouterr().out
