@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import lookup
-from furrow.session import checkpoint
+from furrow.session import measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpoint(directed.where("node != root").distinct())
+    # A checkpoint would keep Spark's size estimate, which each pass raises to the fourth power.
+    # After a dozen passes, planning would stall on the digits of that number.
+    links = measured(directed.where("node != root").distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = measured(_small_star(_large_star(links)))
     return links
 
 

@@ -88,6 +88,14 @@ def test_phones_chain_but_a_placeholder_links_nobody(spark):
     assert_same_rows(clusters, [("100000", 6), ("500000", 5)])
 
 
+def test_a_chain_of_any_length_is_one_household(spark):
+    contacts = spark.range(200_000).selectExpr(
+        "string(1000000 + (id + 1) div 2 * 7919 % 100003) AS document",
+        "string(3000000000 + id div 2) AS phone",
+    )
+    assert rows_of(phone_clusters(contacts).drop("document").distinct()) == [("1000000", 100_001)]
+
+
 def test_a_crowded_spot_is_sliced_without_losing_or_repeating_a_pair(spark, many_partitions):
     farms = spark.range(60).selectExpr(
         "id", "'code' AS ext_id", "id AS farmer", "id * 1e-4 AS latitude", "1D AS longitude"
