@@ -22,6 +22,7 @@ from furrow.operators.joins import lookup
 from furrow.session import measured
 
 _PADDING = " \t\r\v\f"
+_CONTENT = ("extension", "fingerprint")
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
@@ -45,13 +46,10 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200
         .groupBy("key")
         .agg(F.collect_set("position").alias("anchors"))
     )
-    extended = (
-        hashed.join(anchors, "key")
-        .select("key", F.inline(runs.around(F.col("anchors"))))
-        .withColumn("place", F.struct(F.isnull("key.doc_id").alias("no_id"), "key", "first_line"))
-    )
-    earliest = extended.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
-    later = lookup(extended, earliest.where("n > 1"), ["content"], "inner").where("place > earliest")
+    extended = measured(hashed.join(anchors, "key").select("key", F.inline(runs.around(F.col("anchors")))))
+    place = F.expr("struct(key.doc_id IS NULL AS no_id, key.doc_id, key.content, first_line)")
+    earliest = extended.groupBy(*_CONTENT).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    later = lookup(extended, earliest.where("n > 1"), _CONTENT, "inner").where(place > F.col("earliest"))
     covered = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
     cuts = later.groupBy("key").agg(F.sort_array(F.array_distinct(covered)).alias("removed"))
     return _without_lines(docs, measured(cuts))
@@ -79,8 +77,10 @@ class _Runs:
         """Each run of up to ``min_lines`` lines that counts and starts within reach of an anchor."""
 
         def described(start: Column, width: Column) -> Column:
+            run = _run(start, width)
             return F.struct(
-                F.transform(_run(start, width), lambda line: line.dropFields("number")).alias("content"),
+                F.xxhash64(run.hash, run.chars).alias("extension"),
+                F.array_min(run.hash).alias("fingerprint"),
                 _line(start).number.alias("first_line"),
                 _line(start + width - 1).number.alias("last_line"),
             )
@@ -126,5 +126,6 @@ def _without_lines(docs: DataFrame, cuts: DataFrame) -> DataFrame:
         .withField("text", F.coalesce(F.array_join(F.expr(rest), "\n"), "document.text"))
         .withField("removed_lines", F.coalesce("removed", F.array()))
     )
-    cut = packed.join(cuts, "key", "left").withColumn("parts", parts)
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    cut = packed.join(cuts.hint("shuffle_hash"), "key", "left").withColumn("parts", parts)
     return cut.select(cleaned.alias("document")).select("document.*")
