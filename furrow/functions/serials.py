@@ -14,7 +14,7 @@ SPREADSHEET_EPOCH = date(1899, 12, 30)
 
 _FIRST_DAY = date(1000, 1, 1)
 _LAST_DAY = date(9999, 12, 31)
-_MICROSECONDS_PER_DAY = 86_400e6
+_SECONDS_PER_DAY = 86_400
 
 
 def is_serial(days: Column, epoch: date = DEFAULT_EPOCH) -> Column:
@@ -29,6 +29,8 @@ def serial_to_timestamp(days: Column, epoch: date = DEFAULT_EPOCH) -> Column:
 
     The time is rounded to the microsecond and then cut to the second. No time zone is involved.
     """
-    seconds = F.floor(F.rint(days * _MICROSECONDS_PER_DAY) / 1e6)
+    # A double can't hold a century in microseconds finely enough, so only the fraction is scaled.
+    microseconds = F.rint(days % 1 * (_SECONDS_PER_DAY * 1e6))
+    seconds = days.try_cast("int").cast("long") * _SECONDS_PER_DAY + F.floor(microseconds / 1e6)
     start = F.expr(f"TIMESTAMP_NTZ '{epoch.isoformat()} 00:00:00'")
     return F.when(is_serial(days, epoch), F.timestamp_add("SECOND", seconds, start))

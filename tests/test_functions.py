@@ -95,8 +95,13 @@ def test_serials(spark):
     assert_cases(spark, as_shown, {43466.75: datetime(2019, 1, 1, 18)}, "double")
 
 
-def test_every_minute_of_a_day_converts_as_in_python(spark):
-    serials = [round(44995 + minute / 1440, digits) for minute in range(1440) for digits in (6, 12)]
+def test_every_second_of_a_day_converts_as_in_python(spark):
+    serials = [
+        round(day + second / 86_400, digits)
+        for day in (45_000, -45_000)
+        for second in range(86_400)
+        for digits in range(6, 13)
+    ]
     expected = [(datetime(1900, 1, 1) + timedelta(days)).replace(microsecond=0) for days in serials]
     assert evaluate(spark, serial_to_timestamp(F.col("cell")), serials, "double") == expected
 
