@@ -7,18 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import group_label, number
-from furrow.models.features import held_out, traits, with_features
+from furrow.models.features import held_out, trait, with_effects, with_features
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
 
 UNITS = ["ha", "m2", "acre"]
+_HECTARES = [1.0, 0.0001, 0.4047]
+# The cell that holds a weight's unit, and the logarithm of that weight per unit of area.
+_RATES = {"sowing_quantity_unit": "sowing_rate", "harvest_amount_unit": "harvest_rate"}
 
 
 def predict_area_units(plots: DataFrame) -> DataFrame:
     """``stated_unit`` and ``inferred_unit`` of every current plot with a positive area.
 
     A decision tree learns from the size of the number, which sets square metres apart, and from
-    the seed and harvest per unit of area, which are smaller per acre than per hectare.
+    the seed and harvest per unit of area against what is usual for the crop, since both are smaller
+    per acre than per hectare.
     """
 
     def log(cell: str) -> Column:
@@ -28,14 +32,14 @@ def predict_area_units(plots: DataFrame) -> DataFrame:
         plots,
         *map(log, ["general_area", "sowing_quantity", "harvest_amount"]),
         group_label("general_area_unit").alias("unit"),
-        traits("general_crop", "sowing_quantity_unit", "harvest_amount_unit"),
+        *(trait("general_crop", unit) for unit in _RATES),
     )
     rows = checkpoint(
         current.where("general_area IS NOT NULL").select(
             "row_key",
             held_out(),
             F.when(F.col("unit").isin(UNITS), F.col("unit")).alias("stated_unit"),
-            "traits",
+            *_RATES,
             "general_area",
             F.expr("sowing_quantity - general_area AS sowing_rate"),
             F.expr("harvest_amount - general_area AS harvest_rate"),
@@ -46,8 +50,11 @@ def predict_area_units(plots: DataFrame) -> DataFrame:
     if rows.where(trains).isEmpty():
         return rows.selectExpr(*reported, "string(NULL) AS inferred_unit")
 
-    rows = with_features(rows, trains, ["general_area", "sowing_rate", "harvest_rate"])
-    unit_no = F.array_position(F.lit(UNITS), F.col("stated_unit")) - 1
+    unit_no = F.array_position(F.lit(UNITS), F.col("stated_unit")).cast("int") - 1
+    per_hectare = {f"{rate}_ha": F.col(rate) - F.ln(F.get(F.lit(_HECTARES), unit_no)) for rate in _RATES.values()}
+    rows = with_effects(rows.withColumns(per_hectare), trains, dict(zip(_RATES, per_hectare)), smoothing=0.1)
+    unusual = {rate: F.col(rate) - F.col(unit) for unit, rate in _RATES.items()}
+    rows = with_features(rows.withColumns(unusual), trains, ["general_area", *unusual])
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(UNITS)}}
     rows = rows.select("*", unit_no.cast("double").alias("label", metadata=classes))
     tree = DecisionTreeClassifier(maxDepth=5, maxBins=64, minInstancesPerNode=5, seed=1)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import group_label, non_blank, number
+from furrow.operators.joins import lookup
 from furrow.session import checkpoint
 
-MAX_TRAITS = 120
-_MIN_TRAIT_ROWS = 5
+# A target further from the mean than so many standard deviations counts as that far.
+_WILDEST = 4
 
 
 def held_out() -> Column:
@@ -20,15 +21,40 @@ def held_out() -> Column:
     return (F.sha2("row_key", 256) < "4").alias("held_out")
 
 
-def traits(*cells: str, multiple: Sequence[str] = ()) -> Column:
-    """A row's categorical answers as ``column=value``. ``multiple`` cells give one per choice."""
-    single = F.array(*(F.concat(F.lit(f"{cell}="), group_label(cell)) for cell in cells))
-    several = (
-        F.split(F.regexp_replace(F.lower(non_blank(cell)), "(^| +)", f"$1{cell}="), " +")
-        for cell in multiple
+def trait(*cells: str) -> Column:
+    """The answers in ``cells`` together as one category, in an array named after the last cell."""
+    return F.array(F.concat_ws("|", *map(group_label, cells))).alias(cells[-1])
+
+
+def choices(cell: str) -> Column:
+    """The choices of a multi-select answer as a trait with a category for each."""
+    return F.coalesce(F.array_distinct(F.split(F.lower(non_blank(cell)), " +")), F.array()).alias(cell)
+
+
+def with_effects(rows: DataFrame, trains: str, targets: Mapping[str, str], smoothing: float = 1) -> DataFrame:
+    """Replace each trait in ``targets`` by how far its categories lift the target column's mean.
+
+    The means are over the rows that meet the condition ``trains``. Each category also gets
+    ``smoothing`` imaginary average rows, which tempers rare ones; an unseen one has no effect. The
+    effects are a table that is joined back, so every category counts, however many there are.
+    """
+    spreads = rows.where(trains).agg(*(F.struct(F.avg(t), F.stddev_pop(t)) for t in targets.values())).first()
+    entries = []
+    for (name, target), (mean, deviation) in zip(targets.items(), spreads):
+        limit = _WILDEST * (deviation or 0.0)
+        lift = f"least(greatest({target} - {mean or 0.0}D, {-limit}D), {limit}D)"
+        known = f"if(({trains}) AND {target} IS NOT NULL, {lift}, NULL)"
+        entries.append(f"transform({name}, c -> named_struct('trait', '{name}', 'category', c, 'lift', {known}))")
+    shown = rows.selectExpr("row_key", f"inline(concat({', '.join(entries)}))")
+    effect = (F.sum("lift") / (F.count("lift") + smoothing)).alias("effect")
+    effects = shown.groupBy("trait", "category").agg(effect)
+    # Rounding keeps the noise of a sum from being scaled up into a feature.
+    per_row = (
+        lookup(shown.drop("lift"), effects, ["trait", "category"])
+        .groupBy("row_key")
+        .agg(*(F.expr(f"rint(sum(if(trait = '{name}', effect, NULL)) * 1e9) / 1e9 AS {name}") for name in targets))
     )
-    every = F.concat(single, *(F.coalesce(choices, F.array()) for choices in several))
-    return F.array_distinct(every).alias("traits")
+    return checkpoint(rows.drop(*targets).join(per_row, "row_key", "left").fillna(0.0, list(targets)))
 
 
 def soil_acidity() -> Column:
@@ -38,32 +64,20 @@ def soil_acidity() -> Column:
 
 
 def with_features(rows: DataFrame, trains: str, measures: Sequence[str]) -> DataFrame:
-    """Replace ``traits`` and ``measures`` by the vector ``features``, which is finite in any row.
+    """Replace ``measures`` by the vector ``features``, which is finite in any row.
 
-    Only the rows that meet the condition ``trains`` decide its layout and scale. Each of their
-    most frequent traits gives a flag. Each measure gives a flag for being absent, and its value
-    clipped to the 2nd and 98th percentile, because cells have slipped digits. The result is
-    checkpointed, since training reads it many times.
+    Only the rows that meet the condition ``trains`` decide its scale. Each measure gives a flag for
+    being absent, and its value clipped to the 1st and 99th percentile, because cells have slipped
+    digits. The result is checkpointed, since training reads it many times.
     """
     training = rows.where(trains)
-    frequent = (
-        training.select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .where(F.col("count") >= _MIN_TRAIT_ROWS)
-        .orderBy(F.desc("count"), "trait")
-        .take(MAX_TRAITS)
-    )
-    flags = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in frequent] or [""], inputCol="traits", outputCol="flags"
-    )
     scaled = []
-    percentiles = (F.percentile_approx(name, [0.02, 0.5, 0.98], 1000) for name in measures)
+    percentiles = (F.percentile_approx(name, [0.01, 0.5, 0.99], 1000) for name in measures)
     for name, bounds in zip(measures, training.agg(*percentiles).first()):
         low, median, high = bounds or (0.0, 0.0, 0.0)
         clipped = f"least(greatest(coalesce({name}, {median}D), {low}D), {high}D)"
         scaled += [f"({clipped} - {median}D) / {high - low or 1.0}D", f"double({name} IS NULL)"]
     names = [f"scaled_{position}" for position in range(len(scaled))]
-    parts = flags.transform(rows.withColumns(dict(zip(names, map(F.expr, scaled)))))
-    assembled = VectorAssembler(inputCols=["flags", *names], outputCol="features").transform(parts)
-    return checkpoint(assembled.drop("traits", "flags", *measures, *names))
+    parts = rows.withColumns(dict(zip(names, map(F.expr, scaled))))
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(parts)
+    return checkpoint(assembled.drop(*measures, *names))

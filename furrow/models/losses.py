@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import trimmed
-from furrow.models.features import held_out, soil_acidity, traits, with_features
+from furrow.models.features import choices, held_out, soil_acidity, trait, with_effects, with_features
 from furrow.operators.dedup import current_rows
 from furrow.session import checkpoint
 
+_SINGLE_CHOICES = ("general_crop", "general_irrigated", "sowing_method", "soil_texture")
+_TRAITS = (*_SINGLE_CHOICES, "harvest_pests")
+
 
 def predict_losses(plots: DataFrame) -> DataFrame:
     """``reported_loss`` and ``loss_risk`` of every current plot.
@@ -24,10 +27,8 @@ def predict_losses(plots: DataFrame) -> DataFrame:
             plots,
             F.when(answer == "1", 1).when(answer == "0", 0).alias("reported_loss"),
             soil_acidity(),
-            traits(
-                *["general_crop", "general_irrigated", "sowing_method", "soil_texture"],
-                multiple=["harvest_pests"],
-            ),
+            *map(trait, _SINGLE_CHOICES),
+            choices("harvest_pests"),
         ).select("*", held_out(), F.expr("ph * ph AS ph_squared"))
     )
     reported = ["row_key", "held_out", "reported_loss"]
@@ -36,7 +37,8 @@ def predict_losses(plots: DataFrame) -> DataFrame:
     if share in (None, 0.0, 1.0):
         return rows.select(*reported, F.lit(share).cast("double").alias("loss_risk"))
 
-    rows = with_features(rows, trains, ["ph", "ph_squared"])
+    rows = with_effects(rows, trains, dict.fromkeys(_TRAITS, "reported_loss"), smoothing=20)
+    rows = with_features(rows, trains, [*_TRAITS, "ph", "ph_squared"])
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="reported_loss",

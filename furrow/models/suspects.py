@@ -30,16 +30,7 @@ SIGNS = {
 }
 
 _PLOT_NUMBERS = ("general_area", "sowing_quantity", "harvest_amount")
-_PLOT_ANSWERS = (
-    *_PLOT_NUMBERS,
-    "general_crop",
-    "general_irrigated",
-    "sowing_date",
-    "sowing_method",
-    "soil_ph",
-    "soil_texture",
-    "harvest_date",
-)
+_NO_ANSWERS = ("row_key", "parent_key", "file_name", "row_no", "plot_name")
 
 
 def score_interviews(visits: DataFrame, plots: DataFrame, applications: DataFrame) -> DataFrame:
@@ -49,11 +40,9 @@ def score_interviews(visits: DataFrame, plots: DataFrame, applications: DataFram
     common in a survey, perhaps because of a faulty device, hardly counts, and none needs a weight
     set by hand. A high score is a reason for a back check, not proof.
     """
-    measures = (
-        _visit_measures(visits)
-        .join(_plot_measures(plots, applications), "row_key", "left")
-        .withColumn("km_to_farthest_plot", _farthest_plot_km())
-    )
+    of_visits = checkpoint(_visit_measures(visits))
+    farms = of_visits.selectExpr("row_key AS parent_key", "at AS farm_at")
+    measures = of_visits.join(_plot_measures(plots, applications, farms), "row_key", "left")
     shown = (F.when(F.expr(condition), sign) for sign, condition in SIGNS.items())
     flagged = checkpoint(
         measures.select(
@@ -99,22 +88,25 @@ def _visit_measures(visits: DataFrame) -> DataFrame:
     )
 
 
-def _plot_measures(plots: DataFrame, applications: DataFrame) -> DataFrame:
+def _plot_measures(plots: DataFrame, applications: DataFrame, farms: DataFrame) -> DataFrame:
     """What the plots of each visit, and their fertilizer applications, have in common."""
+    answers = [name for name in plots.columns if name not in _NO_ANSWERS and not name.endswith("_unit")]
     current = checkpoint(
         current_rows(
             plots.withColumns(degrees_of_cell("general_location")),
             "parent_key",
-            each_non_blank(_PLOT_ANSWERS).alias("answers"),
+            each_non_blank(answers).alias("answers"),
+            # The device fills in the location, so it differs even between copied plots.
+            each_non_blank([name for name in answers if name != "general_location"]).alias("typed"),
             F.array(*map(number, _PLOT_NUMBERS)).alias("numbers"),
             number("sowing_date").alias("sown"),
             number("harvest_date").alias("harvested"),
             position(F.col("latitude"), F.col("longitude")).alias("at"),
         ).selectExpr(
-            "* EXCEPT (answers, numbers)",
+            "* EXCEPT (answers, typed, numbers)",
             "array_compact(numbers) AS numbers",
             "1 - size(array_compact(answers)) / size(answers) AS blank_share",
-            "xxhash64(to_json(answers)) AS pattern",
+            "xxhash64(to_json(typed)) AS pattern",
         )
     )
     # Plots with few numbers agree by chance, so only the others can count as copies.
@@ -134,7 +126,7 @@ def _plot_measures(plots: DataFrame, applications: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(current, copied, ["pattern"])
+        lookup(lookup(current, copied, ["pattern"]), farms, ["parent_key"])
         .join(amounts, "row_key", "left")
         .groupBy(F.col("parent_key").alias("row_key"))
         .agg(
@@ -147,14 +139,6 @@ def _plot_measures(plots: DataFrame, applications: DataFrame) -> DataFrame:
             F.sum("n").alias("n_amounts"),
             F.min("low").alias("least_amount"),
             F.max("high").alias("greatest_amount"),
-            F.array(
-                *(pick("at", f"at.{axis}") for axis in "xyz" for pick in (F.min_by, F.max_by))
-            ).alias("outermost_plots"),
+            F.max(metres_between(F.col("at"), F.col("farm_at")) / 1000).alias("km_to_farthest_plot"),
         )
     )
-
-
-def _farthest_plot_km() -> Column:
-    """Measured to the outermost plot in each direction, so that plots need not be gathered."""
-    distances = F.transform("outermost_plots", lambda plot: metres_between(F.col("at"), plot))
-    return F.array_max(distances) / 1000

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import finite
-from furrow.models.features import held_out, soil_acidity, traits, with_features
+from furrow.models.features import choices, held_out, soil_acidity, trait, with_effects, with_features
 from furrow.operators.dedup import current_rows
 from furrow.reports.production import area_m2, fertilizer_totals, harvest_kg, per_hectare, sown_kg
 from furrow.rules import RuleBook
 from furrow.session import checkpoint
 
+_SINGLE_CHOICES = ("general_crop", "general_irrigated", "sowing_method", "soil_texture", "harvest_loss")
+_TRAITS = (*_SINGLE_CHOICES, "harvest_pests")
 _MEASURES = ("ph", "ph_stress", "log_area", "log_sowing_rate", "log_fertilizer_rate")
 _BEST_PH = 6.5
 _REFITS = 2
@@ -32,10 +34,8 @@ def predict_yields(plots: DataFrame, applications: DataFrame, rules: RuleBook) -
         harvest_kg(plots, rules),
         sown_kg(plots, rules),
         soil_acidity(),
-        traits(
-            *["general_crop", "general_irrigated", "sowing_method", "soil_texture", "harvest_loss"],
-            multiple=["harvest_pests"],
-        ),
+        *map(trait, _SINGLE_CHOICES),
+        choices("harvest_pests"),
     )
     rows = checkpoint(
         current.join(fertilizer_totals(applications, rules), "row_key", "left").select(
@@ -43,7 +43,7 @@ def predict_yields(plots: DataFrame, applications: DataFrame, rules: RuleBook) -
             held_out(),
             per_hectare("harvest_kg").alias("actual_kg_ha"),
             finite(F.ln(per_hectare("harvest_kg"))).alias("label"),
-            "traits",
+            *_TRAITS,
             "ph",
             F.pow(F.col("ph") - _BEST_PH, 2).alias("ph_stress"),
             F.ln("area_m2").alias("log_area"),
@@ -56,7 +56,8 @@ def predict_yields(plots: DataFrame, applications: DataFrame, rules: RuleBook) -
     if rows.where(trains).isEmpty():
         return rows.selectExpr(*reported, "double(NULL) AS predicted_kg_ha")
 
-    rows = with_features(rows, trains, _MEASURES)
+    rows = with_effects(rows, trains, dict.fromkeys(_TRAITS, "label"))
+    rows = with_features(rows, trains, [*_TRAITS, *_MEASURES])
     training = rows.where(trains)
     regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
     model = regression.fit(training.withColumn("weight", F.lit(1.0)))

@@ -123,6 +123,7 @@ def test_planted_faults_are_named_and_rare_ones_score_highest(spark):
         visits.append(visit | {"row_key": f"v{n}", "farm_code": f"F{n}"})
         plot = dict.fromkeys(["general_area", "sowing_quantity", "harvest_amount", "soil_ph"], f"{n}.3")
         plot |= {"sowing_date": "44900", "harvest_date": "45000", "general_location": gps}
+        plot |= {"harvest_pests": "rust", "harvest_loss": "0"}
         plots.append(plot | {"row_key": f"p{n}", "parent_key": f"v{n}"})
     visits[2]["submitted_at"] = morning(1) + timedelta(minutes=3)
     visits[4]["submitted_at"] += timedelta(hours=14)
