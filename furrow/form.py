@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from furrow.schema import APPLICATIONS, FAMILY_OF_TYPE, PLOTS
+from furrow.schema import FAMILY_OF_TYPE, PLOTS
 from furrow.session import collect_metadata
 from furrow.sources.database import Database
 
+logger = logging.getLogger(__name__)
+
+# A repeat block's tab carries only this much of its name, as tab names are short.
+_BLOCK_LETTERS = 4
+
 
 @dataclass(frozen=True)
 class Question:
@@ -24,6 +30,8 @@ class Question:
     is_repeat: bool
     # All columns of the question's block, in sheet order. Unit rules pick from them.
     block_columns: tuple[str, ...]
+    # The column with the unit, where it has been picked already.
+    unit_column: str | None = None
 
     @property
     def family(self) -> str:
@@ -66,20 +74,50 @@ def database_catalog(database: Database) -> DataFrame:
     return form_catalog(blocks, questions.withColumnRenamed("type", "answer_type"))
 
 
+def every_question(database: Database) -> DataFrame:
+    """The questions of all blocks that exist, whether a form still uses them or not."""
+    blocks = database.read("frm_blocks").withColumnRenamed("repeat", "is_repeat")
+    questions = database.read("frm_questions").withColumnRenamed("type", "answer_type")
+    return questions.join(blocks.selectExpr("id AS block", "name AS block_name", "is_repeat"), "block").selectExpr(
+        "id AS question", "name AS question_name", "answer_type", "block_name", "int(is_repeat) AS is_repeat"
+    )
+
+
+def block_tab(main_tab: str, block: str, is_repeat: bool) -> str:
+    """The tab of an export that holds a block's answers."""
+    return f"{main_tab}-{block[:_BLOCK_LETTERS]}" if is_repeat else main_tab
+
+
+def is_usable(entry: Row) -> bool:
+    """Whether a row of a catalogue says enough for its answers to be found."""
+    return entry.is_repeat in (0, 1) and None not in (entry.block_name, entry.question_name)
+
+
 def survey_questions(
-    catalog: DataFrame,
-    sheet_columns: Mapping[str, Sequence[str]],
-    main_sheet: str = PLOTS,
-    repeat_sheet: str = APPLICATIONS,
+    catalog: DataFrame, sheet_columns: Mapping[str, Sequence[str]], main_sheet: str = PLOTS
 ) -> list[Question]:
-    """The catalogue's questions whose column ``<block>_<question>`` exists, each once."""
-    listed = catalog.select("question", "question_name", "answer_type", "block_name", "is_repeat")
-    questions = {}
-    for number, name, answer_type, block, is_repeat in collect_metadata(listed, "questions"):
-        sheet = {0: main_sheet, 1: repeat_sheet}.get(is_repeat)
-        columns = tuple(c for c in sheet_columns.get(sheet, ()) if c.startswith(f"{block}_"))
-        if None not in (block, name) and f"{block}_{name}" in columns:
-            questions[number] = Question(
-                number, name, answer_type, sheet, f"{block}_{name}", is_repeat == 1, columns
+    """The catalogue's questions whose column ``<block>_<question>`` exists, each once.
+
+    A plain block is looked for in ``main_sheet``, and a repeat block in every other child sheet. There
+    is a warning for the questions that are left out.
+    """
+    repeat_sheets = [name for name, columns in sheet_columns.items() if name != main_sheet and "parent_key" in columns]
+    questions, unusable, absent = {}, set(), set()
+    for entry in collect_metadata(catalog, "questions"):
+        column = f"{entry.block_name}_{entry.question_name}"
+        candidates = repeat_sheets if entry.is_repeat else [main_sheet]
+        sheet = next((name for name in candidates if column in sheet_columns.get(name, ())), None)
+        if not is_usable(entry):
+            unusable.add(entry.question)
+        elif sheet is None:
+            absent.add(entry.question)
+        else:
+            beside = tuple(name for name in sheet_columns[sheet] if name.startswith(f"{entry.block_name}_"))
+            questions[entry.question] = Question(
+                entry.question, entry.question_name, entry.answer_type, sheet, column, entry.is_repeat == 1, beside
             )
+    if unusable:
+        logger.warning("questions %s are skipped: a name is null, or repeat is not 0 or 1", sorted(unusable))
+    if absent:
+        logger.warning("questions %s are skipped: they have no column in %s", sorted(absent), list(sheet_columns))
     return [questions[number] for number in sorted(questions)]

@@ -18,6 +18,8 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # A quote opens a field only at its start; anywhere else it is a flaw of that one record.
 _OPEN_AT_END = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_OPEN_RECORD = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_CONTINUATION = rf'^{_QUOTED_TEXT}(?:",|"?\z)'
 
 
 def record_fields(name: str, keep_empty_text: bool = False) -> Column:
@@ -47,3 +49,10 @@ def ends_inside_quotes(name: str, starts_inside: bool) -> Column:
     text = f"""('"' || {line})""" if starts_inside else line
     still_open = f"{text} RLIKE {literal(_OPEN_AT_END)}"
     return F.expr(f"""if(contains({line}, '"'), {still_open}, {starts_inside})""")
+
+
+def exposes_stray_quote(name: str) -> Column:
+    """Whether the physical line can't continue a quoted field, but reads well as a record's start."""
+    line = f"trim(TRAILING chr(13) FROM {quoted(name)})"
+    starts = f"{line} RLIKE {literal(_RECORD)} OR {line} RLIKE {literal(_OPEN_RECORD)}"
+    return F.expr(f"NOT {line} RLIKE {literal(_CONTINUATION)} AND ({starts})")

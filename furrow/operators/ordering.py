@@ -33,24 +33,33 @@ def sorted_checkpoint(rows: DataFrame, order: Sequence[str | Column]) -> DataFra
     Spark samples its input to find the range bounds of a sort. Checkpointing first spares
     computing ``rows`` twice, and shows when they are so few that no shuffle is needed.
     """
-    rows = checkpoint(rows.sortWithinPartitions(*order))
-    return checkpoint(rows.orderBy(*order)) if rows.rdd.getNumPartitions() > 1 else rows
+    return _in_order(checkpoint(rows), order)
+
+
+def _in_order(pinned: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    if pinned.rdd.getNumPartitions() > 1:
+        return checkpoint(pinned.orderBy(*order))
+    return pinned.sortWithinPartitions(*order)
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str] = (), after: int = 0, where: str = "true"
+    rows: DataFrame, name: str, order: Sequence[str] = (), after: int = 0, where: str | None = None
 ) -> DataFrame:
     """Add column ``name`` with the numbers ``after + 1``, ``after + 2``, ... without gaps.
 
     Numbers follow ``order``; without one nothing is shuffled. Rows that fail the condition
-    ``where`` get null. They are counted off from a checkpoint, so every reader and every repeated
-    task sees the same numbers.
+    ``where`` get null, and take no part in the sort. Rows are counted off from a checkpoint, so every
+    reader and every repeated task sees the same numbers.
     """
-    skipped = F.expr(f"({where}) IS NOT TRUE")
-    if order:
-        placed = sorted_checkpoint(rows, [skipped, *order])
-    else:
-        placed = checkpoint(rows.sortWithinPartitions(skipped))
+    rows = checkpoint(rows)
+    if where is None:
+        return _count_off(rows, name, order, after)
+    numbered = _count_off(rows.where(where), name, order, after)
+    return numbered.unionByName(rows.where(f"({where}) IS NOT TRUE"), allowMissingColumns=True)
+
+
+def _count_off(pinned: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    placed = _in_order(pinned, order) if order else pinned
     n_partitions = placed.rdd.getNumPartitions()
     placed = placed.selectExpr(
         "*",
@@ -59,12 +68,10 @@ def number_rows(
     )
     sizes = {}
     if n_partitions > 1:
-        sizes = dict(placed.where(where).groupBy("_partition").count().collect())
+        sizes = dict(placed.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(n_partitions - 1)), initial=after + 1)
     start = f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[_partition]"
-    return placed.selectExpr(
-        "* EXCEPT (_partition, _index)", f"if({where}, {start} + _index, NULL) AS {quoted(name)}"
-    )
+    return placed.selectExpr("* EXCEPT (_partition, _index)", f"{start} + _index AS {quoted(name)}")
 
 
 def in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -72,6 +72,9 @@ class Rule:
         """What a ``replace`` rule puts in, in Java's dialect."""
         return java_replacement(self.argument, f"^{self.match_text}$")
 
+    def warn_skipped(self, why: str) -> None:
+        logger.warning("rule %s (%s, %s) is skipped: %s", self.rule_no, self.sheet, self.table_name, why)
+
     def error(self, problem: str) -> RuleError:
         return RuleError(f"rule {self.rule_no} ({self.sheet}, {self.table_name}): {problem}")
 
@@ -185,7 +188,7 @@ def _runs(rule: Rule) -> bool:
 def _check(rule: Rule) -> None:
     """Raise for what is wrong with a rule whatever the data and the database are."""
     if not _runs(rule):
-        logger.info("rule %s (%s %r) is skipped", rule.rule_no, rule.sheet, rule.rule_type)
+        rule.warn_skipped(f"type {rule.rule_type!r} with condition {rule.only_if!r} is not supported")
         return
     try:
         match rule.sheet, rule.rule_type:

@@ -14,6 +14,9 @@ VISITS = "visit_sheet"
 PLOTS = "plot_sheet"
 APPLICATIONS = "fert_sheet"
 
+# The tab with one row per production event. Answer headings and repeat tabs start with its name.
+MAIN_TAB = "plot"
+
 # File names start with the export date, so this order puts a corrected copy after its original.
 EXPORT_ORDER = ("file_name", "row_no")
 KEY_HEADINGS = {"KEY": "row_key", "PARENT_KEY": "parent_key"}
@@ -65,7 +68,7 @@ EXPORT_LAYOUT = (
     ),
     SheetLayout(
         name=PLOTS,
-        tab="plot",
+        tab=MAIN_TAB,
         parent=VISITS,
         columns={
             **KEY_HEADINGS,

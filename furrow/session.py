@@ -91,16 +91,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose size Spark knows.
 
     If it turns out small, Spark broadcasts it without first shuffling the other side of a join.
+    A filter on the columns ``partition_by`` reads only its own files.
     """
     path = scratch_folder(rows.sparkSession, "measured")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow ``rows``, and mark them for broadcast if they turn out to be few.
+
+    Unlike :func:`measured`, this leaves nothing that Spark can't clean up, so a stream may repeat it.
+    """
+    rows = checkpoint(rows)
+    return rows.hint("broadcast") if rows.count() <= MAX_METADATA_ROWS else rows
+
+
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rules, form definitions or the like, refusing anything too large to be that."""
     fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()

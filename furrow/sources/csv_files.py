@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.casts import as_text
 from furrow.functions.cells import literal, quoted
-from furrow.functions.csv_text import ends_inside_quotes, record_fields
+from furrow.functions.csv_text import ends_inside_quotes, exposes_stray_quote, record_fields
+from furrow.operators.joins import union_all
+from furrow.operators.ordering import CHUNK, with_next
 from furrow.session import checkpoint, measured
+from furrow.sources.files import WITHOUT_CHECKSUMS
 
+_BLOCK = ["path", CHUNK]
+_IN_FILE = f"PARTITION BY path ORDER BY {CHUNK}"
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
@@ -44,11 +49,12 @@ def parse_records(
     ``records`` has ``header_line`` and ``record_line``. A field that the header lacks is null,
     and so are all fields of a malformed record. See :func:`split_records` for the other columns.
     """
-    values = (
-        f"get(field_values, array_position(header, {literal(name)}) - 1) AS {quoted(name)}"
-        for name in fields
-    )
-    return split_records(records, keep_empty_text).selectExpr("* EXCEPT (field_values)", *values)
+    return split_records(records, keep_empty_text).selectExpr("* EXCEPT (field_values)", *map(field_sql, fields))
+
+
+def field_sql(name: str) -> str:
+    """SQL for one field of a result of :func:`split_records`."""
+    return f"get(field_values, array_position(header, {literal(name)}) - 1) AS {quoted(name)}"
 
 
 def split_records(records: DataFrame, keep_empty_text: bool = False) -> DataFrame:
@@ -67,91 +73,112 @@ def split_records(records: DataFrame, keep_empty_text: bool = False) -> DataFram
     )
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of CSV files: ``path``, ``line_no`` (from 2), ``header_line``, ``record_line``.
+def read_records(
+    spark: SparkSession, paths: Sequence[str], max_lines: int = 10_000, max_bytes: int = 16 << 20
+) -> DataFrame:
+    """The records of CSV files: ``path``, ``line_no`` (of its first line), ``header_line``, ``record_line``.
 
-    A file's first line is its header. A quote that is never closed takes the rest of the file
-    with it; the line that opens it stands for that record, and is malformed.
+    A file's first line is its header. A quote is stray if it is never closed, if the next quote plainly
+    opens a field of its own, or if the record would exceed ``max_lines`` or ``max_bytes``. Its line is
+    then one malformed record, and the lines after it are records as usual. No line is lost.
     """
-    lines = checkpoint(_lines(spark, paths))
-    states = (
-        f"if(starts_inside, {state}_if_inside, {state}_if_outside) AS {state}"
-        for state in ("inside", "continues", "ended")
-    )
-    placed = (
-        lines.join(measured(_blocks(lines)), ["path", "block"])
-        .selectExpr("*", *states)
+    lines = checkpoint(
+        spark.read.options(**WITHOUT_CHECKSUMS)
+        .text(list(paths), lineSep="\n", pathGlobFilter="*.csv")
         .selectExpr(
-            "decoded_path AS path",
-            "ended_earlier + ended + int(inside) AS line_no",
-            "trim(TRAILING chr(13) FROM header) AS header_line",
-            "if(endswith(header, chr(13)) AND endswith(line, chr(13)) AND NOT inside,"
-            " left(line, length(line) - 1), line) AS line",
-            "block",
-            "place",
-            "continues",
-            "inside AND ended_earlier + ended < ended_in_file AS is_continued",
-            "inside",
+            "_metadata.file_path AS path",
+            f"_metadata.file_block_start AS {CHUNK}",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
         )
+    )
+    blocks = measured(_blocks(lines))
+    records = (
+        lines.join(blocks.drop("opens"), _BLOCK)
+        .withColumn("line_no", F.expr("place + shift"))
         .where("line_no > 1")
+        .drop("place", "shift")
     )
-    record = ["path", "line_no", "header_line"]
-    single_lines = placed.where("NOT continues AND NOT is_continued").select(*record, "line")
-    several_lines = (
-        placed.where("is_continued OR continues AND NOT inside")
-        .groupBy(*record)
-        .agg(F.expr("array_join(array_sort(collect_list((block, place, line))).line, chr(10))"))
+    if not blocks.where("opens").isEmpty():
+        records = _stitched(records, measured(_spanned_lines(records, max_lines)), max_bytes)
+    return records.selectExpr(
+        "url_decode(replace(path, '+', '%2B')) AS path",
+        "line_no",
+        "trim(TRAILING chr(13) FROM header) AS header_line",
+        "if(endswith(header, chr(13)) AND endswith(line, chr(13)), left(line, length(line) - 1), line) AS record_line",
     )
-    return single_lines.union(several_lines).withColumnRenamed("line", "record_line")
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with its state within its block, which is one task's part of a file.
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block, which is one task's part of a file: the header, and the ``shift`` to line numbers."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.expr("min_by(line, place) AS first_line"),
+        F.min("place").alias("first_place"),
+        F.count("*").alias("n_lines"),
+        F.bool_or(ends_inside_quotes("line", starts_inside=False)).alias("opens"),
+    )
+    return blocks.selectExpr(
+        *_BLOCK,
+        "opens",
+        f"first(first_line) OVER ({_IN_FILE} {_SO_FAR}) AS header",
+        f"sum(n_lines) OVER ({_IN_FILE} {_SO_FAR}) - n_lines - first_place + 1 AS shift",
+    )
+
 
-    The state is whether the line ends ``inside`` quotes, whether it ``continues`` a record, and
-    how many records have ``ended`` so far. A block can't tell whether it starts inside quotes,
-    so it works out both cases.
+def _spanned_lines(lines: DataFrame, max_lines: int) -> DataFrame:
+    """``path`` and ``line_no`` of each line of a record with several, and that record's ``first_no``."""
+    events = _with_quote_state(lines).selectExpr(
+        *_BLOCK,
+        "line_no",
+        "inside AND (NOT continues OR restarts) AS opens",
+        "continues AND NOT inside AND NOT restarts AS closes",
+    )
+    closing = F.expr("if(closes, line_no, NULL)")
+    paired = with_next(checkpoint(events.where("opens OR closes")), "last_no", closing, ["path"], ["line_no"])
+    return paired.where(f"opens AND last_no - line_no < {max_lines}").selectExpr(
+        "path", "line_no AS first_no", "explode(sequence(line_no, last_no)) AS line_no"
+    )
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Whether each line with a quote ``continues`` a quoted field, and whether it ends ``inside`` one.
+
+    Only such lines can change that state, and only their flags are shuffled. A block can't tell whether
+    it starts inside quotes, so it works out both cases.
     """
-    lines = spark.read.text(list(paths), lineSep="\n", pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-        ends_inside_quotes("value", starts_inside=False).alias("inside_if_outside"),
-        ends_inside_quotes("value", starts_inside=True).alias("inside_if_inside"),
+    from_outside = ends_inside_quotes("line", starts_inside=False)
+    from_inside = F.when(F.col("restarts"), from_outside).otherwise(ends_inside_quotes("line", starts_inside=True))
+    steps = (
+        lines.where(F.col("line").contains('"'))
+        .withColumn("restarts", exposes_stray_quote("line"))
+        .withColumns({"inside_if_outside": from_outside, "inside_if_inside": from_inside})
+        .drop("line", "header")
     )
-    in_block = "PARTITION BY path, block ORDER BY place"
-    return _chain_states(lines, in_block).selectExpr(
+    in_block = f"PARTITION BY path, {CHUNK} ORDER BY line_no"
+    steps = _chain_states(steps, in_block).selectExpr(
         "*",
         f"lag(inside_if_outside, 1, false) OVER ({in_block}) AS continues_if_outside",
         f"lag(inside_if_inside, 1, true) OVER ({in_block}) AS continues_if_inside",
-        f"count_if(NOT inside_if_outside) OVER ({in_block} {_SO_FAR}) AS ended_if_outside",
-        f"count_if(NOT inside_if_inside) OVER ({in_block} {_SO_FAR}) AS ended_if_inside",
     )
+    at_end = (F.max_by(name, "line_no").alias(name) for name in ("inside_if_outside", "inside_if_inside"))
+    starts = _chain_states(steps.groupBy(*_BLOCK).agg(*at_end), _IN_FILE).selectExpr(
+        *_BLOCK, f"lag(inside_if_outside, 1, false) OVER ({_IN_FILE}) AS starts_inside"
+    )
+    states = (f"if(starts_inside, {s}_if_inside, {s}_if_outside) AS {s}" for s in ("inside", "continues"))
+    return steps.join(starts, _BLOCK).selectExpr(*_BLOCK, "line_no", "restarts", *states)
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its file's header, whether it starts inside quotes, and the records before it."""
-    at_end = ["inside_if_outside", "inside_if_inside", "ended_if_outside", "ended_if_inside"]
-    blocks = lines.groupBy("path", "block").agg(
-        F.expr("min_by(line, place) AS first_line"),
-        *(F.expr(f"max_by({name}, place) AS {name}") for name in at_end),
-    )
-    in_file = "PARTITION BY path ORDER BY block"
-    ended = "if(starts_inside, ended_if_inside, ended_if_outside)"
-    return (
-        _chain_states(blocks, in_file)
-        .selectExpr("*", f"lag(inside_if_outside, 1, false) OVER ({in_file}) AS starts_inside")
-        .selectExpr(
-            "path",
-            "block",
-            "starts_inside",
-            "url_decode(replace(path, '+', '%2B')) AS decoded_path",
-            f"first(first_line) OVER ({in_file} {_SO_FAR}) AS header",
-            f"sum({ended}) OVER ({in_file} {_SO_FAR}) - {ended} AS ended_earlier",
-            f"sum({ended}) OVER (PARTITION BY path) AS ended_in_file",
-        )
+def _stitched(lines: DataFrame, spanned: DataFrame, max_bytes: int) -> DataFrame:
+    """Join the ``spanned`` lines into their records. Blocks without any pass through untouched."""
+    position = ["path", "line_no"]
+    size = F.sum(F.octet_length("line")).over(Window.partitionBy("path", "first_no"))
+    members = measured(lines.join(spanned, position).withColumn("size", size).where(f"size <= {max_bytes}"))
+    joined = members.groupBy("path", F.col("first_no").alias("line_no"), "header").agg(
+        F.expr("array_join(array_sort(collect_list((line_no, line))).line, chr(10)) AS line")
     )
+    touched = measured(members.select(*_BLOCK).distinct())
+    beside = lines.join(touched, _BLOCK, "left_semi").join(members.select(*position), position, "left_anti")
+    return union_all([lines.join(touched, _BLOCK, "left_anti"), beside, joined])
 
 
 def _chain_states(steps: DataFrame, window: str) -> DataFrame:

@@ -15,6 +15,13 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Reader options for files that people make or edit. On a local disk, Hadoop would otherwise refuse a
+# name with a colon, and an edited file next to which it once left a checksum.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _MARKER = "_PUBLISHED"
 _DIGITS = 8
 _NUMBERED = "[0-9]" * _DIGITS + "-"
@@ -28,6 +35,14 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The root as Spark spells it in the paths of the files that it finds there."""
+        return self._system.makeQualified(self._path(self.root)).toString()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path(self.root))
+
     def matching(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob, lazily and in descending order."""
         found = self._system.globStatus(self._path(f"{self.root}/{pattern}")) or ()

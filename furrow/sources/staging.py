@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.cells import literal, quoted
 from furrow.functions.csv_text import record_fields
-from furrow.operators.joins import union_all
-from furrow.session import collect_metadata, no_rows, scratch_folder
-from furrow.sources.csv_files import parse_records, read_records, split_records, write_csv
+from furrow.session import collect_metadata, measured, no_rows
+from furrow.sources.csv_files import field_sql, parse_records, read_records, split_records, write_csv
 from furrow.sources.files import Folder, Versions
 
 NEW, UPDATES, LOGS = "new", "updates", "logs"
@@ -34,6 +34,10 @@ LINES_SCHEMA = (
 class Staging(ABC):
     """Staged records, as the loader and the audits read them."""
 
+    @abstractmethod
+    def tables(self, folder: str) -> list[str]:
+        """The tables that are staged in ``folder``."""
+
     @abstractmethod
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
         """Those of ``tables`` that are staged in ``folder``, with all fields of their files."""
@@ -46,6 +50,10 @@ class Staging(ABC):
         ``malformed``, ``record_line`` and ``fields``. Empty text reads as null.
         """
 
+    @abstractmethod
+    def table(self, folder: str, table: str) -> DataFrame:
+        """All fields of the well-formed records, in staged order, and nothing else."""
+
     def well_formed(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
         """The position and ``fields`` of the records that could be read."""
         records = self.records(folder, table, fields).where("NOT malformed")
@@ -62,6 +70,10 @@ class StagedLines(Staging):
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
+    def tables(self, folder: str) -> list[str]:
+        names = self.lines.where(F.col("folder") == folder).select("table_name").distinct()
+        return sorted(name for (name,) in collect_metadata(names, "staged tables"))
+
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
         wanted = (F.col("folder") == folder) & F.col("table_name").isin(*tables)
         headers = self.lines.where(wanted).select("table_name", "header_line")
@@ -72,8 +84,15 @@ class StagedLines(Staging):
         return {table: list(names) for table, names in fields.items()}
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
+        return parse_records(self._of(folder, table), fields)
+
+    def table(self, folder: str, table: str) -> DataFrame:
+        records = split_records(self._of(folder, table)).where("NOT malformed").orderBy(*STAGED_ORDER)
+        return records.selectExpr(*map(field_sql, self.fields(folder, [table])[table]))
+
+    def _of(self, folder: str, table: str) -> DataFrame:
         lines = self.lines.where(f"folder = {literal(folder)} AND table_name = {literal(table)}")
-        return parse_records(lines.drop("folder", "table_name"), fields)
+        return lines.drop("folder", "table_name")
 
     def cells(self) -> DataFrame:
         """One row per field of every record, and one row of nulls for a malformed record."""
@@ -83,6 +102,14 @@ class StagedLines(Staging):
         )
 
 
+class Sink(Protocol):
+    """What a translation writes its tables and logs to."""
+
+    spark: SparkSession
+
+    def write(self, folder: str, table: str, rows: DataFrame) -> None: ...
+
+
 class StagingRun(Staging):
     """The folder that one translation writes."""
 
@@ -95,11 +122,8 @@ class StagingRun(Staging):
     def write(self, folder: str, table: str, rows: DataFrame) -> None:
         """Write a table once. Reading its files in name order gives the order of ``rows``."""
 
-    def log_malformed(self, merged: Staging, table: str) -> None:
-        """Keep a table's records that could not be read while ``merged`` went into this run."""
-        records = union_all(merged.records(folder, table, []) for folder in (NEW, UPDATES))
-        malformed = records.where("malformed").select(*STAGED_ORDER, "record_line")
-        self.write(LOGS, f"{table}_malformed", malformed)
+    def tables(self, folder: str) -> list[str]:
+        return sorted({path.rpartition("/")[2].removesuffix(".csv") for path in self._folder.matching(f"{folder}/*")})
 
 
 class ParquetRun(StagingRun):
@@ -119,7 +143,7 @@ class ParquetRun(StagingRun):
         return self.spark.read.schema(self._schema(name)).parquet(f"{self.path}/{name}")
 
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
-        staged = {path.rpartition("/")[2] for path in self._folder.matching(f"{folder}/*")}
+        staged = self.tables(folder)
         found = (table for table in tables if table in staged)
         return {table: self._schema(f"{folder}/{table}").names for table in found}
 
@@ -140,6 +164,9 @@ class ParquetRun(StagingRun):
             *(f"{values.get(name, 'string(NULL)')} AS {quoted(name)}" for name in fields),
         )
 
+    def table(self, folder: str, table: str) -> DataFrame:
+        return self.read(folder, table).orderBy("_metadata.file_name", "_metadata.row_index")
+
     def _schema(self, name: str) -> StructType:
         if name not in self._schemas:
             self._schemas[name] = self.spark.read.parquet(f"{self.path}/{name}").schema
@@ -152,6 +179,7 @@ class CsvRun(StagingRun):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._scans: dict[tuple[str, str], StagedLines] = {}
+        self._fields: dict[tuple[str, str], list[str] | None] = {}
 
     def write(self, folder: str, table: str, rows: DataFrame) -> None:
         write_csv(rows, f"{self.path}/{folder}/{table}")
@@ -180,16 +208,23 @@ class CsvRun(StagingRun):
 
     def fields(self, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
         """Also sets the records aside by table, so that the files are read only this once."""
-        by_table = scratch_folder(self.spark, "staged-records")
-        self.scan([folder], tables).lines.write.partitionBy("table_name").parquet(by_table)
-        lines = StagedLines(self.spark.read.schema(LINES_SCHEMA).parquet(by_table))
-        self._scans.update({(folder, table): lines for table in tables})
-        return lines.fields(folder, tables)
+        if unread := [table for table in tables if (folder, table) not in self._fields]:
+            lines = StagedLines(measured(self.scan([folder], unread).lines, partition_by=["table_name"]))
+            found = lines.fields(folder, unread)
+            self._scans.update({(folder, table): lines for table in unread})
+            self._fields.update({(folder, table): found.get(table) for table in unread})
+        return {table: names for table in tables if (names := self._fields[folder, table]) is not None}
 
     def records(self, folder: str, table: str, fields: Sequence[str]) -> DataFrame:
+        return self._lines(folder, table).records(folder, table, fields)
+
+    def table(self, folder: str, table: str) -> DataFrame:
+        return self._lines(folder, table).table(folder, table)
+
+    def _lines(self, folder: str, table: str) -> StagedLines:
         if (folder, table) not in self._scans:
             self._scans[folder, table] = self.scan([folder], [table])
-        return self._scans[folder, table].records(folder, table, fields)
+        return self._scans[folder, table]
 
     def _paths(self, folders: Sequence[str], tables: Sequence[str]) -> list[str]:
         names = ",".join(f"{table},{table}.csv" for table in tables)
@@ -200,11 +235,15 @@ _RUN_TYPES = {"parquet": ParquetRun, "csv": CsvRun}
 
 
 class StagingArea:
-    """The runs under one output folder. The latest complete run is the area's content."""
+    """The runs under one output folder. The latest complete run is the area's content.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Until its first run the area holds ``origin``, or else the CSV files that lie directly in it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, origin: Staging | None = None):
         self._spark = spark
         self._path = path
+        self._origin = origin
         self._versions = Versions(spark, path)
 
     @contextmanager
@@ -214,8 +253,8 @@ class StagingArea:
         with self._versions.draft(file_format) as version:
             yield run_type(self._spark, version.path)
 
-    def current(self) -> StagingRun:
-        """The latest complete run, or else the CSV files that lie directly in the area."""
+    def current(self) -> Staging:
+        """The latest complete run, or what the area held before its first."""
         for version in self._versions.published():
             return _RUN_TYPES[version.tag](self._spark, version.path)
-        return CsvRun(self._spark, self._path)
+        return self._origin or CsvRun(self._spark, self._path)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import lru_cache
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.functions.cells import quoted
 from furrow.operators.dedup import dedup_keep_last
 from furrow.operators.joins import lookup, union_all
 from furrow.session import no_rows
 from furrow.sources.files import Version, Versions, check_label
 
-_APPEND, _REPLACE, _EMPTY = "append", "replace", "empty"
+_APPEND, _FOLD, _REPLACE, _EMPTY = "append", "fold", "replace", "empty"
+_BUCKET = "_bucket"
+_N_BUCKETS = 4096
 
 
 class Table:
@@ -63,10 +67,12 @@ class Table:
 
     def parts(self) -> list[Version]:
         """The versions that make up the table, newest first."""
-        live = []
+        live, first = [], inf
         for version in self._versions.published():
-            live.append(version)
-            if not version.tag.startswith(_APPEND):
+            if version.number < first:
+                live.append(version)
+                _, first = _level_and_start(version)
+            if first == 1 or not version.tag.startswith((_APPEND, _FOLD)):
                 break
         return live
 
@@ -74,6 +80,10 @@ class Table:
         """Whether an append with this label has completed since the table was last emptied."""
         return self._labelled(label) is not None
 
+    def latest_label(self) -> str | None:
+        newest = next(self._versions.published(f"{_APPEND}-*"), None)
+        return newest and newest.tag.removeprefix(f"{_APPEND}-")
+
     def appended(self, label: str) -> DataFrame:
         """The rows that the append with this label added; none if there was no such append."""
         version = self._labelled(label)
@@ -100,7 +110,7 @@ class Table:
             rows.write.parquet(version.path)
 
     def _has_origin(self, live: Sequence[Version]) -> bool:
-        return self._origin is not None and all(v.tag.startswith(_APPEND) for v in live)
+        return self._origin is not None and all(v.tag.startswith((_APPEND, _FOLD)) for v in live)
 
     def _labelled(self, label: str) -> Version | None:
         check_label(label)
@@ -111,6 +121,64 @@ class Table:
         return self._versions.note(newest) if newest else self._schema
 
 
+class GrowingTable(Table):
+    """A table that a stream appends to for ever.
+
+    Whenever ``fold_after`` versions of one level have gathered, they are folded into one of the next
+    level. So the table has few versions, and a row is rewritten only once per level.
+
+    With ``cluster_by``, SQL expressions, rows are stored in order of a hash of those. :meth:`near` then
+    skips the row groups and pages that hold none of the hashes that it is asked for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        cluster_by: Sequence[str] = (),
+        fold_after: int = 16,
+    ):
+        super().__init__(spark, path, f"{schema}, {_BUCKET} int" if cluster_by else schema)
+        self._bucket = f"int(pmod(xxhash64({', '.join(cluster_by)}), {_N_BUCKETS}))" if cluster_by else None
+        self._fold_after = fold_after
+
+    def read(self) -> DataFrame:
+        return super().read().drop(_BUCKET)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``rows`` in ``cluster_by``, and those that share their hashes."""
+        buckets = [bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()]
+        return super().read().where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})").drop(_BUCKET)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        if self._bucket:
+            rows = rows.withColumn(_BUCKET, F.expr(self._bucket)).sortWithinPartitions(_BUCKET)
+        super().append(rows, label)
+        while len(due := self.parts()[: self._fold_after]) == self._fold_after:
+            level, start = _level_and_start(due[-1])
+            if _level_and_start(due[0])[0] != level or not due[-1].tag.startswith((_APPEND, _FOLD)):
+                break
+            gathered = self._spark.read.schema(self._ddl(due[0])).parquet(*_with_rows(due))
+            self._write(self._arranged(self._reduced(gathered)), f"{_FOLD}-{level + 1}-{start}")
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """What a fold keeps of its rows."""
+        return rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self._bucket:
+            return rows.hint("rebalance")
+        spread = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
+        return rows.repartitionByRange(F.col(_BUCKET), spread).sortWithinPartitions(_BUCKET)
+
+
+def _level_and_start(version: Version) -> tuple[int, int]:
+    """How often a version's rows were folded, and the number of the first version that it stands for."""
+    kind, *numbers = version.tag.split("-")
+    return (int(numbers[0]), int(numbers[1])) if kind == _FOLD else (0, version.number)
+
+
 def _with_rows(versions: Sequence[Version]) -> list[str]:
     return [version.path for version in versions if version.tag != _EMPTY]
 
@@ -130,8 +198,8 @@ def saved(rows: DataFrame, path: str) -> DataFrame:
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
-    A merge writes only its changes, and readers take the newest change of each key. Every
-    ``fold_after`` merges the changes are folded into one version, so reading stays cheap.
+    A merge writes only its changes, and readers take the newest change of each key. The changes are a
+    :class:`GrowingTable`, clustered by the keys unless ``cluster_by`` says otherwise.
     """
 
     def __init__(
@@ -140,23 +208,27 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        cluster_by: Sequence[str] = (),
         fold_after: int = 16,
     ):
-        self._changes = Table(spark, path, f"{schema}, _deleted boolean, _merge bigint")
+        schema = f"{schema}, _deleted boolean, _merge bigint"
+        self._changes = _Changes(keys, spark, path, schema, cluster_by or keys, fold_after)
         self._keys = list(keys)
-        self._fold_after = fold_after
 
     def read(self, *columns: str, matching: DataFrame | None = None) -> DataFrame:
         """The keys and ``columns``, or whole rows.
 
-        ``matching`` holds some of the key columns, and limits the result to its values.
+        ``matching`` holds at least the key columns that the table is clustered by. It limits the result
+        to its values, and the scan to their neighbourhood.
         """
-        rows = self._changes.read()
+        rows = self._changes.read() if matching is None else self._changes.near(matching)
         if columns:
             rows = rows.select(*self._keys, *columns, "_deleted", "_merge")
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "semi", nulls_equal=True)
-        return self._resolved(rows).drop("_deleted", "_merge")
+        if len(self._changes.parts()) > 1:
+            rows = dedup_keep_last(rows, self._keys, ["_merge"])
+        return rows.where("NOT _deleted").drop("_deleted", "_merge")
 
     def merge(self, rows: DataFrame, label: str, deleted: DataFrame | None = None) -> None:
         """Upsert ``rows`` and delete the keys in ``deleted``; no key may occur twice in all."""
@@ -167,10 +239,14 @@ class KeyedTable:
         earlier = self._changes.parts()
         number = F.lit(earlier[0].number if earlier else 0).cast("bigint")
         self._changes.append(changes.withColumn("_merge", number), label)
-        if len(earlier) >= self._fold_after:
-            self._changes.replace(self._resolved(self._changes.read()))
 
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        if len(self._changes.parts()) > 1:
-            rows = dedup_keep_last(rows, self._keys, ["_merge"])
-        return rows.where("NOT _deleted")
+
+class _Changes(GrowingTable):
+    """Changes by key, of which a fold keeps only the newest."""
+
+    def __init__(self, keys: Sequence[str], *arguments):
+        super().__init__(*arguments)
+        self._keys = keys
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return dedup_keep_last(rows, self._keys, ["_merge"])

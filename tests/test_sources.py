@@ -1,16 +1,19 @@
 """Tables, CSV files and workbooks. The damaged files here are made up for the tests."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PySparkException
 
 from furrow.plans.export import export_csv, read_export
+from furrow.schema import SheetLayout
 from furrow.session import local_rows, session_settings
 from furrow.sources.csv_files import read_records
 from furrow.sources.staging import NEW, UPDATES, CsvRun, StagingArea
-from furrow.sources.tables import KeyedTable, Table
-from furrow.sources.workbooks import Workbooks, scan_cells
+from furrow.sources.tables import GrowingTable, KeyedTable, Table
+from furrow.sources.uploads import Uploads
+from furrow.sources.workbooks import Unpacked, audit_layout, scan_cells
 from tests.support.tables import assert_same_rows, rows_of
 from tests.support.xlsx_writer import workbook
 
@@ -63,7 +66,8 @@ def test_a_file_is_split_across_tasks_even_inside_quotes(spark, tmp_path, line_e
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
         read = read_records(spark, [str(tmp_path)])
-    expected = [("a b+%.csv", n, "p,q", record) for n, record in enumerate(records, start=2)]
+    first_lines = accumulate((record.count("\n") + 1 for record in records), initial=2)
+    expected = [("a b+%.csv", n, "p,q", record) for n, record in zip(first_lines, records)]
     assert_same_rows(read.selectExpr("substring_index(path, '/', -1)", "* EXCEPT (path)"), expected)
 
 
@@ -80,6 +84,7 @@ def test_hand_made_staging_with_an_unclosed_quote(spark, tmp_path):
         [
             ("new/pets.csv", 2, False, "Rex", "007"),
             ("new/pets.csv", 3, True, None, None),
+            ("new/pets.csv", 4, False, "Mia", "4"),
             ("new/pets/more.csv", 2, False, None, None),
             ("new/pets/more.csv", 3, False, None, "NA"),
         ],
@@ -117,7 +122,7 @@ def test_cells_as_other_spreadsheet_programs_write_them(spark, tmp_path):
         <row><c t="inlineStr"><is><t>first</t></is></c></row>
         <row><c><v>1.50</v></c><c t="str"><f>A1</f><v/></c><c s="3"/><c t="e"><v>#N/A</v></c></row>
         <row r="7"><c r="AB7" t="inlineStr">
-            <is><t>a_x000D_b_x005F_x000D_</t><rPh><t>reading</t></rPh></is></c></row>
+            <is><t>a_x000D_b_x005F_x000D_ _x2028__xD83C__xDF3D_</t><rPh><t>reading</t></rPh></is></c></row>
         <row r="8"><c r="A8"><v/></c></row>"""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -126,10 +131,48 @@ def test_cells_as_other_spreadsheet_programs_write_them(spark, tmp_path):
     cells = scan_cells(spark, str(inbox), str(tmp_path / "log")).drop("file_name", "sheet_name")
     assert_same_rows(
         cells,
-        [(2, 1, "first", "1.50"), (2, 2, None, ""), (2, 4, None, "#N/A"), (7, 28, None, "a\rb_x000D_")],
+        [(2, 1, "first", "1.50"), (2, 2, None, ""), (2, 4, None, "#N/A"), (7, 28, None, "a\rb_x000D_ \u2028🌽")],
     )
     assert rows_of(Table(spark, str(tmp_path / "log")).read().select("file_name")) == [("bad.xlsx",)]
 
 
 def test_an_empty_folder_has_no_workbooks(spark, tmp_path):
-    assert Workbooks.in_folder(spark, str(tmp_path)).cells().isEmpty()
+    assert Unpacked(Uploads(spark, str(tmp_path)).read()).cells().isEmpty()
+
+
+def test_every_line_after_a_stray_quote_is_a_record(spark, tmp_path):
+    plain = [f"pet{n},{n}" for n in range(60)]
+    files = {
+        "never closed": ['"Tom,3', *plain],
+        "later field": ['"Tom,3', *plain[:20], '"Rex, Jr",4', '"two\nlines",5', '"Kit,6', '"one\nmore",7'],
+        "too many lines": ['"Tom,3', *plain, 'Max",4', "Mia,5"],
+        "too many bytes": ['"Tom,3', "x" * 900, 'Max",4'],
+    }
+    for name, records in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["name,age", *records]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        read = read_records(spark, [str(tmp_path)], max_lines=50, max_bytes=800)
+    expected = [(f"{name}.csv", record) for name, records in files.items() for record in records]
+    assert_same_rows(read.selectExpr("substring_index(path, '/', -1)", "record_line"), expected)
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    names = ["a b+%20.xlsx", "_b.xlsx", ".c.xlsx", "2024-01-01T10:30.xlsx", "sub/d.xlsx", "_old/d.xlsx", "_x=1/e.xlsx"]
+    others = {"sub/empty.xlsx": b"", "odd.xlsx": workbook({"tab": [["other"]], "more": []})}
+    for name, content in (dict.fromkeys(names, workbook({"tab": [["KEY"], ["k"]]})) | others).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    findings = audit_layout(Uploads(spark, str(tmp_path)).read(), [SheetLayout("tab", "tab", None, {"KEY": "row_key"})])
+    odd = [("odd.xlsx", finding) for finding in ("empty sheet", "missing column", "extra column", "extra sheet")]
+    expected = [*((name, "ok") for name in names), ("sub/empty.xlsx", "unreadable"), *odd]
+    assert_same_rows(findings.select("file_name", "finding"), expected)
+
+
+def test_a_growing_table_folds_only_versions_of_one_level(spark, tmp_path):
+    table, n_parts = GrowingTable(spark, str(tmp_path), fold_after=2), []
+    for step in range(7):
+        table.append(spark.range(step, step + 1), f"batch-{step}")
+        n_parts.append(len(table.parts()))
+    table.append(spark.range(1), "batch-0")
+    assert n_parts == [1, 1, 2, 1, 2, 2, 3]
+    assert_same_rows(table.read(), [(step,) for step in range(7)])
