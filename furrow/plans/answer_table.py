@@ -17,6 +17,7 @@ from furrow.operators.answers import by_sheet
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import union_all
 from furrow.schema import EXPORT_ORDER
+from furrow.session import checkpoint
 from furrow.sources.tables import KeyedTable
 
 _KEYS = ["sheet", "row_key"]
@@ -43,11 +44,12 @@ class AnswerTable:
         """
         if not questions:
             return
-        arrived = union_all(
-            _latest_rows(sheets[name], asked) for name, asked in by_sheet(questions).items()
+        arrived = checkpoint(
+            union_all(_latest_rows(sheets[name], asked) for name, asked in by_sheet(questions).items())
         )
         exported_at = F.struct(*EXPORT_ORDER)
-        stored = self._rows.read(*EXPORT_ORDER).select(*_KEYS, exported_at.alias("stored_at"))
+        stored = self._rows.read(*EXPORT_ORDER, matching=arrived.select(*_KEYS))
+        stored = stored.select(*_KEYS, exported_at.alias("stored_at"))
         later = arrived.join(stored, _KEYS, "left").where(
             F.isnull("stored_at") | (exported_at > F.col("stored_at"))
         )

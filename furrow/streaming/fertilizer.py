@@ -12,7 +12,7 @@ from furrow.operators.dedup import dedup_keep_last
 from furrow.reports.production import applied_kg
 from furrow.rules import RuleBook
 from furrow.schema import EXPORT_ORDER
-from furrow.session import checkpoint, measured
+from furrow.session import checkpoint
 from furrow.sources.tables import KeyedTable
 from furrow.streaming.job import StreamingJob
 
@@ -38,7 +38,7 @@ class FertilizerTotals(StreamingJob):
             "event string, magnitude bigint,"
             " n_applications bigint, n_weighed bigint, weight decimal(38, 20)"
         )
-        return KeyedTable(self.spark, f"{self.folder}/totals", schema, _TOTAL_KEYS)
+        return KeyedTable(self.spark, f"{self.folder}/totals", schema, _TOTAL_KEYS, cluster_by=["event"])
 
     def start(self, applications: DataFrame, rules: RuleBook) -> StreamingQuery:
         event = F.col("parent_key").alias("event")
@@ -49,7 +49,7 @@ class FertilizerTotals(StreamingJob):
         arrived = checkpoint(dedup_keep_last(batch, ["row_key"], EXPORT_ORDER))
         stored = self._applications.read(matching=arrived.select("row_key"))
         versions = arrived.join(stored.selectExpr("row_key", "struct(*) AS old"), "row_key", "left")
-        changes = measured(
+        changes = checkpoint(
             versions.where("old IS NULL OR (file_name, row_no) > (old.file_name, old.row_no)")
         )
         steps = _contributions(changes, 1).union(_contributions(changes.select("old.*"), -1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators.joins import union_all
 from furrow.schema import EXPORT_LAYOUT, SheetLayout
-from furrow.session import concurrently
-from furrow.sources.tables import Table
-from furrow.sources.workbooks import Workbooks, empty_files
+from furrow.session import checkpoint, concurrently
+from furrow.sources.tables import GrowingTable
+from furrow.sources.uploads import Uploads
+from furrow.sources.workbooks import Workbooks
 from furrow.streaming.job import StreamingJob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class WorkbookInbox(StreamingJob):
     """Appends the sheets of each workbook in ``inbox`` to one raw table per sheet, once.
 
     Files must be moved into the inbox whole. An upload under a name that was seen before is the
     same workbook. The table ``files`` lists every file, with a ``reason`` if it was quarantined.
+    Empty files and names that start with ``_`` or ``.`` are taken at the start and after each batch.
     """
 
     def __init__(
@@ -34,27 +35,38 @@ class WorkbookInbox(StreamingJob):
         interval: str | None = None,
     ):
         super().__init__(spark, folder, interval)
-        self._inbox = inbox
+        self._inbox = Uploads(spark, inbox)
         self._layout = layout
-        self.files = Table(spark, f"{folder}/files", "file_name string, reason string")
-        self.sheets = {
-            sheet.name: Table(spark, f"{folder}/{sheet.name}", sheet.schema) for sheet in layout
-        }
+        self._overlooked = GrowingTable(spark, f"{folder}/overlooked", "file_name string")
+        self.files = GrowingTable(spark, f"{folder}/files", "file_name string, reason string")
+        self.sheets = {sheet.name: GrowingTable(spark, f"{folder}/{sheet.name}", sheet.schema) for sheet in layout}
 
     def start(self, files_per_batch: int = 10_000) -> StreamingQuery:
-        # By default Spark would skip a file that is a week older than the newest it has seen.
-        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-        return self._start(reader.load(self._inbox).select("path", "content"))
+        self._sweep()
+        return self._start(self._inbox.stream(files_per_batch))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        logged = self.files.read().selectExpr("file_name AS path")
-        empty = empty_files(self.spark.read.format("binaryFile").load(self._inbox))
-        arrived = batch.unionByName(empty.join(logged, "path", "left_anti"))
-        workbooks = Workbooks(arrived, self._layout)
-        writes = {self.sheets[name]: rows for name, rows in workbooks.sheets().items()}
-        writes[self.files] = workbooks.file_names().join(workbooks.quarantined, "file_name", "left")
-        concurrently(self.spark, lambda table: table.append(writes[table], label), writes)
+        self._ingest(batch, label)
+        self._sweep()
+
+    def _sweep(self) -> None:
+        """Ingest the empty and hidden files, which Spark's stream passes over.
+
+        A sweep first writes down its files, so that one which a stop cut short is finished with the same.
+        """
+        if (latest := self._overlooked.latest_label()) and not self.files.has(latest):
+            self._ingest(self._inbox.fetch(self._overlooked.appended(latest)), latest)
+        unseen = checkpoint(self._inbox.overlooked().join(self._overlooked.read(), "file_name", "left_anti"))
+        if not unseen.isEmpty():
+            label = f"sweep-{uuid.uuid4().hex}"
+            self._overlooked.append(unseen, label)
+            self._ingest(self._inbox.fetch(unseen), label)
+
+    def _ingest(self, files: DataFrame, label: str) -> None:
+        workbooks = Workbooks(files, self._layout)
+        sheets = workbooks.sheets()
+        concurrently(self.spark, lambda name: self.sheets[name].append(sheets[name], label), sheets)
+        self.files.append(workbooks.file_names().join(workbooks.quarantined, "file_name", "left"), label)
 
     def read(self) -> DataFrame:
         """One row per file: its ``status`` and, under each sheet's name, its rows there."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.functions.cells import trimmed
 from furrow.operators.joins import union_all
 from furrow.session import checkpoint
-from furrow.sources.tables import Table
+from furrow.sources.tables import GrowingTable
 from furrow.streaming.job import StreamingJob
 
 _PAIR = (
@@ -26,16 +26,16 @@ class PlotMatcher(StreamingJob):
 
     A row may wait for ever, and a visit may be pasted again at any time, so a stream-to-stream
     join could never let go of its state. The rows wait in a table instead. A batch reads only the
-    part of it that holds the batch's own range of file names.
+    part of it that holds the batch's own files.
     """
 
     @cached_property
-    def _pairs(self) -> Table:
-        return Table(self.spark, f"{self.folder}/pairs", _PAIR)
+    def _pairs(self) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.folder}/pairs", _PAIR)
 
     @cached_property
-    def _arrivals(self) -> Table:
-        return Table(self.spark, f"{self.folder}/arrivals", f"{_PAIR}, visit_key string")
+    def _arrivals(self) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.folder}/arrivals", f"{_PAIR}, visit_key string", ["file_name"])
 
     def start(self, visits: DataFrame, plots: DataFrame) -> StreamingQuery:
         visits = visits.select(
@@ -51,8 +51,7 @@ class PlotMatcher(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         new = checkpoint(batch)
-        first, last = new.agg(F.min("file_name"), F.max("file_name")).first()
-        old = self._arrivals.read().where(F.col("file_name").between(first, last))
+        old = self._arrivals.near(new)
         pairs = union_all(
             [
                 _plots(new).join(_visits(new.unionByName(old)), _LINK),
@@ -61,7 +60,7 @@ class PlotMatcher(StreamingJob):
         )
         # Pairs come first: they are computed from the arrivals as they were before this batch.
         self._pairs.append(pairs.drop("visit_key"), label)
-        self._arrivals.append(new.sortWithinPartitions("file_name"), label)
+        self._arrivals.append(new, label)
 
     def read(self) -> DataFrame:
         """All pairs, and once each plot row that is still waiting, with nulls for its visit."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.plans.survey import Survey, combine_responses
 from furrow.schema import RESPONSE_TABLES
 from furrow.session import checkpoint, concurrently, no_rows
-from furrow.sources.tables import Table
+from furrow.sources.tables import GrowingTable
 from furrow.streaming.job import StreamingJob
 
 
@@ -27,8 +27,8 @@ class SurveyResponses(StreamingJob):
         super().__init__(spark, folder, interval)
         self._survey = survey
         [(self._sheet, self._stream)] = survey.sheets.items()
-        self.rejects = Table(spark, f"{folder}/rejects")
-        self.responses = {f: Table(spark, f"{folder}/{t}") for f, t in RESPONSE_TABLES.items()}
+        self.rejects = GrowingTable(spark, f"{folder}/rejects")
+        self.responses = {f: GrowingTable(spark, f"{folder}/{t}") for f, t in RESPONSE_TABLES.items()}
 
     def start(self) -> StreamingQuery:
         return self._start(self._stream)

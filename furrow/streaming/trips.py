@@ -10,32 +10,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions.cells import clean_document
 from furrow.operators.joins import lookup
-from furrow.session import checkpoint, measured
-from furrow.sources.tables import KeyedTable, Table
+from furrow.session import checkpoint
+from furrow.sources.tables import GrowingTable, KeyedTable
 from furrow.streaming.job import StreamingJob
 
 GAP_HOURS = 3
 _SLOT = ["tech_doc", "slot"]
 _TRIP = ["tech_doc", "started_at"]
+_DAY = [f"slot DIV {24 // GAP_HOURS}"]
 
 
 class FieldTrips(StreamingJob):
     """Keeps the runs of a technician's visits that are at most ``GAP_HOURS`` apart.
 
     Time is cut into slots as long as that gap. Visits in one slot always share a trip, and a new
-    visit can only touch trips in its own slot and the two next to it. A batch regroups just those
-    trips, however long the technician's history is.
+    visit can only touch trips in its own slot and the two next to it. So a trip is stored under each
+    of its slots, both tables are clustered by day, and a batch reads just the days that it touches.
     """
 
     @cached_property
-    def _visits(self) -> Table:
+    def _visits(self) -> GrowingTable:
         schema = "tech_doc string, slot bigint, submitted_at timestamp_ntz, row_key string"
-        return Table(self.spark, f"{self.folder}/visits", schema)
+        return GrowingTable(self.spark, f"{self.folder}/visits", schema, _DAY)
 
     @cached_property
     def _trips(self) -> KeyedTable:
-        schema = "tech_doc string, started_at timestamp_ntz, ended_at timestamp_ntz, n_visits long"
-        return KeyedTable(self.spark, f"{self.folder}/trips", schema, _TRIP)
+        schema = "tech_doc string, started_at timestamp_ntz, ended_at timestamp_ntz, n_visits bigint, slot bigint"
+        return KeyedTable(self.spark, f"{self.folder}/trips", schema, _SLOT, _DAY)
 
     def start(self, visits: DataFrame) -> StreamingQuery:
         technician = clean_document("tech_doc").alias("tech_doc")
@@ -44,27 +45,16 @@ class FieldTrips(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = checkpoint(batch)
-        reach = F.explode(F.sequence(_slot("started_at") - 1, _slot("ended_at") + 1))
-        stored = self._trips.read(matching=arrived.select("tech_doc")).withColumn("slot", reach)
-        touched = measured(
-            lookup(stored, arrived.select(*_SLOT).distinct(), _SLOT, "left_semi")
-            .drop("slot")
-            .distinct()
-        )
-        their_slots = touched.select(
-            "tech_doc", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))).alias("slot")
-        )
-        # Visits are stored by slot, so the scan skips the history outside these bounds.
-        bounds = their_slots.agg(F.min("slot"), F.max("slot")).first()
-        period = self._visits.read().where(F.col("slot").between(*bounds))
-        their_visits = lookup(period, their_slots, _SLOT, "left_semi")
-        trips = checkpoint(group_trips(arrived.unionByName(their_visits)))
-        self._trips.merge(trips, label, deleted=touched.join(trips, _TRIP, "left_anti"))
-        self._visits.append(arrived.sortWithinPartitions("slot"), label)
+        reach = arrived.selectExpr("tech_doc", "explode(sequence(slot - 1, slot + 1)) AS slot")
+        touched = self._trips.read(matching=reach).drop("slot").distinct()
+        their_slots = checkpoint(_by_slot(touched).select(*_SLOT))
+        their_visits = lookup(self._visits.near(their_slots), their_slots, _SLOT, "left_semi")
+        self._trips.merge(_by_slot(group_trips(arrived.unionByName(their_visits))), label)
+        self._visits.append(arrived, label)
 
     def read(self) -> DataFrame:
         """Every trip, with its number of distinct visits."""
-        return self._trips.read()
+        return self._trips.read().where(F.col("slot") == _slot("started_at")).drop("slot")
 
 
 def group_trips(visits: DataFrame) -> DataFrame:
@@ -85,5 +75,9 @@ def group_trips(visits: DataFrame) -> DataFrame:
     )
 
 
+def _by_slot(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
+
+
 def _slot(moment: str) -> Column:
     return F.expr(f"floor((unix_date(date({moment})) * 24L + hour({moment})) / {GAP_HOURS})")

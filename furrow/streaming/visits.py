@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.functions.cells import clean_document, column, group_label, is_blank, trimmed
 from furrow.schema import EXPORT_ORDER
 from furrow.session import checkpoint
-from furrow.sources.tables import KeyedTable, Table
+from furrow.sources.tables import GrowingTable, KeyedTable
 from furrow.streaming.job import StreamingJob
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,9 +30,9 @@ class FarmerContacts(StreamingJob):
     """Keeps each farmer's latest name, phone and town, in whatever order the visits arrive."""
 
     @cached_property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> GrowingTable:
         """The rows without a clean document or a name, with their ``reason``."""
-        return Table(self.spark, f"{self.folder}/quarantine")
+        return GrowingTable(self.spark, f"{self.folder}/quarantine")
 
     @cached_property
     def _farmers(self) -> KeyedTable:
@@ -42,30 +42,27 @@ class FarmerContacts(StreamingJob):
         )
         return KeyedTable(self.spark, f"{self.folder}/farmers", schema, ["document"])
 
-    def start(self, visits: DataFrame) -> StreamingQuery:
-        return self._start(visits)
+    def start(self, visits: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
+        """Each farmer's state lives in Spark's state store, which passes on those that a batch changes.
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        reason = F.when(F.isnull("document"), "no document")
-        reason = reason.when(is_blank("farmer_name"), "no name")
-        rows = batch.withColumn("document", clean_document("farmer_doc"))
-        rows = checkpoint(rows.withColumn("reason", reason))
-        self.quarantine.append(rows.where("reason IS NOT NULL"), label)
-        arrived = rows.where("reason IS NULL").select(
-            "document",
-            "submitted_at",
-            *EXPORT_ORDER,
-            *(trimmed(f"farmer_{name}").alias(name) for name in ("name", "phone", "town")),
-            F.expr("1L AS n_rows"),
-        )
+        So a batch never reads the table. The first start fixes ``state_partitions`` for good.
+        """
+        reason = F.when(F.isnull("document"), "no document").when(is_blank("farmer_name"), "no name")
+        rows = visits.withColumn("document", clean_document("farmer_doc")).withColumn("reason", reason)
+        contact = (trimmed(f"farmer_{name}").alias(name) for name in ("name", "phone", "town"))
         # Structs compare field by field with null lowest, so the greatest is the latest row.
-        latest = F.max(F.struct("submitted_at", *EXPORT_ORDER, "name", "phone", "town"))
-        merged = (
-            arrived.unionByName(self._farmers.read(matching=arrived.select("document")))
-            .groupBy("document")
-            .agg(latest.alias("latest"), F.sum("n_rows").alias("n_rows"))
+        latest = F.max(F.struct("submitted_at", *EXPORT_ORDER, *contact))
+        # A refused row is a group of its own, which takes it through the aggregation to the quarantine.
+        refused = F.when(F.isnotnull("reason"), F.struct(*map(column, rows.columns)))
+        states = rows.groupBy("document", refused.alias("refused")).agg(
+            latest.alias("latest"), F.count("*").alias("n_rows")
         )
-        self._farmers.merge(merged.select("document", "latest.*", "n_rows"), label)
+        return self._start(states, output_mode="update", settings=_large_state(state_partitions))
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        changed = checkpoint(batch)
+        self.quarantine.append(changed.where("refused IS NOT NULL").select("refused.*"), label)
+        self._farmers.merge(changed.where("refused IS NULL").select("document", "latest.*", "n_rows"), label)
 
     def read(self) -> DataFrame:
         """One row per document, with the number of its accepted rows."""
@@ -79,8 +76,8 @@ class DistinctSubmissions(StreamingJob):
     SPREAD = 64
 
     @cached_property
-    def _versions(self) -> Table:
-        return Table(self.spark, f"{self.folder}/versions")
+    def _versions(self) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.folder}/versions")
 
     def start(self, sheet: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
         """Spark's state store remembers a digest of each version instead of the row itself.
@@ -97,8 +94,7 @@ class DistinctSubmissions(StreamingJob):
             }
         )
         versions = marked.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"])
-        settings = _LARGE_STATE | ({_PARTITIONS: str(state_partitions)} if state_partitions else {})
-        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER), settings=settings)
+        return self._start(versions.drop("_digest", "_salt", *EXPORT_ORDER), settings=_large_state(state_partitions))
 
     def process(self, batch: DataFrame, label: str) -> None:
         # The state store only moves on if the batch is computed, even where the write is skipped.
@@ -141,3 +137,7 @@ class DailyIntake(StreamingJob):
 
     def read(self) -> DataFrame:
         return self._counts.read()
+
+
+def _large_state(partitions: int | None) -> dict[str, str]:
+    return _LARGE_STATE | ({_PARTITIONS: str(partitions)} if partitions else {})

@@ -11,7 +11,7 @@ from furrow.plans.sql import responses
 from furrow.plans.survey import Survey
 from furrow.schema import APPLICATIONS, EXPORT_LAYOUT
 from furrow.session import local_rows
-from furrow.sources.tables import Table
+from furrow.sources.tables import GrowingTable, Table
 from furrow.streaming.fertilizer import FertilizerTotals
 from furrow.streaming.inbox import WorkbookInbox
 from furrow.streaming.plots import PlotMatcher
@@ -68,7 +68,7 @@ def despite_crashes(monkeypatch):
             for n_crashes in range(10):
                 try:
                     start().awaitTermination()
-                except StreamingQueryException as error:
+                except (StreamingQueryException, RuntimeError) as error:
                     assert "made-up crash" in str(error)
                 else:
                     assert n_crashes > 0
@@ -193,3 +193,40 @@ def test_no_workbook_is_ingested_twice(spark, tmp_path, awkward, folder, despite
     raw_visits = job.sheets[VISIT.name].read()
     assert sorted(raw_visits.dtypes) == sorted(Dataset(spark, awkward.folder).visits.dtypes)
     assert not raw_visits.where("submitted_at IS NOT NULL").isEmpty()
+
+
+def test_workbooks_are_ingested_whatever_their_names(spark, tmp_path, awkward, folder):
+    content = min(awkward["workbooks"], key=lambda upload: upload["file_name"])["file_bytes"]
+    (tmp_path / "inbox" / "sub").mkdir(parents=True)
+    job, arrivals = WorkbookInbox(spark, folder, str(tmp_path / "inbox")), [["10:30.xlsx", "sub/c.xlsx"], ["_b.xlsx"]]
+    for names in arrivals:
+        for name in names:
+            (tmp_path / "inbox" / name).write_bytes(content)
+        job.start().awaitTermination()
+    expected = [(name, "ingested") for names in arrivals for name in names]
+    assert_same_rows(job.read().select("file_name", "status"), expected)
+
+
+@pytest.mark.parametrize("job_type", [FieldTrips, PlotMatcher])
+def test_a_late_row_does_not_make_a_batch_read_all_since(spark, tmp_path, visits, folder, monkeypatch, job_type):
+    def visit(week):
+        return {"tech_doc": "123456", "file_name": f"week{week}", "submitted_at": at(12 + 168 * week)}
+
+    def spy(table, rows):
+        scans.append(near(table, rows))
+        return scans[-1]
+
+    def rows_read(scan):
+        scan.collect()
+        leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return leaf.metrics().apply("numOutputRows").value()
+
+    job, scans, near = job_type(spark, folder), [], GrowingTable.near
+    streams = [visits.stream, *([Inbox(spark, tmp_path / "plots", PLOT).stream] if job_type is PlotMatcher else [])]
+    for week in range(3):
+        visits.add(*[visit(week)] * 100)
+        job.start(*streams).awaitTermination()
+    visits.add(visit(0), visit(3))
+    monkeypatch.setattr(GrowingTable, "near", spy)
+    job.start(*streams).awaitTermination()
+    assert 100 <= sum(map(rows_read, scans)) <= 101
