@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.cells import quoted
-from furrow.operators.cleaning import Fields, rule_steps
+from furrow.operators.cleaning import apply_rule_chain, running_rules
 from furrow.operators.joins import union_all
 from furrow.operators.validation import fails
-from furrow.plans.entities import Entity, field_names
+from furrow.plans.entities import field_names
+from furrow.plans.extraction import Extraction
 from furrow.rules import SURVEY, Role, RuleBook
 from furrow.session import concurrently, local_rows
 
@@ -23,14 +24,23 @@ def rule_impact(spark: SparkSession, sheets: Mapping[str, DataFrame], rules: Rul
     """
 
     def tests(role: Role) -> DataFrame:
-        rows = Entity(role.table, sheets, rules).deduplicated(role)
-        hits = _hits(rules, role.table, {name: quoted(name) for name in field_names(rows)})
-        counts = ", ".join(f"{rule_no}, count_if({hit})" for rule_no, hit in hits.items())
-        totals = rows.selectExpr(
-            "count(*) AS n_tested", f"CAST(map({counts}) AS map<bigint, bigint>) AS hits"
+        rows = extraction.rows(role)
+        names = field_names(rows)
+        running = list(running_rules(rules.transformations(role.table), names))
+        rows = apply_rule_chain(rows, running, names, trace="_hits")
+        checks = [rule for rule in rules.validations(role.table) if rule.field_name in field_names(rows)]
+        failed = ", ".join(f"if({fails(rule, quoted(rule.field_name))}, {rule.rule_no}L, NULL)" for rule in checks)
+        # Each row also counts once under null, which stands for being tested by every rule.
+        hits = rows.selectExpr(f"explode(_hits || array_compact(array({failed})) || array(NULL)) AS hit")
+        tested = F.lit([rule.rule_no for rule in [*running, *checks]]).cast("array<bigint>")
+        counts = hits.groupBy("hit").count()
+        return counts.select(
+            F.explode(F.when(F.isnull("hit"), tested).otherwise(F.array("hit"))).alias("rule_no"),
+            F.expr("if(hit IS NULL, count, 0) AS n_tested"),
+            F.expr("if(hit IS NULL, 0, count) AS n_hit"),
         )
-        return totals.selectExpr("n_tested", "explode(hits) AS (rule_no, n_hit)")
 
+    extraction = Extraction(sheets, rules, rules.entity_tables)
     reported = [
         (rule.rule_no, rule.table_name, rule.rule_type, 0, 0)
         for rule in [*rules.select("transformations"), *rules.select("validations")]
@@ -46,16 +56,3 @@ def rule_impact(spark: SparkSession, sheets: Mapping[str, DataFrame], rules: Rul
             *(F.sum(name).alias(name) for name in ("n_tested", "n_hit")),
         )
     )
-
-
-def _hits(rules: RuleBook, table: str, fields: Fields) -> dict[int, str]:
-    """For each rule that runs on a role with these fields: whether it changes or fails a row."""
-    hits = {}
-    for rule, after in rule_steps(fields, rules.transformations(table)):
-        before = fields.get(rule.field_name, "NULL")
-        hits[rule.rule_no] = f"NOT {after[rule.field_name]} <=> {before}"
-        fields = after
-    for rule in rules.validations(table):
-        if rule.field_name in fields:
-            hits[rule.rule_no] = fails(rule, fields[rule.field_name])
-    return hits

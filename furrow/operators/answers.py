@@ -242,4 +242,4 @@ def _nothing(sheets: Mapping[str, DataFrame], schema: str) -> DataFrame:
 
 
 def _units(rules: RuleBook, question: Question) -> Units:
-    return Units.from_rules(rules, question.name, question.block_columns)
+    return Units.from_rules(rules, question.name, question.block_columns, question.unit_column)

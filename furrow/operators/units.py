@@ -21,8 +21,13 @@ class Units:
     conversions: Mapping[str, tuple[float, str]] = field(default_factory=dict)
 
     @classmethod
-    def from_rules(cls, rules: RuleBook, question: str, block_columns: Sequence[str]) -> Units:
-        """Fold the ``unit`` and ``multiply`` rules of the questions with this name."""
+    def from_rules(
+        cls, rules: RuleBook, question: str, block_columns: Sequence[str], picked: str | None = None
+    ) -> Units:
+        """Fold the ``unit`` and ``multiply`` rules of the questions with this name.
+
+        A ``unit`` rule picks its column from ``block_columns``, unless one is ``picked`` already.
+        """
         unit_column, conversions = None, {}
         for rule in rules.transformations(SURVEY):
             if rule.field_name != question:
@@ -30,7 +35,7 @@ class Units:
             if rule.rule_type == "multiply":
                 conversions[rule.match_text] = (float(rule.argument), rule.units)
                 continue
-            unit_column = next((c for c in block_columns if re.search(rule.argument, c)), None)
+            unit_column = picked or next((c for c in block_columns if re.search(rule.argument, c)), None)
             if unit_column is None:
                 raise rule.error(f"none of the columns {list(block_columns)} holds the unit")
         return cls(unit_column, conversions)

@@ -31,14 +31,15 @@ def fails(rule: Rule, value: str) -> str:
 def accumulate_errors(rows: DataFrame, rules: Iterable[Rule], names: Sequence[str]) -> DataFrame:
     """Add ``error_text``: each failed rule's message and ``", "``, or ``''`` for a valid row.
 
-    Rules on other fields than ``names`` are skipped.
+    Rules on other fields than ``names`` are skipped with a warning.
     """
-    texts = {name: f"string({quoted(name)})" for name in names}
-    messages = (
-        f"if({fails(rule, texts[rule.field_name])}, {literal(rule.message + ', ')}, '')"
-        for rule in rules
-        if rule.field_name in texts
-    )
+    messages = []
+    for rule in rules:
+        if rule.field_name in names:
+            failed = fails(rule, f"string({quoted(rule.field_name)})")
+            messages.append(f"if({failed}, {literal(rule.message + ', ')}, '')")
+        else:
+            rule.warn_skipped(f"rows with the fields {list(names)} have no {rule.field_name!r}")
     return rows.selectExpr("*", f"concat({', '.join(messages)}) AS error_text")
 
 
