@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.audits import queries as audits
 from furrow.dataset import Dataset
@@ -20,15 +21,16 @@ from furrow.matching import queries as matching
 from furrow.models import queries as models
 from furrow.plans import entity_queries, export, load_queries, survey_queries
 from furrow.plans.load import Load, StagingError
-from furrow.plans.translate import Settings, translate_folder
+from furrow.plans.retry import export_rejects, retry_rejects
+from furrow.plans.translate import COUNTS_LOG, Settings, translate_folder
 from furrow.reports import queries as reports
 from furrow.rules import RuleBook, RuleError
-from furrow.schema import LOAD_ORDER, TABLE_SCHEMAS
+from furrow.schema import LOAD_ORDER, MAIN_TAB, TABLE_SCHEMAS
 from furrow.session import build_session
 from furrow.sources.database import Database, ParquetDatabase, reset_tables
 from furrow.sources.jdbc import JdbcDatabase
 from furrow.sources.rule_workbooks import Configuration, read_rule_workbooks
-from furrow.sources.staging import StagingArea
+from furrow.sources.staging import LOGS, StagingArea
 from furrow.streaming.inbox import WorkbookInbox
 
 _QUERY_MODULES = (
@@ -84,6 +86,7 @@ def _translate(options: argparse.Namespace) -> None:
         options.epoch,
         options.keep_invalid,
         options.split_multiple,
+        options.main_sheet,
     )
     run = translate_folder(
         options.inputs,
@@ -95,26 +98,42 @@ def _translate(options: argparse.Namespace) -> None:
         setup.questions,
     )
     print(f"staged in {run.path}")
+    if run.fields(LOGS, [COUNTS_LOG]):
+        totals = (F.sum(F.col(name).cast("long")).alias(name) for name in ("n_new", "n_updates", "n_rejected"))
+        run.table(LOGS, COUNTS_LOG).groupBy("table_name").agg(*totals).orderBy("table_name").show(100, False)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Append the staging area's new records to the database."""
-    database, logs = _database(options), f"{options.staging.rstrip('/')}/load_logs"
-    report = Load(
+    load = _planned_load(options)
+    report = load.run()
+    print(f"written: {', '.join(report.written) or 'nothing'}")
+    if report.already_loaded:
+        print(f"already loaded as {options.load_id}: {', '.join(report.already_loaded)}")
+    rejects = export_rejects(load, f"{options.staging.rstrip('/')}/rejects/{options.load_id}")
+    print(f"rejects are in {rejects.path}")
+
+
+def _retry(options: argparse.Namespace) -> None:
+    """Load the mended reject files of an earlier load."""
+    folder = f"{options.staging.rstrip('/')}/rejects/{options.rejects_of}"
+    retry = retry_rejects(_planned_load(options), folder, options.load_id)
+    print(f"{retry.rejects().count()} rejects are left in {StagingArea(retry.spark, folder).current().path}")
+
+
+def _planned_load(options: argparse.Namespace) -> Load:
+    database = _database(options)
+    return Load(
         StagingArea(database.spark, options.staging).current(),
         _configuration(options).rules,
         database,
-        logs,
+        logs=f"{options.staging.rstrip('/')}/load_logs",
         load_id=options.load_id,
         run_time=options.run_time,
         order=options.tables,
         ids_in_staged_order=not options.any_id_order,
         strict=options.strict,
-    ).run()
-    print(f"written: {', '.join(report.written) or 'nothing'}")
-    if report.already_loaded:
-        print(f"already loaded as {options.load_id}: {', '.join(report.already_loaded)}")
-    print(f"rejects are in {logs}/{options.load_id}")
+    )
 
 
 def _import(options: argparse.Namespace) -> None:
@@ -179,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc-properties", type=Path, help="a file of lines like user=...")
 
     rules.add_argument("--rules", required=True, nargs="+", help="a Parquet table, or .xlsx files")
-    rules.add_argument("--main-sheet", default="plot", help="for .xlsx rules: the tab of events")
+    rules.add_argument("--main-sheet", default=MAIN_TAB, help="the exports' tab of events")
     rules.add_argument("--staging", required=True, help="the staging area")
 
     translate.add_argument("--inputs", required=True, help="the folder of exported workbooks")
@@ -216,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--database", required=True, help="a new folder")
     command(_translate, translate, rules, database)
     command(_load, rules, database, tables, load)
+    retry = command(_retry, rules, database, tables, load)
+    retry.add_argument("--rejects-of", required=True, help="the id of the load whose rejects were mended")
     command(_import, translate, rules, database, tables, load)
     command(_reset, database, tables)
     command(_catalog, database).add_argument("--output", required=True)

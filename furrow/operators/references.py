@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.functions.casts import as_text
-from furrow.functions.cells import quoted
+from furrow.functions.cells import column, quoted
 from furrow.operators.joins import lookup
 from furrow.rules import Rule
+from furrow.session import collect_metadata
 from furrow.sources.database import Database
 
 
@@ -34,15 +36,33 @@ def parent_id_column(rule: Rule) -> str:
 
 
 def resolve_foreign_keys(
-    records: DataFrame, dependencies: Sequence[Rule], database: Database
+    records: DataFrame, dependencies: Sequence[Rule], database: Database, parents_per_task: int = 100_000
 ) -> DataFrame:
     """Add the parent's id for each dependency: null without a match, one row for each match."""
     for rule in dependencies:
-        parents = parent_keys(database, rule).toDF(parent_id_column(rule), rule.field_name)
-        records = lookup(as_text(records, [rule.field_name]), parents, [rule.field_name])
+        key, parent_id = rule.field_name, parent_id_column(rule)
+        parents = parent_keys(database, rule).where("natural_key IS NOT NULL").toDF(parent_id, key)
+        records = _with_parents(as_text(records, [key]), parents, parents_per_task)
     return records
 
 
+def _with_parents(records: DataFrame, parents: DataFrame, parents_per_task: int) -> DataFrame:
+    """Spark splits a key that many records hold, but not one that many parents hold. That is salted."""
+    parent_id, key = parents.columns
+    sizes = parents.groupBy(quoted(key)).agg(F.floor(F.count("*") / parents_per_task).alias("n"))
+    crowded = collect_metadata(sizes.where("n > 1"), "parent keys that very many rows share")
+    if not crowded:
+        return lookup(records, parents, [key])
+    salts = F.create_map(*(F.lit(value) for row in crowded for value in row))
+    n_salts = F.coalesce(F.try_element_at(salts, column(key)), F.lit(1))
+    joined = lookup(
+        records.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        parents.withColumn("_salt", F.pmod(F.xxhash64(parent_id), n_salts)),
+        [key, "_salt"],
+    )
+    return joined.where(F.isnotnull(parent_id) | (n_salts == 1)).drop("_salt")
+
+
 def ambiguous_references(records: DataFrame, rule: Rule, database: Database) -> DataFrame:
     """The ``natural_key`` values that ``records`` refer to and that several parents hold."""
     repeated = parent_keys(database, rule).groupBy("natural_key").count().where("count > 1")

@@ -28,7 +28,7 @@ class Database(ABC):
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame, label: str) -> None:
-        """Add all of ``rows`` or none, and nothing if ``label`` was appended before."""
+        """Add each of ``rows`` once, however often this is stopped and repeated with one ``label``."""
 
     @abstractmethod
     def has(self, table: str, label: str) -> bool:
@@ -38,6 +38,14 @@ class Database(ABC):
     def truncate(self, table: str) -> None:
         """Empty the table and keep its schema."""
 
+    def resume(self, table: str, label: str) -> bool:
+        """Finish an append with this label that a stop cut short, and say whether it is now complete."""
+        return self.has(table, label)
+
+    def generates_ids(self, table: str) -> bool:
+        """Whether the table takes the ``id`` of appended rows only as their order, and makes its own."""
+        return False
+
     def highest_id(self, table: str) -> int:
         """The id after which new ones continue; 0 for an empty table."""
         return self.read(table).agg(F.max("id")).first()[0] or 0

@@ -3,20 +3,24 @@
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from furrow.audits.loads import account_for_records, trace_parents, trace_retry
 from furrow.dataset import RUN_TIME, Dataset
 from furrow.form import database_catalog
 from furrow.matching.duplicates import merge_people
+from furrow.plans.farmers import register_new_farmers
 from furrow.plans.load import Load, LoadReport, StagingError
+from furrow.plans.retry import export_rejects, retry_rejects
 from furrow.plans.upsert import upsert_staged
 from furrow.rules import RuleError
 from furrow.session import local_rows
 from furrow.sources.database import ParquetDatabase, reset_tables
 from furrow.sources.jdbc import JdbcDatabase
 from furrow.sources.tables import Table
-from tests.support.made import additional, dependency, rule_book, staged
+from tests.support.made import additional, dependency, rule_book, sheet, staged
 from tests.support.tables import assert_same_rows, rows_of
 
 NOW = datetime(2024, 3, 10, 2, 30)
@@ -118,9 +122,14 @@ def test_an_unknown_column_stops_the_load_before_any_write(spark, load, header):
     assert load.database.read("owners").count() == 1
 
 
-def test_parents_must_be_known_and_come_first(load):
-    with pytest.raises(RuleError, match="not loaded before"):
-        replace(load, order=["pets", "owners"]).run()
+def test_a_reference_to_a_later_table_sees_only_its_stored_rows(load):
+    backwards = replace(load, order=["pets", "owners"])
+    backwards.run()
+    assert rows_of(load.database.read("pets").select("owner", "name")) == [(7, "Rex")]
+    assert ("Bo",) in rows_of(backwards.rejects().select("field_value"))
+
+
+def test_parents_must_be_known(load):
     with pytest.raises(RuleError, match="no column vets.name"):
         replace(load, rules=rule_book(dependency("pets", "owner", "vets", "name"))).run()
 
@@ -177,3 +186,63 @@ def test_merging_people_keeps_every_farm_and_can_be_repeated(spark, awkward):
     assert database.read("soc_people").count() == len(awkward["soc_people"]) - removed
     assert database.read("far_farms").count() == len(awkward["far_farms"])
     assert merge_people(database).isEmpty()
+
+
+def test_a_schema_with_generated_ids_is_loaded_once_despite_a_stop_within_a_table(
+    spark, relational, tmp_path, monkeypatch
+):
+    key = "id BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 500, INCREMENT BY 7) PRIMARY KEY"
+    relational.execute(
+        f"CREATE TABLE keepers ({key}, name VARCHAR(9))",
+        f"CREATE TABLE cats ({key}, keeper BIGINT NOT NULL REFERENCES keepers, name VARCHAR(4))",
+    )
+    database = JdbcDatabase(spark, relational._url, rows_per_transaction=2)
+    files = {
+        "new/keepers/1.csv": ["name", "Ann", "Ann "],
+        "new/cats/1.csv": ["keeper,name", "Ann,Rex", "Ann ,Tom", "Ann,", "ann,Kit", "Ann,Too long", "Ann,Mía"],
+    }
+    rules = rule_book(dependency("cats", "keeper", "keepers", "name"))
+    load = Load(staged(spark, files), rules, database, str(tmp_path), "one", NOW, ["keepers", "cats"])
+    move = database._move_range
+
+    def stop_after_a_range(insert, side, first):
+        if "cats" in insert and first > 1:
+            raise RuntimeError("made-up stop")
+        return move(insert, side, first)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(database, "_move_range", stop_after_a_range)
+        load.run()
+    assert database.read("cats").count() == 2
+    load.run()
+    cats = trace_parents(database, rules, {"keepers": 0, "cats": 0}).where("table_name = 'cats'")
+    expected = [(500, "Rex", "Ann"), (507, "Tom", "Ann "), (514, None, "Ann"), (521, "Mía", "Ann")]
+    assert_same_rows(cats.select("id", "row_label", "parent_label"), expected)
+    assert_same_rows(load.rejects().select("field_value"), [("ann",), ("Too long",)])
+
+
+@pytest.mark.parametrize("load", ["parquet"], indirect=True)
+def test_rejects_that_are_mended_in_their_files_load(load, tmp_path):
+    load.run()
+    assert_same_rows(account_for_records(load), [("owners", 2, 0, 2, 0), ("pets", 6, 4, 3, 1)])
+    folder = str(tmp_path / "rejects")
+    for file in Path(export_rejects(load, folder).path).glob("new/pets/*.csv"):
+        file.write_text(file.read_text().replace("Cy,", "Bo,").replace(",old,", ",,").replace(",x\n", ',"Bo,Max,9"\n'))
+    retry = retry_rejects(replace(load, keep_receipts=True), folder, "two")
+    assert_same_rows(
+        trace_retry(load, retry).select("line_no", "second_error", "n_loaded", "first_id"),
+        [(4, None, 1, 4), (5, "pets:name Missing parent", 0, None), (6, None, 2, 5), (7, None, 1, 7)],
+    )
+    assert retry_rejects(load, folder, "three").rejects().count() == 1
+    names = ["Rex", "Rex", None, "Tom", "Kit", "Kit", "Max"]
+    assert_same_rows(load.database.read("pets").select("id", "name"), enumerate(names, start=1))
+
+
+def test_only_unknown_farmers_are_registered_with_their_latest_details(spark, tmp_path):
+    schema = "id bigint, document string, name string, phone string"
+    database = ParquetDatabase(spark, str(tmp_path), {"people": schema})
+    # Made-up documents and phones.
+    database.append("people", local_rows(spark, [(5, "111111", "Ann", "1")], schema), "start")
+    rows = [("a", "111111", "Anna", "2"), ("b", "222.222", " Bo ", "3"), ("a", "222222", "B", "4"), ("a", "?", "X", "")]
+    register_new_farmers(sheet(spark, "farmer_doc farmer_name farmer_phone", *rows), database, "people", "one")
+    assert_same_rows(database.read("people"), [(5, "111111", "Ann", "1"), (6, "222222", "Bo", "3")])

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from furrow.dataset import Dataset
 from furrow.operators.dedup import current_rows
 from furrow.operators.joins import join_repeat_sheets, lookup
+from furrow.operators.references import resolve_foreign_keys
 from furrow.plans.entities import Entity
-from furrow.plans.survey import Survey
+from furrow.plans.extraction import Extraction
+from furrow.plans.survey import ANSWER_TABLES, Survey
 from furrow.schema import FAMILIES
 from furrow.session import MAX_METADATA_ROWS, collect_metadata, session_settings, shared_folder
+from furrow.sources.csv_files import read_records
+from tests.support.made import dependency, rule_book
+from tests.support.tables import assert_same_rows
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,3 +92,34 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_all_outputs_of_a_survey_share_one_unpivot_per_sheet(data, plan):
+    survey = Survey(data.sheets, data.questions(), data.rules, data.table("frm_options"))
+    assert plan(survey.answers).count("posexplode") == 2
+    stored = survey.stored()
+    for output in [*map(stored.staged, ANSWER_TABLES), stored.rejects()]:
+        text = plan(output)
+        assert "PartitionFilters" in text and not re.search("Generate|Exchange", text)
+
+
+def test_all_roles_share_one_join_of_plots_and_visits(data, plan):
+    extraction = Extraction(data.sheets, data.rules, data.rules.entity_tables)
+    text = plan(extraction.plan())
+    assert len(re.findall(r"\(\d+\) \w+Join", text)) == 1
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", text)) == ["plot_sheet", "visit_sheet", "visit_sheet"]
+    assert "_sheet" not in plan(Entity("far_plots", data.sheets, data.rules, extraction).candidates())
+
+
+def test_records_on_lines_of_their_own_are_not_shuffled(spark, plan, tmp_path):
+    (tmp_path / "pets.csv").write_text('name,age\nRex,3\n"Tom, Jr",4\n')
+    assert not re.search(r"\bExchange|Window", plan(read_records(spark, [str(tmp_path)])))
+
+
+def test_a_key_that_a_third_of_all_parents_hold_is_split(spark, many_partitions):
+    parents = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'nan', string(id)) AS name")
+    records = spark.sql("SELECT explode(array('nan', '1', '3', NULL)) AS owner")
+    rules = rule_book(dependency("pets", "owner", "owners", "name")).dependencies()
+    resolved = resolve_foreign_keys(records, rules, SimpleNamespace(read=lambda _: parents), parents_per_task=200)
+    assert_same_rows(resolved.groupBy("owner").count(), [("nan", 10_000), ("1", 1), ("3", 1), (None, 1)])
+    assert max(count for _, count in resolved.groupBy(F.spark_partition_id()).count().collect()) < 3000
