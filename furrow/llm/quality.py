@@ -20,10 +20,13 @@ from unicodedata import category
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.llm.documents import annotate, code_points, thin_texts
 from furrow.llm.optimiser import Adam
 
+SAMPLE_SIZE = 10_000
+
 _LOWER, _UPPER, _DIGIT, _SPACE, _PAUSE, _SYMBOL = range(6)
 _PAUSES = ".,;:'\"()-’“”。，、"
 _SENTENCE_ENDS = tuple('.?!"”。')
@@ -89,8 +92,14 @@ class QualityModel:
         return _sigmoid(_departures(statistics, self.centre, self.spread) @ self.weights)
 
 
+def trusted_sample(docs: DataFrame, trusted_ids: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """The documents of at most ``sample_size`` of ``trusted_ids``, found without shuffling a text."""
+    drawn = trusted_ids.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+
+
 def train_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, sample_size: int = 10_000, prior: float | None = None
+    trusted: DataFrame, unlabelled: DataFrame, sample_size: int = SAMPLE_SIZE, prior: float | None = None
 ) -> QualityModel | None:
     """Learn from at most ``sample_size`` distinct texts of each table; None if one has no words.
 

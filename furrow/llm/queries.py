@@ -24,7 +24,7 @@ from furrow.llm.mixing import Weights, mix_sources
 from furrow.llm.near_dedup import near_duplicates
 from furrow.llm.pii.detection import bootstrap_tagger, find_personal_data
 from furrow.llm.pii.patterns import PATTERN_KINDS
-from furrow.llm.quality import score_quality, train_quality_model
+from furrow.llm.quality import score_quality, train_quality_model, trusted_sample
 from furrow.llm.sharding import shuffle_into_shards
 
 N_SHARDS = 40
@@ -66,10 +66,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learned from those labelled good. A fifth is held out of training."""
-    docs = _documents(spark, folder).withColumn("held_out", _fold(5) == 0)
+    held_out = _fold(5) == 0
+    docs = _documents(spark, folder).withColumn("held_out", held_out)
     training = docs.where("NOT held_out").select("doc_id", "text")
-    good = Dataset(spark, folder).table("labels").where("quality = 1").select("doc_id")
-    model = train_quality_model(training.join(good, "doc_id", "left_semi"), training)
+    good = Dataset(spark, folder).table("labels").where((F.col("quality") == 1) & ~held_out)
+    model = train_quality_model(trusted_sample(training, good), training)
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int")
     return score_quality(docs, model).select("doc_id", "held_out", "score", predicted.alias("predicted"))
 
