@@ -179,7 +179,8 @@ def _responses_to(tables, block, question, row):
         if rule["field_name"] != question["name"]:
             continue
         if rule["rule_type"] == "unit":
-            units["raw_units"] = trim(row[f"{block['name']}_{rule['argument']}"])
+            beside = (name for name in row if name.startswith(f"{block['name']}_"))
+            units["raw_units"] = trim(row[next(name for name in beside if re.search(rule["argument"], name))])
         elif rule["only_if"] == "unit" and rule["match_text"] == units["raw_units"]:
             value = number(raw)
             answer["fixed_value"] = None if value is None else repr(value * float(rule["argument"]))
