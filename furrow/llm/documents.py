@@ -34,6 +34,8 @@ def with_documents(wanted: DataFrame, docs: DataFrame, key: Column) -> DataFrame
 
     Rows with one key are reduced to one before the shuffle, and always to the same one.
     """
+    # If the join had to cast the key, even just to allow nulls, it would shuffle the texts a second time.
+    key = key.cast(wanted.schema["key"].dataType.toNullable())
     packed = docs.select(key.alias("key"), F.struct("*").alias("document"))
     tie_break = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
     return packed.groupBy("key").agg(F.min_by("document", tie_break).alias("document")).join(wanted, "key")
