@@ -16,12 +16,15 @@ from furrow.operators.joins import union_all
 from furrow.rules import Role, RuleBook
 from furrow.session import measured
 
+_ROWS_PER_TASK = 500_000
+
 
 class Extraction:
     """The last row per file and key of every role of ``tables``.
 
     Roles that map the same sheets share their scan, join and trimming, and all roles share one
-    deduplication. The result is stored by role when it is first asked for.
+    deduplication. The result is stored when it is first asked for. Each file is in order of role, so
+    the reader of one role skips the pages of the others.
     """
 
     def __init__(self, sheets: Mapping[str, DataFrame], rules: RuleBook, tables: Sequence[str]):
@@ -49,7 +52,9 @@ class Extraction:
 
     @cached_property
     def _stored(self) -> DataFrame:
-        return measured(self.plan(), partition_by=["role"])
+        stored = measured(self.plan().sortWithinPartitions("role"))
+        # Every task of every role sets up that role's rules, so small files are read together.
+        return stored.coalesce(1 + stored.count() // _ROWS_PER_TASK)
 
     def _of_chain(self, chain: Sequence[str], roles: Sequence[Role]) -> DataFrame:
         sources = sorted({(rule.ref_table, rule.ref_field) for role in roles for rule in role.mappings})
