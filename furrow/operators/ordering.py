@@ -53,12 +53,13 @@ def number_rows(
     """
     rows = checkpoint(rows)
     if where is None:
-        return _count_off(rows, name, order, after)
-    numbered = _count_off(rows.where(where), name, order, after)
+        return count_off(rows, name, order, after)
+    numbered = count_off(rows.where(where), name, order, after)
     return numbered.unionByName(rows.where(f"({where}) IS NOT TRUE"), allowMissingColumns=True)
 
 
-def _count_off(pinned: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+def count_off(pinned: DataFrame, name: str, order: Sequence[str] = (), after: int = 0) -> DataFrame:
+    """:func:`number_rows` for rows that are already a checkpoint, or a filter of one."""
     placed = _in_order(pinned, order) if order else pinned
     n_partitions = placed.rdd.getNumPartitions()
     placed = placed.selectExpr(

@@ -11,7 +11,7 @@ from furrow.functions.casts import as_text
 from furrow.functions.cells import column, quoted
 from furrow.operators.joins import lookup
 from furrow.rules import Rule
-from furrow.session import collect_metadata
+from furrow.session import collect_metadata, fits_broadcast
 from furrow.sources.database import Database
 
 
@@ -49,6 +49,8 @@ def resolve_foreign_keys(
 def _with_parents(records: DataFrame, parents: DataFrame, parents_per_task: int) -> DataFrame:
     """Spark splits a key that many records hold, but not one that many parents hold. That is salted."""
     parent_id, key = parents.columns
+    if fits_broadcast(parents):
+        return lookup(records, parents, [key])
     sizes = parents.groupBy(quoted(key)).agg(F.floor(F.count("*") / parents_per_task).alias("n"))
     crowded = collect_metadata(sizes.where("n > 1"), "parent keys that very many rows share")
     if not crowded:

@@ -111,6 +111,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= MAX_METADATA_ROWS else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``rows`` is within its broadcast threshold. This runs no job."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rules, form definitions or the like, refusing anything too large to be that."""
     fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()

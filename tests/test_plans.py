@@ -123,3 +123,24 @@ def test_a_key_that_a_third_of_all_parents_hold_is_split(spark, many_partitions)
     resolved = resolve_foreign_keys(records, rules, SimpleNamespace(read=lambda _: parents), parents_per_task=200)
     assert_same_rows(resolved.groupBy("owner").count(), [("nan", 10_000), ("1", 1), ("3", 1), (None, 1)])
     assert max(count for _, count in resolved.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
+def test_parents_that_fit_a_broadcast_are_not_searched_for_hot_keys(spark):
+    parents = spark.range(30).selectExpr("id", "if(id % 3 = 0, 'nan', string(id)) AS name")
+    records = spark.sql("SELECT explode(array('nan', '1', '3', NULL)) AS owner")
+    rules = rule_book(dependency("pets", "owner", "owners", "name")).dependencies()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        resolved = resolve_foreign_keys(records, rules, SimpleNamespace(read=lambda _: parents), parents_per_task=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(resolved.groupBy("owner").count(), [("nan", 10), ("1", 1), ("3", 1), (None, 1)])
+    assert not jobs("planning")
+
+
+def test_the_filter_on_a_role_reaches_the_stored_extraction(spark, sample, plan):
+    data = Dataset(spark, sample.folder)
+    [role] = data.rules.roles("far_farms")
+    extraction = Extraction(data.sheets, data.rules, ["far_farms", "soc_associations"])
+    assert re.search(r"PushedFilters: .*EqualTo\(role,0\)", plan(extraction.rows(role)))
