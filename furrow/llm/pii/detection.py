@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,19 +79,29 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def mask_spans(found: DataFrame) -> DataFrame:
     """Replace each of ``spans`` in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap get one mask, that of the first. A null text stays null.
+    Spans that overlap get one mask, that of the first. A null text stays null, and null spans mean none.
+    Each text is copied once, however long it is and however many spans it has.
     """
-    masked = """aggregate(
-        array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))),
-        named_struct('done', 0, 'head', ''),
-        (so_far, s) -> named_struct(
-            'done', greatest(so_far.done, s.end),
-            'head', if(
-                s.start < so_far.done,
-                so_far.head,
-                so_far.head || substring(text, so_far.done + 1, s.start - so_far.done) || '[' || upper(s.kind) || ']')),
-        so_far -> so_far.head || substring(text, so_far.done + 1))"""
-    return found.withColumn("text", F.expr(masked))
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_masked(text.as_py(), found.as_py()) for text, found in zip(texts, spans)], pa.string())
+
+    # Only the texts with something to mask leave the JVM.
+    affected = F.when(F.size("spans") > 0, F.make_valid_utf8("text"))
+    in_order = F.expr("array_sort(transform(spans, s -> struct(s.start, s.end, s.kind)))")
+    return found.withColumn("text", F.coalesce(masked(affected, in_order), "text"))
+
+
+def _masked(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
 
 
 def _combined(text: str, tagged: Iterable[Span]) -> list[tuple]:

@@ -158,3 +158,16 @@ def test_with_nothing_to_learn_from_the_patterns_still_apply(spark):
     untrained = bootstrap_tagger(odd_frame(spark, []))
     assert find_personal_data(texts_frame(spark, ["a@b.c"]), untrained).first().spans == [("email", 0, 5, False)]
     assert find_personal_data(odd_frame(spark, []), untrained).isEmpty()
+
+
+def test_masking_overlaps_missing_spans_and_a_long_list_of_addresses(spark):
+    n_lines = 100_000
+    rows = [
+        (1, "é a@b.c\n" * n_lines, [("email", 8 * n + 2, 8 * n + 7) for n in range(n_lines)]),
+        (2, "0123456789", [("card", 2, 4), ("phone", 1, 6), ("ip", 6, 8)]),
+        (3, "not searched", None),
+        (4, None, [("email", 0, 5)]),
+    ]
+    schema = "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>"
+    masked = dict(mask_spans(spark.createDataFrame(rows, schema)).drop("spans").collect())
+    assert masked == {1: "é [EMAIL]\n" * n_lines, 2: "0[PHONE][IP]89", 3: "not searched", 4: None}
