@@ -250,3 +250,26 @@ class _Changes(GrowingTable):
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return dedup_keep_last(rows, self._keys, ["_merge"])
+
+
+class SummedTable(GrowingTable):
+    """Totals by ``keys``. An append holds amounts to add, so it never has to read what is stored.
+
+    Readers and folds add the amounts up, and drop the keys whose totals have all returned to zero.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16):
+        super().__init__(spark, path, schema, fold_after=fold_after)
+        self._keys = list(keys)
+
+    def read(self) -> DataFrame:
+        return self._reduced(super().read())
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        super().append(self._reduced(rows), label)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        amounts = [field for field in _parsed(self._schema) if field.name not in self._keys]
+        sums = (F.sum(quoted(field.name)).cast(field.dataType).alias(field.name) for field in amounts)
+        any_left = " OR ".join(f"{quoted(field.name)} != 0" for field in amounts)
+        return rows.groupBy(*map(quoted, self._keys)).agg(*sums).where(any_left)

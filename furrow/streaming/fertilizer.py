@@ -13,7 +13,7 @@ from furrow.reports.production import applied_kg
 from furrow.rules import RuleBook
 from furrow.schema import EXPORT_ORDER
 from furrow.session import checkpoint
-from furrow.sources.tables import KeyedTable
+from furrow.sources.tables import KeyedTable, SummedTable
 from furrow.streaming.job import StreamingJob
 
 _TOTAL_KEYS = ["event", "magnitude"]
@@ -22,7 +22,7 @@ _TOTAL_KEYS = ["event", "magnitude"]
 class FertilizerTotals(StreamingJob):
     """Keeps the applications and kilograms of each production event.
 
-    A batch adds its rows and withdraws the copies that they supersede; no event is summed anew.
+    A batch adds its rows and withdraws the copies that they supersede; it reads no stored total.
     Withdrawing a wild value from a floating-point sum would leave its rounding error behind, so
     weights are summed exactly, as decimals, apart for each twelve orders of magnitude.
     """
@@ -33,12 +33,12 @@ class FertilizerTotals(StreamingJob):
         return KeyedTable(self.spark, f"{self.folder}/applications", schema, ["row_key"])
 
     @cached_property
-    def _totals(self) -> KeyedTable:
+    def _totals(self) -> SummedTable:
         schema = (
             "event string, magnitude bigint,"
             " n_applications bigint, n_weighed bigint, weight decimal(38, 20)"
         )
-        return KeyedTable(self.spark, f"{self.folder}/totals", schema, _TOTAL_KEYS, cluster_by=["event"])
+        return SummedTable(self.spark, f"{self.folder}/totals", schema, _TOTAL_KEYS)
 
     def start(self, applications: DataFrame, rules: RuleBook) -> StreamingQuery:
         event = F.col("parent_key").alias("event")
@@ -53,13 +53,8 @@ class FertilizerTotals(StreamingJob):
             versions.where("old IS NULL OR (file_name, row_no) > (old.file_name, old.row_no)")
         )
         steps = _contributions(changes, 1).union(_contributions(changes.select("old.*"), -1))
-        totals = (
-            steps.unionByName(self._totals.read(matching=steps.select("event")))
-            .groupBy(*_TOTAL_KEYS)
-            .agg(*(F.sum(name).alias(name) for name in ("n_applications", "n_weighed", "weight")))
-        )
         # Totals come first: they are computed from the applications as they were before the batch.
-        self._totals.merge(totals, label)
+        self._totals.append(steps, label)
         self._applications.merge(changes.drop("old"), label)
 
     def read(self) -> DataFrame:
@@ -67,7 +62,6 @@ class FertilizerTotals(StreamingJob):
         kilograms = F.expr("if(n_weighed > 0, weight * pow(10, magnitude), NULL)")
         return (
             self._totals.read()
-            .where("n_applications > 0")
             .groupBy("event")
             .agg(
                 F.sum("n_applications").alias("n_applications"),

@@ -11,7 +11,7 @@ from furrow.plans.sql import responses
 from furrow.plans.survey import Survey
 from furrow.schema import APPLICATIONS, EXPORT_LAYOUT
 from furrow.session import local_rows
-from furrow.sources.tables import GrowingTable, Table
+from furrow.sources.tables import GrowingTable, SummedTable, Table
 from furrow.streaming.fertilizer import FertilizerTotals
 from furrow.streaming.inbox import WorkbookInbox
 from furrow.streaming.plots import PlotMatcher
@@ -230,3 +230,14 @@ def test_a_late_row_does_not_make_a_batch_read_all_since(spark, tmp_path, visits
     monkeypatch.setattr(GrowingTable, "near", spy)
     job.start(*streams).awaitTermination()
     assert 100 <= sum(map(rows_read, scans)) <= 101
+
+
+def test_totals_add_up_across_folds_and_repeated_batches(spark, folder):
+    schema = "event string, n bigint"
+    totals = SummedTable(spark, folder, schema, ["event"], fold_after=2)
+    assert totals.read().isEmpty()
+    batches = [[("x", 1), ("x", 2), ("y", 5), (None, 1)], [("y", -5), (None, 1)], [("x", 4)]]
+    for number in (0, 1, 1, 2):
+        totals.append(local_rows(spark, batches[number], schema), f"batch-{number}")
+    assert_same_rows(totals.read(), [("x", 7), (None, 2)])
+    assert [spark.read.parquet(part.path).count() for part in totals.parts()] == [1, 2]
