@@ -256,11 +256,14 @@ class SummedTable(GrowingTable):
     """Totals by ``keys``. An append holds amounts to add, so it never has to read what is stored.
 
     Readers and folds add the amounts up, and drop the keys whose totals have all returned to zero.
+    A folder that holds a table with other columns is refused, because its rows may not be amounts.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 16):
         super().__init__(spark, path, schema, fold_after=fold_after)
         self._keys = list(keys)
+        if set(stored := self.schema.names) != set(_parsed(schema).names):
+            raise ValueError(f"{path} holds another kind of table, with the columns {stored}")
 
     def read(self) -> DataFrame:
         return self._reduced(super().read())

@@ -11,7 +11,7 @@ from furrow.plans.sql import responses
 from furrow.plans.survey import Survey
 from furrow.schema import APPLICATIONS, EXPORT_LAYOUT
 from furrow.session import local_rows
-from furrow.sources.tables import GrowingTable, SummedTable, Table
+from furrow.sources.tables import GrowingTable, KeyedTable, SummedTable, Table
 from furrow.streaming.fertilizer import FertilizerTotals
 from furrow.streaming.inbox import WorkbookInbox
 from furrow.streaming.plots import PlotMatcher
@@ -241,3 +241,10 @@ def test_totals_add_up_across_folds_and_repeated_batches(spark, folder):
         totals.append(local_rows(spark, batches[number], schema), f"batch-{number}")
     assert_same_rows(totals.read(), [("x", 7), (None, 2)])
     assert [spark.read.parquet(part.path).count() for part in totals.parts()] == [1, 2]
+
+
+def test_upserted_rows_are_not_mistaken_for_amounts(spark, folder):
+    schema = "event string, n bigint"
+    KeyedTable(spark, folder, schema, ["event"]).merge(local_rows(spark, [("x", 1)], schema), "batch-0")
+    with pytest.raises(ValueError, match="another kind of table"):
+        SummedTable(spark, folder, schema, ["event"])
