@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from furrow.functions.cells import clean_document, key_text
 from furrow.operators.joins import lookup
 from furrow.operators.membership import screen
+from furrow.operators.sizing import partitions_for
 from furrow.schema import EXPORT_ORDER
 
+_MOST_DIGITS = 10
+
 
 def match_by_key_text(visits: DataFrame, people: DataFrame) -> DataFrame:
     """Each visit row's repaired farmer document, and the lowest stored person that has it."""
@@ -22,22 +25,26 @@ def match_by_key_text(visits: DataFrame, people: DataFrame) -> DataFrame:
     return lookup(typed, stored, ["key_text"])
 
 
-def one_digit_matches(visits: DataFrame, people: DataFrame) -> DataFrame:
+def one_digit_matches(visits: DataFrame, people: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
     """Every pair of an unknown farmer document and a stored one that differ in a single digit.
 
     Documents meet on their text with one digit masked, which at most ten of them can share.
+    Spark's size estimates miss that masking multiplies the rows. So neither side is broadcast, and
+    there are as many tasks as it takes to give each at most about ``rows_per_task`` masked documents.
     """
+    n_tasks = partitions_for(visits.sparkSession, _MOST_DIGITS * (visits.count() + people.count()), rows_per_task)
     typed = visits.groupBy(clean_document("farmer_doc").alias("typed_document")).agg(
         F.count("*").alias("n_rows")
     )
     stored = people.groupBy(clean_document("document").alias("stored_document")).agg(
         F.min("id").alias("person_id")
     )
-    unknown = typed.join(stored, F.expr("typed_document = stored_document"), "left_anti")
+    unknown = typed.join(stored.hint("merge"), F.expr("typed_document = stored_document"), "left_anti")
 
     def masked(rows: DataFrame, document: str) -> DataFrame:
         digits = rows.selectExpr("*", f"explode(sequence(1, length({document}))) AS digit_no")
-        return digits.withColumn("masked", F.overlay(document, F.lit("*"), "digit_no"))
+        digits = digits.withColumn("masked", F.overlay(document, F.lit("*"), "digit_no"))
+        return digits.repartition(n_tasks, "masked", "digit_no").hint("merge")
 
     return (
         masked(unknown, "typed_document")
