@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from furrow.form import Question
 from furrow.functions.cells import each_non_blank, trimmed
 from furrow.operators.answers import by_sheet
-from furrow.operators.dedup import current_rows
 from furrow.operators.joins import union_all
 from furrow.schema import EXPORT_ORDER
-from furrow.session import checkpoint
-from furrow.sources.tables import KeyedTable
+from furrow.sources.tables import LatestTable, Table
 
 _KEYS = ["sheet", "row_key"]
+# A repeat row's key is a path below that of its submission. Any other key is a cluster of its own.
+_CLUSTER = "key_root"
 # A row's answers are stored together, so that one upsert inserts, updates and deletes them. A
 # row without answers stays, because its position must still keep older copies out.
 _SCHEMA = (
@@ -33,7 +33,13 @@ class AnswerTable:
     """The non-blank answers of the latest export of each sheet row."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = KeyedTable(spark, path, _SCHEMA, _KEYS)
+        stored = Table(spark, path).schema
+        if stored and _CLUSTER not in stored.names:
+            # A table that was begun with its rows clustered by whole keys stays that way.
+            schema, keys, cluster_by = _SCHEMA, _KEYS, _KEYS
+        else:
+            schema, keys, cluster_by = f"{_CLUSTER} string, {_SCHEMA}", [_CLUSTER, *_KEYS], [_CLUSTER]
+        self._rows = LatestTable(spark, path, schema, keys, cluster_by, EXPORT_ORDER)
 
     def merge(
         self, sheets: Mapping[str, DataFrame], questions: Sequence[Question], delivery: str
@@ -44,16 +50,8 @@ class AnswerTable:
         """
         if not questions:
             return
-        arrived = checkpoint(
-            union_all(_latest_rows(sheets[name], asked) for name, asked in by_sheet(questions).items())
-        )
-        exported_at = F.struct(*EXPORT_ORDER)
-        stored = self._rows.read(*EXPORT_ORDER, matching=arrived.select(*_KEYS))
-        stored = stored.select(*_KEYS, exported_at.alias("stored_at"))
-        later = arrived.join(stored, _KEYS, "left").where(
-            F.isnull("stored_at") | (exported_at > F.col("stored_at"))
-        )
-        self._rows.merge(later.drop("stored_at"), delivery)
+        arrived = union_all(_answered_rows(sheets[name], asked) for name, asked in by_sheet(questions).items())
+        self._rows.advance(arrived, delivery)
 
     def read(self) -> DataFrame:
         """One row per ``row_key`` and ``question``."""
@@ -63,11 +61,12 @@ class AnswerTable:
         )
 
 
-def _latest_rows(sheet: DataFrame, questions: Sequence[Question]) -> DataFrame:
+def _answered_rows(sheet: DataFrame, questions: Sequence[Question]) -> DataFrame:
     ids = F.lit([question.id for question in questions]).cast("array<bigint>")
     cells = each_non_blank([question.column for question in questions])
-    return current_rows(
-        sheet,
+    return sheet.select(
+        "row_key",
+        F.substring_index("row_key", "/", 1).alias(_CLUSTER),
         *EXPORT_ORDER,
         trimmed(questions[0].event_column).alias("event"),
         F.map_from_arrays(ids, cells).alias("answers"),
